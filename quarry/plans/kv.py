@@ -101,7 +101,3 @@ def load_kv_text(spark: SparkSession, table: str, staged_path: str) -> DataFrame
     table_load_append(spark, table, staged_path, sep="\u0001")
     return spark.sql(f"SELECT COUNT(*) AS n FROM {table}")
 
-
-KV_TABLE_LOAD_COUNT_SQL = """
-SELECT COUNT(*) AS n FROM kv_records
-"""

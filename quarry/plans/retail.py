@@ -21,7 +21,7 @@ from quarry.operators.sketches import approx_quantiles
 from quarry.plans.common import output_path, unique_table
 from quarry.session import load
 from quarry.sources.catalog import table_save_overwrite, view_global_temp, view_temp_sql
-from quarry.sources.files import scan_delimited_typed, scan_json
+from quarry.sources.files import read_csv_exact, scan_delimited_typed, scan_json
 from quarry.sources.sinks import sink_csv, sink_text, tuple_text
 
 ID = "order_item_id"
@@ -185,11 +185,6 @@ def price_by_quantity(lines: DataFrame, below: float = 200.0) -> DataFrame:
     return ranked.select(F.col("quantity").cast("int").alias("quantity"), "avg_price")
 
 
-ORDER_PRICE_BY_QUANTITY_SQL = f"""
-SELECT {QTY} AS quantity, AVG({PRICE}) AS avg_price FROM order_items
-WHERE {PRICE} < 200 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST
-"""
-
 
 def order_price_by_quantity_from_json(spark: SparkSession, json_path: str, out_path: str,
                                       below: float = 200.0) -> DataFrame:
@@ -203,7 +198,7 @@ def order_price_by_quantity_from_json(spark: SparkSession, json_path: str, out_p
     # One file: the ranking has one row per distinct quantity, a small result.
     sink_csv(ranked, out_path, header=False, single_file=True,
              order_by=[F.desc("avg_price"), F.asc_nulls_last("quantity")])
-    return spark.read.schema("quantity int, avg_price double").csv(out_path)
+    return read_csv_exact(spark, out_path, "quantity int, avg_price double")
 
 
 def lines_priced_below_from_csv(spark: SparkSession, csv_path: str, below: float = 50.0) -> DataFrame:
@@ -215,10 +210,6 @@ def lines_priced_below_from_csv(spark: SparkSession, csv_path: str, below: float
     return lines.where(F.col(PRICE) < F.lit(below)).select(ID, QTY, SUBTOTAL)
 
 
-ORDER_ITEMS_TYPED_CSV_SCAN_SQL = f"""
-SELECT {ID}, {QTY}, {SUBTOTAL} FROM order_items WHERE {PRICE} < 50
-"""
-
 
 def flatten_order_lines(nested: DataFrame, items: str = "items") -> DataFrame:
     """Orders nested as (order id, list of line structs) back to one row per line."""
@@ -226,10 +217,6 @@ def flatten_order_lines(nested: DataFrame, items: str = "items") -> DataFrame:
     return flat.select(ID, ORDER, PRODUCT, QTY, SUBTOTAL, PRICE)
 
 
-ORDER_NEST_FLATTEN_SQL = f"""
-SELECT {ID}, {ORDER}, {PRODUCT}, {QTY}, {SUBTOTAL}, {PRICE} FROM order_items
-"""
-
 
 # --- validation, tax and views -----------------------------------------------------------
 

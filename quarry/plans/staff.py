@@ -24,6 +24,7 @@ from quarry.operators.relational import (
 from quarry.plans.common import output_path, unique_table
 from quarry.session import load
 from quarry.sources.catalog import view_temp_sql
+from quarry.sources.files import read_csv_exact
 from quarry.sources.jdbc import scan_jdbc
 from quarry.sources.sinks import sink_by_key, sink_csv, sink_single_file, sink_text, tuple_text
 
@@ -157,12 +158,8 @@ def staff_cost_rollup(spark: SparkSession, root: str, out_path: str | None = Non
                                count_name="n_staff", sum_name="total_salary")
     sink_csv(rollup, out_path, header=True, single_file=True,
              order_by=["department", "title", "state"])
-    return (spark.read.schema("department string, title string, state string, n_staff bigint, "
-                              "total_salary bigint")
-            .option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(out_path))
+    return read_csv_exact(spark, out_path, "department string, title string, state string, "
+                                           "n_staff bigint, total_salary bigint", header=True)
 
 
 STAFF_COST_ROLLUP_SQL = """
@@ -202,10 +199,7 @@ def names_sorted_single_file(spark: SparkSession, root: str, out_path: str | Non
     sink_single_file(staff, out_path, fmt="csv",
                      order_by=["first_name", "last_name", "emp_id"],
                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    return (spark.read.schema("emp_id string, first_name string, last_name string")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .csv(out_path))
+    return read_csv_exact(spark, out_path, "emp_id string, first_name string, last_name string")
 
 
 NAMES_SORTED_SINGLE_FILE_SQL = """

@@ -158,7 +158,3 @@ def read_text_folder(spark: SparkSession, root_folder: str) -> DataFrame:
     """Every line of every file under ``root_folder`` with the file's relative path."""
     return scan_text_glob(spark, root_folder)
 
-
-TEXT_FILES_SCAN_SQL = """
-SELECT file_name, value FROM text_lines
-"""

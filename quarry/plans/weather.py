@@ -303,11 +303,3 @@ def parse_storm_files(spark: SparkSession, path: str) -> DataFrame:
     return scan_multichar_delimited(spark, path, STORM_SCHEMA, sep="    ",
                                     timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
-
-STORM_FILE_PARSE_SQL = """
-SELECT reading_id, station_id, latitude, longitude, obs_date,
-       NULLIF(wind_direction, '') AS wind_direction, wind_speed, wind_gusts,
-       NULLIF(visibility, '') AS visibility, temperature, dew_point, air_pressure,
-       arrival_ts, NULLIF(source_file, '') AS source_file
-FROM storm_readings
-"""

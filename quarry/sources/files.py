@@ -131,6 +131,23 @@ def scan_csv_permissive(spark: SparkSession, path: str, schema: StructType | str
             .csv(path))
 
 
+# Read with this as the NULL marker, an unquoted empty field is NULL while a quoted
+# empty field ("") stays an empty string -- the way Spark's CSV writer tells them apart.
+_CSV_NULL_MARKER = "\u0000"
+
+
+def read_csv_exact(spark: SparkSession, path: str, schema: StructType | str, header: bool = False,
+                   sep: str = ",") -> DataFrame:
+    """Read CSV written by Spark back exactly: spaces kept, NULL and empty text kept apart."""
+    return (spark.read.schema(schema)
+            .option("header", str(header).lower())
+            .option("sep", sep)
+            .option("nullValue", _CSV_NULL_MARKER)
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
+
+
 def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON lines; the schema is inferred when none is given."""
     reader = spark.read
