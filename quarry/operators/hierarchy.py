@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import shared_root
+
 
 def chain_depth(nodes: DataFrame, id_col: str, parent_col: str,
                 max_rounds: int | None = None) -> DataFrame:
@@ -24,7 +26,7 @@ def chain_depth(nodes: DataFrame, id_col: str, parent_col: str,
     Nodes on or below a cycle never reach a root and get NULL for both.
     ``nodes`` must hold each id once.
     """
-    spark = nodes.sparkSession
+    shared_root(nodes.sparkSession)  # checkpoints go to the shared folder
     base = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = base.select(F.col("id").alias("pid"))
     # Parents that name no node count as missing.

@@ -23,7 +23,13 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.dates import month_key
-from quarry.operators.aggregates import avg_by_key, collect_set_by_key, concat_by_key, group_by_expression, parity
+from quarry.operators.aggregates import (
+    avg_by_key,
+    collect_set_by_key,
+    fold_by_key,
+    group_by_expression,
+    parity,
+)
 from quarry.operators.cleaning import dedup_by_key
 from quarry.operators.relational import broadcast_if_small, join_broadcast_lookup, join_left_outer
 from quarry.operators.sets import intersect_distinct
@@ -257,9 +263,9 @@ GROUP BY 1, 2
 def station_names_fold_by_length(spark: SparkSession, root: str) -> DataFrame:
     """Per name length (code points): one space, then the names joined in station id order."""
     st = stations(spark, root)
-    texts = concat_by_key(st, F.char_length("station_name").cast("int"), "station_name",
-                          "station_id", key_name="name_length", name="text")
-    return texts.select("name_length", F.concat(F.lit(" "), F.col("text")).alias("text"))
+    return fold_by_key(st, F.char_length("station_name").cast("int"), "station_name",
+                       F.lit(" "), lambda acc, name: F.concat(acc, name), "station_id",
+                       key_name="name_length", name="text")
 
 
 STATION_NAMES_FOLD_BY_LENGTH_SQL = """

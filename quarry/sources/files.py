@@ -70,21 +70,43 @@ def scan_multichar_delimited(spark: SparkSession, path: str, schema: StructType,
     to a separator belongs to the neighbouring string field: one regular
     expression built from the schema matches the whole line, and a padded string
     such as ``' N '`` keeps its spaces. When two string fields are separated only
-    by empty fields the split is ambiguous; the extra spaces then go to the later
+    by empty fields the split is ambiguous; it is then resolved by taking padding
+    to be symmetric where that parses, else by giving extra spaces to the later
     string. A line that does not match gives NULL in every field.
     """
     lines = spark.read.text(path)
     quoted_sep = "\\Q" + sep + "\\E"
-    groups = ["(.*?)" if isinstance(f.dataType, StringType) else "(\\S*)" for f in schema.fields]
+    groups, refs, at = [], [], 1
+    for i, f in enumerate(schema.fields):
+        if isinstance(f.dataType, StringType):
+            # Padding is taken to be symmetric first (as many spaces after the text as
+            # before it); failing that, the shortest match that lets the line parse.
+            groups.append(f"((?<pad{i}> *)(?:[^ ](?:.*?[^ ])?)?\\k<pad{i}>|.*?)")
+            refs.append(f"${at}")
+            at += 2
+        else:
+            groups.append("(\\S*)")
+            refs.append(f"${at}")
+            at += 1
     pattern = "^" + quoted_sep.join(groups) + "$"
+    # One regex pass per line rewrites the fields behind a match marker, joined by a
+    # control character that the text does not hold; a plain split then takes them apart.
+    rewritten = F.regexp_replace(F.col("value"), pattern, _MATCHED + _FIELD_SEP.join(refs))
+    parts = F.split(F.substring(rewritten, 2, 1 << 30), _FIELD_SEP, -1)
+    matched = F.substring(rewritten, 1, 1) == F.lit(_MATCHED)
     cols = []
     for i, field in enumerate(schema.fields):
-        raw = F.regexp_extract(F.col("value"), pattern, i + 1)
-        raw = F.when(raw != F.lit(""), raw)
+        raw = F.get(parts, i)
+        raw = F.when(matched & (raw != F.lit("")), raw)
         cols.append(_cast_text(raw, field.dataType, timestamp_format).alias(field.name))
     return lines.select(*cols)
 
 
+# Marker and field separator of the rewritten line (control characters absent from text).
+_MATCHED = "\u0002"
+_FIELD_SEP = "\u0001"
+
+
 def _cast_text(raw, dtype: DataType, timestamp_format: str | None):
     name = dtype.typeName()
     if name == "timestamp_ntz":
