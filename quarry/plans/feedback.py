@@ -46,8 +46,6 @@ def feedback_date_routing(spark: SparkSession, root: str, out_path: str | None =
         "line_id", "name", "date_text", "rating", "is_valid")
 
 
-_TRIMMED_DATE = "regexp_replace(split_part(value, '|', 2), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-
 FEEDBACK_DATE_ROUTING_SQL = f"""
 WITH f AS (
   SELECT line_id, string_split(value, '|') AS parts FROM feedback_lines)
@@ -75,3 +73,37 @@ def feedback_rating_by_month(spark: SparkSession, root: str) -> DataFrame:
     kept = rated.where(F.col("day").isNotNull() & F.col("rating").between(1, 5))
     return (kept.groupBy(month_key("day").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")))
+
+
+FEEDBACK_RATING_BY_MONTH_SQL = r"""
+WITH f AS (SELECT string_split(value, '|') AS parts FROM feedback_lines),
+t AS (SELECT CASE WHEN len(parts) >= 2
+                  THEN regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') END AS d,
+             CASE WHEN len(parts) >= 3 THEN trim(parts[3]) END AS r
+      FROM f),
+p AS (
+  SELECT CASE
+    WHEN regexp_full_match(d, '([0-9]+)\s([A-Za-z0-9_]{3}),\s([0-9]{4})') THEN
+      try(make_date(CAST(regexp_extract(d, '([0-9]+)\s([A-Za-z0-9_]{3}),\s([0-9]{4})', 3) AS INTEGER),
+           list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                         lower(regexp_extract(d, '([0-9]+)\s([A-Za-z0-9_]{3}),\s([0-9]{4})', 2)))::INTEGER,
+           TRY_CAST(regexp_extract(d, '([0-9]+)\s([A-Za-z0-9_]{3}),\s([0-9]{4})', 1) AS INTEGER)))
+    WHEN regexp_full_match(d, '([A-Za-z0-9_]{3})\s([0-9]+),\s([0-9]{4})') THEN
+      try(make_date(CAST(regexp_extract(d, '([A-Za-z0-9_]{3})\s([0-9]+),\s([0-9]{4})', 3) AS INTEGER),
+           list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                         lower(regexp_extract(d, '([A-Za-z0-9_]{3})\s([0-9]+),\s([0-9]{4})', 1)))::INTEGER,
+           TRY_CAST(regexp_extract(d, '([A-Za-z0-9_]{3})\s([0-9]+),\s([0-9]{4})', 2) AS INTEGER)))
+    WHEN regexp_full_match(d, '([0-9]+)/([0-9]+)/([0-9]{4})') THEN
+      try(make_date(CAST(regexp_extract(d, '([0-9]+)/([0-9]+)/([0-9]{4})', 3) AS INTEGER),
+           TRY_CAST(regexp_extract(d, '([0-9]+)/([0-9]+)/([0-9]{4})', 2) AS INTEGER),
+           TRY_CAST(regexp_extract(d, '([0-9]+)/([0-9]+)/([0-9]{4})', 1) AS INTEGER)))
+    WHEN regexp_full_match(d, '([0-9]{2})-([0-9]{2})-([0-9]{4})') THEN
+      try(make_date(CAST(regexp_extract(d, '([0-9]{2})-([0-9]{2})-([0-9]{4})', 3) AS INTEGER),
+           CAST(regexp_extract(d, '([0-9]{2})-([0-9]{2})-([0-9]{4})', 1) AS INTEGER),
+           CAST(regexp_extract(d, '([0-9]{2})-([0-9]{2})-([0-9]{4})', 2) AS INTEGER)))
+    END AS day,
+    CASE WHEN regexp_full_match(r, '[+-]?[0-9]+') THEN TRY_CAST(r AS INTEGER) END AS rating
+  FROM t)
+SELECT strftime(day, '%Y-%m') AS month, COUNT(*) AS n, AVG(rating) AS avg_rating
+FROM p WHERE day IS NOT NULL AND rating BETWEEN 1 AND 5 GROUP BY 1
+"""
