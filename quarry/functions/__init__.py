@@ -6,6 +6,7 @@ inside whole-stage code generation with no Python in the task.
 
 from quarry.functions.dates import (
     date_shape_flag,
+    epoch_year,
     month_key,
     parse_feedback_date,
     parse_padded_date,
@@ -20,6 +21,7 @@ from quarry.functions.text import (
 
 __all__ = [
     "date_shape_flag",
+    "epoch_year",
     "fields",
     "month_key",
     "parse_decimal",

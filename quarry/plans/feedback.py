@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.functions.dates import month_key, parse_feedback_date
 from quarry.functions.numbers import parse_integer
 from quarry.functions.text import split_literal, trim_control
-from quarry.operators.cleaning import route_by_date_format
+from quarry.operators.cleaning import cast_fields, route_by_date_format, split_fields
 from quarry.plans.common import output_path
 from quarry.session import load
 
@@ -28,6 +29,30 @@ def split_feedback(lines: DataFrame) -> DataFrame:
                         F.get(parts, 2).alias("rating"))
 
 
+FEEDBACK_RECORD_SCHEMA = "line_id bigint, name string, date_text string, rating int"
+
+
+def feedback_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each feedback line as typed fields: name, date text and rating (NULL unless a number).
+
+    Fields are split on the literal '|' and trimmed of spaces, then cast leniently
+    to the record schema.
+    """
+    lines = load(spark, root, "feedback_lines")
+    named = split_fields(lines, "value", "|", ["name", "date_text", "rating"], trim=True,
+                         keep=["line_id"])
+    return cast_fields(named, StructType.fromDDL(FEEDBACK_RECORD_SCHEMA), strict=False)
+
+
+FEEDBACK_RECORDS_SQL = """
+WITH f AS (SELECT line_id, list_transform(string_split(value, '|'), lambda x: trim(x)) AS p
+           FROM feedback_lines)
+SELECT line_id, p[1] AS name, CASE WHEN len(p) >= 2 THEN p[2] END AS date_text,
+       CASE WHEN len(p) >= 3 THEN TRY_CAST(p[3] AS INTEGER) END AS rating
+FROM f
+"""
+
+
 def route_feedback(lines: DataFrame) -> DataFrame:
     """Each line with ``is_valid``: whether its date has one of the four accepted shapes."""
     return route_by_date_format(split_feedback(lines), F.col("date_text"))

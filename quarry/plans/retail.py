@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import round_half_up
-from quarry.operators.aggregates import avg_filtered_ranked, count_by_key, exact_sum_double
+from quarry.operators.aggregates import (
+    avg_filtered_ranked,
+    count_by_key,
+    count_by_value,
+    exact_sum_double,
+)
 from quarry.operators.cleaning import dedup_by_key, filter_modulo, flatten_nested, price_with_tax
 from quarry.operators.custom import combine_by_key, exact_mean_combiner
 from quarry.operators.profile import partition_profile
@@ -107,6 +112,16 @@ SELECT {QTY}, COUNT(*) AS n FROM order_items GROUP BY 1
 """
 
 
+def quantity_price_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How often each distinct (quantity, price) pair occurs: the frequency of whole rows."""
+    return count_by_value(order_items(spark, root).select(QTY, PRICE))
+
+
+QUANTITY_PRICE_FREQUENCY_SQL = f"""
+SELECT {QTY}, {PRICE}, COUNT(*) AS n FROM order_items GROUP BY 1, 2
+"""
+
+
 def quantity_mean_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Mean quantity per product through the user-defined mergeable mean."""
     lines = order_items(spark, root)

@@ -46,6 +46,17 @@ FROM text_lines
 """
 
 
+def keyword_lines(spark: SparkSession, root: str, keyword: str = KEYWORD) -> DataFrame:
+    """The lines that mention the keyword as a case-sensitive substring, with their place."""
+    lines = text_lines(spark, root).select("line_id", "file_name", "line_no", "value")
+    return ops.filter_contains(lines, "value", keyword)
+
+
+KEYWORD_LINES_SQL = """
+SELECT line_id, file_name, line_no, value FROM text_lines WHERE contains(value, 'Quarkbase')
+"""
+
+
 def text_size_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lines, words and characters (code points) over all files."""
     return ops.text_size(text_lines(spark, root).select("value"))
