@@ -34,10 +34,11 @@ def test_sink_by_key_folders_hold_lines_only(spark):
     rows = [(100, "Ann Lee"), (100, "Bo Ma"), (200, "Cy Oh")] + [(100, f"X{i} Y") for i in range(50)]
     df = spark.createDataFrame(rows, "salary long, name string")
     path = scratch_path(spark, "bykey")
-    sinks.sink_by_key(df, "salary", path, F.col("name"), spread=4, spread_by=F.col("name"))
+    sinks.sink_by_key(df, "salary", path, F.col("name"), spread_by=F.col("name"), num_partitions=4)
     assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(path, "salary=*"))) == \
         ["salary=100", "salary=200"]
-    assert len(glob.glob(os.path.join(path, "salary=100", "part-*"))) <= 4
+    # The hot key is cut into several ranges; every range is one task and one file.
+    assert 2 <= len(glob.glob(os.path.join(path, "salary=100", "part-*"))) <= 4
     text = open(glob.glob(os.path.join(path, "salary=200", "part-*"))[0]).read()
     assert text == "Cy Oh\n"
 
