@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import round_half_up
 from quarry.operators.aggregates import (
     avg_filtered_ranked,
     count_by_key,

@@ -19,7 +19,6 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quarry.functions.text import split_literal
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
