@@ -117,10 +117,14 @@ def stream_append_sink(stream: DataFrame, target: str, checkpoint: str,
 
 
 def run_stream(start: Callable[[], StreamingQuery], timeout_seconds: float | None = None,
-               spark: SparkSession | None = None, small_files: bool = True) -> None:
-    """Start a query and wait for it to finish; with ``small_files`` many small arriving
-    files are packed into each task while it runs."""
-    settings = SMALL_FILE_SETTINGS if small_files else None
+               spark: SparkSession | None = None, small_files: bool = True,
+               conf: dict[str, str] | None = None) -> None:
+    """Start a query and wait for it to finish.
+
+    With ``small_files`` many small arriving files are packed into each task while it
+    runs; ``conf`` adds further SQL settings for the run (restored afterwards).
+    """
+    settings = {**(SMALL_FILE_SETTINGS if small_files else {}), **(conf or {})}
     if spark is None:
         run_to_end(start(), timeout_seconds)
         return
@@ -144,7 +148,8 @@ def station_temperature_stream(spark: SparkSession, folder: str, schema: StructT
                                target: str, checkpoint: str,
                                max_files_per_trigger: int | None = None,
                                timeout_seconds: float | None = 600,
-                               max_file_age: str | None = None) -> DataFrame:
+                               max_file_age: str | None = None,
+        conf: dict[str, str] | None = None) -> DataFrame:
     """Running mean temperature and readings per station over arriving storm CSV files.
 
     Returns the last published snapshot.
@@ -153,37 +158,40 @@ def station_temperature_stream(spark: SparkSession, folder: str, schema: StructT
                                  empty_is_null=True, max_file_age=max_file_age)
     agg = stream_grouped_avg(readings, ["station_id"], "temperature",
                              avg_name="avg_temperature", count_name="n_readings")
-    run_stream(lambda: stream_snapshot_sink(agg, target, checkpoint), timeout_seconds, spark)
+    run_stream(lambda: stream_snapshot_sink(agg, target, checkpoint), timeout_seconds, spark, conf=conf)
     return spark.read.parquet(target).select("station_id", "avg_temperature", "n_readings")
 
 
 def word_count_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      timeout_seconds: float | None = 600) -> DataFrame:
+                      timeout_seconds: float | None = 600,
+        conf: dict[str, str] | None = None) -> DataFrame:
     """Running word counts over arriving text files; returns the last published snapshot."""
     lines = stream_text_source(spark, folder, max_files_per_trigger)
     counts = stream_word_count(lines)
-    run_stream(lambda: stream_snapshot_sink(counts, target, checkpoint), timeout_seconds, spark)
+    run_stream(lambda: stream_snapshot_sink(counts, target, checkpoint), timeout_seconds, spark, conf=conf)
     return spark.read.parquet(target)
 
 
 def storm_ingest_stream(spark: SparkSession, folder: str, schema: StructType, target: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         timeout_seconds: float | None = 600,
-                        max_file_age: str | None = None) -> DataFrame:
+                        max_file_age: str | None = None,
+        conf: dict[str, str] | None = None) -> DataFrame:
     """Append arriving storm CSV files to a Parquet table exactly once; returns the table.
 
     An unquoted empty field is NULL and a quoted empty string stays empty.
     """
     readings = stream_csv_source(spark, folder, schema, max_files_per_trigger=max_files_per_trigger,
                                  empty_is_null=False, max_file_age=max_file_age)
-    run_stream(lambda: stream_append_sink(readings, target, checkpoint), timeout_seconds, spark)
+    run_stream(lambda: stream_append_sink(readings, target, checkpoint), timeout_seconds, spark, conf=conf)
     return spark.read.parquet(target)
 
 
 def topic_ingest_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        timeout_seconds: float | None = 600) -> DataFrame:
+                        timeout_seconds: float | None = 600,
+        conf: dict[str, str] | None = None) -> DataFrame:
     """Append arriving topic-hit CSV files to a Parquet table exactly once; returns the table.
 
     Lines are parsed exactly as the batch topic jobs parse them: fields split on
@@ -194,5 +202,5 @@ def topic_ingest_stream(spark: SparkSession, folder: str, target: str, checkpoin
     lines = stream_text_source(spark, folder, max_files_per_trigger)
     lines = lines.select(relative_file_name(folder).alias("file_name"), "value")
     parsed = parse_topic_lines(lines, keep=["file_name"])
-    run_stream(lambda: stream_append_sink(parsed, target, checkpoint), timeout_seconds, spark)
+    run_stream(lambda: stream_append_sink(parsed, target, checkpoint), timeout_seconds, spark, conf=conf)
     return spark.read.parquet(target).select("file_name", "user_id", "topic", "hits")
