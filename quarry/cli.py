@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "top_order_lines_by_subtotal": retail.top_order_lines_by_subtotal,
     "top_products_by_revenue": retail.top_products_by_revenue,
     "top_word_per_file": text.top_word_per_file,
+    "top_words_per_folder": text.top_words_per_folder,
     "topic_hits_by_topic": topics.topic_hits_by_topic,
     "topic_maps_excluding_self": topics.topic_maps_excluding_self,
     "user_topic_sets": topics.user_topic_sets,

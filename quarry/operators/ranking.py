@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,4 @@ def top_k_ranked(df: DataFrame, k: int, order_by: list[Column], rank_name: str =
     The limit is applied first, so the numbering window only ever sees ``k`` rows.
     """
     top = limit_top_k(df, k, order_by)
-    from pyspark.sql import Window
-
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order_by)).cast("int"))

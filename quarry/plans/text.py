@@ -165,6 +165,30 @@ def distinct_words_estimate(spark: SparkSession, root: str, rsd: float = 0.01) -
     return ops.distinct_words_estimate(lines, folder, rsd=rsd, group_name="folder")
 
 
+def top_words_per_folder(spark: SparkSession, root: str, k: int = 10,
+                         stop_words: list[str] | None = None) -> DataFrame:
+    """The ``k`` most frequent words of each top-level folder, without stop words."""
+    lines = text_lines(spark, root).select("file_name", "value")
+    folder = F.substring_index(F.col("file_name"), "/", 1)
+    return ops.top_words_per_group(lines, folder, k, stop_words or STOP_WORDS, group_name="folder")
+
+
+TOP_WORDS_PER_FOLDER_SQL = """
+WITH w AS (
+  SELECT split_part(file_name, '/', 1) AS folder,
+         unnest(list_filter(string_split(
+           regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' '), lambda x: x <> '')) AS word
+  FROM text_lines),
+c AS (SELECT folder, word, COUNT(*) AS n FROM w
+      WHERE word NOT IN ('a', 'the', 'an', 'as', 'with', 'this', 'these', 'is', 'are', 'in', 'for',
+                         'to', 'and', 'of')
+      GROUP BY folder, word),
+r AS (SELECT folder, CAST(ROW_NUMBER() OVER (PARTITION BY folder ORDER BY n DESC, word) AS INTEGER)
+             AS rank, word, n FROM c)
+SELECT folder, rank, word, n FROM r WHERE rank <= 10
+"""
+
+
 def read_text_folder(spark: SparkSession, root_folder: str) -> DataFrame:
     """Every line of every file under ``root_folder`` with the file's relative path."""
     return scan_text_glob(spark, root_folder)

@@ -36,3 +36,8 @@ def test_top_k_uses_take_ordered(spark, sf001):
 def test_order_totals_shuffles_once(spark, sf001):
     p = plan(retail.order_totals(spark, sf001))
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_top_words_per_folder_limits_before_shuffle(spark, sf001):
+    p = plan(text.top_words_per_folder(spark, sf001))
+    assert "WindowGroupLimit" in p
