@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rank error 1 / 10000 of the row count: well inside a 1 % bound.
+# Rank error 1 / 10000 of the row count: well inside a 1 % bound. Used for a single
+# global summary, where memory does not multiply with groups.
 DEFAULT_ACCURACY = 10_000
+# Rank error 1 / 1000 per group: still ten times inside a 1 % bound, with a summary a
+# tenth the size, since a task holds one summary per group it sees.
+PER_GROUP_ACCURACY = 1_000
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], names: list[str],
@@ -24,7 +28,7 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], names: list[st
 
 
 def approx_median_by_key(df: DataFrame, key: str, col: str, name: str = "median",
-                         count_name: str = "n", accuracy: int = DEFAULT_ACCURACY,
+                         count_name: str = "n", accuracy: int = PER_GROUP_ACCURACY,
                          key_name: str | None = None) -> DataFrame:
     """Per key with at least one non-NULL value: the exact count and an approximate median."""
     grouped: Column = F.col(key).alias(key_name or key)
