@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.dates import month_key, parse_feedback_date
+from quarry.functions.dates import date_from_parts, feedback_date_parts, month_key
 from quarry.functions.numbers import parse_integer
 from quarry.functions.text import split_literal, trim_control
 from quarry.operators.cleaning import cast_fields, route_by_date_format, split_fields
@@ -90,14 +90,24 @@ FROM t
 
 
 def feedback_rating_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Mean rating per month over lines with a real date in an accepted shape and a 1-5 rating."""
+    """Mean rating per month over lines with a real date in an accepted shape and a 1-5 rating.
+
+    Lines failing either test get a NULL month and rating, so their group counts no
+    rating and is dropped after the aggregate. (Filtering on the parsed date, or on
+    the month key, would let Catalyst copy the whole date expression into a pushed
+    down filter and evaluate it twice per row.)
+    """
     fields = split_feedback(load(spark, root, "feedback_lines"))
-    rating = parse_integer(trim_control(F.col("rating")))
-    rated = fields.select(parse_feedback_date(F.col("date_text")).alias("day"),
-                          rating.alias("rating"))
-    kept = rated.where(F.col("day").isNotNull() & F.col("rating").between(1, 5))
-    return (kept.groupBy(month_key("day").alias("month"))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("avg_rating")))
+    # The regex runs in its own projection; the date is then built from its parts.
+    parts = fields.select(feedback_date_parts(F.col("date_text")).alias("parts"),
+                          parse_integer(trim_control(F.col("rating"))).alias("rating"))
+    rated = parts.select(date_from_parts(F.col("parts")).alias("day"), "rating")
+    valid = F.col("day").isNotNull() & F.col("rating").between(1, 5)
+    keyed = rated.select(F.when(valid, month_key("day")).alias("month"),
+                         F.when(valid, F.col("rating")).alias("rating"))
+    return (keyed.groupBy("month")
+            .agg(F.count("rating").alias("n"), F.avg("rating").alias("avg_rating"))
+            .where(F.col("n") > 0))
 
 
 FEEDBACK_RATING_BY_MONTH_SQL = r"""
