@@ -27,7 +27,7 @@ def test_gzip_text(spark):
     path = scratch_path(spark, "gz")
     sinks.sink_text_gzip(spark.createDataFrame([("a", 1)], "w string, n long"), path)
     parts = glob.glob(os.path.join(path, "part-*.gz"))
-    assert parts and gzip.open(parts[0], "rt").read() == "(a,1)\n"
+    assert parts and "".join(gzip.open(p, "rt").read() for p in parts) == "(a,1)\n"
 
 
 def test_sink_by_key_folders_hold_lines_only(spark):
