@@ -13,6 +13,7 @@ from quarry.functions.dates import (
 )
 from quarry.functions.numbers import parse_decimal, parse_integer
 from quarry.functions.text import (
+    explode_words,
     fields,
     split_literal,
     trim_control,
@@ -22,6 +23,7 @@ from quarry.functions.text import (
 __all__ = [
     "date_shape_flag",
     "epoch_year",
+    "explode_words",
     "fields",
     "month_key",
     "parse_decimal",

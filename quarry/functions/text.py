@@ -46,3 +46,14 @@ def words(c: Column | str) -> Column:
     Case, punctuation, tabs and non-ASCII letters stay inside the words.
     """
     return F.filter(F.split(_col(c), " ", -1), lambda w: w != F.lit(""))
+
+
+def explode_words(c: Column | str, name: str = "word") -> tuple[Column, Column]:
+    """A generator column of every piece of a split on single spaces, and the test that
+    keeps words (non-empty pieces).
+
+    Use as ``df.select(gen).where(keep)``: exploding the plain split and dropping empty
+    pieces afterwards stays in generated code, where filtering the array with a
+    lambda first would run the lambda interpreted for every piece.
+    """
+    return F.explode(F.split(_col(c), " ", -1)).alias(name), F.col(name) != F.lit("")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quarry.functions.text import words
+from quarry.functions.text import explode_words
 from quarry.plans.topics import parse_topic_lines
 from quarry.session import SMALL_FILE_SETTINGS, session_conf
 
@@ -79,7 +79,8 @@ def stream_grouped_avg(stream: DataFrame, keys: list[str], col: str, avg_name: s
 
 def stream_word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     """Running count of each word over a line stream."""
-    return (lines.select(F.explode(words(F.col(col))).alias("word"))
+    pieces, is_word = explode_words(F.col(col))
+    return (lines.select(pieces).where(is_word)
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
