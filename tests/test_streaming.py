@@ -35,6 +35,7 @@ def test_word_count_stream_survives_restart(spark):
 
 def test_topic_ingest_exactly_once_across_restart(spark):
     folder, out, ckpt = (scratch_path(spark, p) for p in ("tin", "tout", "tckpt"))
+    # Topic-hit files made up for the test: headers, an empty topic, a bad count, extra fields.
     _write(folder, "p0/u1.csv", ["id,topic,hits", "u1,Hive,3", "u2,,x", " id , topic , hits"])
     jobs.topic_ingest_stream(spark, folder, out, ckpt)
     _write(folder, "p1/u2.csv", ["id,topic,hits", "u3", "myself,spark, 7 ,extra"])
