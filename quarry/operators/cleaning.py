@@ -104,6 +104,18 @@ def rows_to_maps(names: Column, values: Column) -> Column:
     return F.map_from_entries(last_wins)
 
 
+def record_value(names: Column, values: Column, key: str) -> Column:
+    """The value that ``rows_to_maps(names, values)`` holds for ``key``, without the map.
+
+    Same rules: lists cut to the shorter one, the last position of a repeated name
+    wins, NULL when the name is absent. Cheap enough to use in filters, which
+    Catalyst may copy into a join.
+    """
+    k = F.least(F.size(names), F.size(values))
+    from_end = F.array_position(F.reverse(F.slice(names, 1, k)), F.lit(key))
+    return F.when(from_end > 0, F.get(values, (k - from_end).cast("int")))
+
+
 def filter_map_value(df: DataFrame, map_col: str, key: str, excluded: str) -> DataFrame:
     """Drop rows whose map has ``key`` mapped to exactly ``excluded``; rows without the key stay."""
     value = F.try_element_at(F.col(map_col), F.lit(key))

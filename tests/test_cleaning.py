@@ -76,6 +76,18 @@ def test_rows_to_maps_cut_and_last_wins(spark):
     assert got == [{"id": "u2", "topic": "t"}, {"id": "u3"}]
 
 
+def test_record_value_equals_map_lookup(spark):
+    df = spark.createDataFrame([(["id", "topic", "id"], ["u1", "t", "u2", "extra"]),
+                                (["id", "topic", "hits"], ["u3"]),
+                                (["topic", "hits"], ["x", "1"]),
+                                (["topic", "id"], ["x"])],
+                               "names array<string>, vals array<string>")
+    got = df.select(cleaning.record_value(F.col("names"), F.col("vals"), "id").alias("v"),
+                    F.try_element_at(cleaning.rows_to_maps(F.col("names"), F.col("vals")),
+                                     F.lit("id")).alias("m")).collect()
+    assert [r["v"] for r in got] == [r["m"] for r in got] == ["u2", "u3", None, None]
+
+
 def test_filter_map_value_keeps_rows_without_key(spark):
     df = spark.createDataFrame([({"id": "myself"},), ({"id": "u1"},), ({"topic": "x"},)],
                                "m map<string,string>")
