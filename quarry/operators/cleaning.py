@@ -52,8 +52,10 @@ def fill_blank_fields(fields_col: Column, default: str = "0") -> Column:
 def split_fields(df: DataFrame, col: str, sep: str, names: list[str], trim: bool = True,
                  keep: list[str] | None = None) -> DataFrame:
     """Positional fields of a delimited column as named columns (missing fields are NULL)."""
-    parts = split_fields_expr(F.col(col), sep, trim=trim)
-    return df.select(*(keep or []), *[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+    # The split is its own projection, so it runs once per row, not once per name.
+    parts = df.select(*(keep or []), split_fields_expr(F.col(col), sep, trim=trim).alias("__parts"))
+    return parts.select(*(keep or []),
+                        *[F.get(F.col("__parts"), i).alias(n) for i, n in enumerate(names)])
 
 
 def cast_fields(df: DataFrame, schema: StructType, strict: bool = True) -> DataFrame:

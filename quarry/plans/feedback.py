@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions.dates import date_from_parts, feedback_date_parts, month_key
+from quarry.functions.dates import date_from_text, feedback_date_text, month_key
 from quarry.functions.numbers import parse_integer
 from quarry.functions.text import split_literal, trim_control
 from quarry.operators.cleaning import cast_fields, route_by_date_format, split_fields
@@ -99,9 +99,9 @@ def feedback_rating_by_month(spark: SparkSession, root: str) -> DataFrame:
     """
     fields = split_feedback(load(spark, root, "feedback_lines"))
     # The regex runs in its own projection; the date is then built from its parts.
-    parts = fields.select(feedback_date_parts(F.col("date_text")).alias("parts"),
+    parts = fields.select(feedback_date_text(F.col("date_text")).alias("rewritten"),
                           parse_integer(trim_control(F.col("rating"))).alias("rating"))
-    rated = parts.select(date_from_parts(F.col("parts")).alias("day"), "rating")
+    rated = parts.select(date_from_text(F.col("rewritten")).alias("day"), "rating")
     valid = F.col("day").isNotNull() & F.col("rating").between(1, 5)
     keyed = rated.select(F.when(valid, month_key("day")).alias("month"),
                          F.when(valid, F.col("rating")).alias("rating"))

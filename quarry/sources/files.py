@@ -91,14 +91,18 @@ def scan_multichar_delimited(spark: SparkSession, path: str, schema: StructType,
     # One regex pass per line rewrites the fields behind a match marker, joined by a
     # control character that the text does not hold; a plain split then takes them apart.
     rewritten = F.regexp_replace(F.col("value"), pattern, _MATCHED + _FIELD_SEP.join(refs))
-    parts = F.split(F.substring(rewritten, 2, 1 << 30), _FIELD_SEP, -1)
-    matched = F.substring(rewritten, 1, 1) == F.lit(_MATCHED)
+    # Each step is its own projection, so the regex and the split run once per line
+    # (a non-trivial expression used several times is not copied into the next step).
+    stage = lines.select(rewritten.alias("__line"))
+    stage = stage.select(F.when(F.startswith("__line", F.lit(_MATCHED)),
+                                F.split(F.substring("__line", 2, 1 << 30), _FIELD_SEP, -1))
+                         .alias("__parts"))
     cols = []
     for i, field in enumerate(schema.fields):
-        raw = F.get(parts, i)
-        raw = F.when(matched & (raw != F.lit("")), raw)
+        raw = F.get(F.col("__parts"), i)
+        raw = F.when(raw != F.lit(""), raw)
         cols.append(_cast_text(raw, field.dataType, timestamp_format).alias(field.name))
-    return lines.select(*cols)
+    return stage.select(*cols)
 
 
 # Marker and field separator of the rewritten line (control characters absent from text).
