@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "names_by_salary_folders": staff.names_by_salary_folders,
     "names_sorted_single_file": staff.names_sorted_single_file,
     "order_items_validation": retail.order_items_validation,
+    "order_line_gaps_by_product": retail.order_line_gaps_by_product,
     "order_price_quantiles": retail.order_price_quantiles,
     "order_totals": retail.order_totals,
     "partition_profile": retail.order_items_partition_profile,

@@ -234,7 +234,7 @@ def flatten_order_lines(nested: DataFrame, items: str = "items") -> DataFrame:
 
 # --- validation, tax and views -----------------------------------------------------------
 
-def validate_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each line with its expected subtotal and a status: 'ok', 'mismatch' or 'missing'.
 
     The expected subtotal is quantity times price, computed in decimal and rounded
@@ -246,7 +246,36 @@ def validate_lines(lines: DataFrame) -> DataFrame:
                      F.lit("missing"))
               .when(F.col(SUBTOTAL) == expected, F.lit("ok"))
               .otherwise(F.lit("mismatch")))
-    return lines.select(ID, expected.alias("expected_subtotal"), SUBTOTAL, status.alias("status"))
+    return lines.select(ID, *(keep or []), expected.alias("expected_subtotal"), SUBTOTAL,
+                        status.alias("status"))
+
+
+def order_line_gaps_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: distinct lines, and how many lack a quantity, a price or a subtotal,
+    or carry a subtotal other than quantity times price -- where exports go wrong."""
+    checked = validate_lines(distinct_lines(order_items(spark, root)).select(
+        ID, PRODUCT, QTY, SUBTOTAL, PRICE).withColumnRenamed(PRODUCT, "product_id"),
+        keep=["product_id", QTY, PRICE])
+    return (checked.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col(QTY).isNull()).alias("missing_quantity"),
+                 F.count_if(F.col(PRICE).isNull()).alias("missing_price"),
+                 F.count_if(F.col(SUBTOTAL).isNull()).alias("missing_subtotal"),
+                 F.count_if(F.col("status") == "mismatch").alias("mismatched")))
+
+
+ORDER_LINE_GAPS_BY_PRODUCT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM order_items)
+SELECT {PRODUCT} AS product_id, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE {QTY} IS NULL) AS missing_quantity,
+       COUNT(*) FILTER (WHERE {PRICE} IS NULL) AS missing_price,
+       COUNT(*) FILTER (WHERE {SUBTOTAL} IS NULL) AS missing_subtotal,
+       COUNT(*) FILTER (WHERE {QTY} IS NOT NULL AND {PRICE} IS NOT NULL AND {SUBTOTAL} IS NOT NULL
+                        AND {SUBTOTAL} <> CAST(ROUND(CAST({QTY} AS DECIMAL(12,0))
+                                                     * CAST({PRICE} AS DECIMAL(24,10)), 2) AS DOUBLE))
+           AS mismatched
+FROM d GROUP BY 1
+"""
 
 
 def order_items_validation(spark: SparkSession, root: str, clean_table: str | None = None,

@@ -41,3 +41,23 @@ def test_order_totals_shuffles_once(spark, sf001):
 def test_top_words_per_folder_limits_before_shuffle(spark, sf001):
     p = plan(text.top_words_per_folder(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def _partial_before_exchange(p: str) -> bool:
+    # Plan strings list operators top-down: the partial aggregate sits below (after)
+    # the first exchange, i.e. it runs before the shuffle.
+    first_exchange = p.find("Exchange hashpartitioning")
+    return first_exchange != -1 and "partial_" in p[first_exchange:]
+
+
+def test_hot_key_aggregates_combine_before_the_shuffle(spark, sf001):
+    from quarry.plans import topics
+
+    for job in (retail.product_revenue, weather.station_direction_sets,
+                weather.station_temperature_stats, text.top_word_per_file, text.word_count,
+                topics.user_topic_sets):
+        assert _partial_before_exchange(plan(job(spark, sf001))), job.__name__
+
+
+def test_top_word_per_file_uses_no_window(spark, sf001):
+    assert "Window" not in plan(text.top_word_per_file(spark, sf001))
