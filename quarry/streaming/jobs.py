@@ -199,6 +199,9 @@ def topic_ingest_stream(spark: SparkSession, folder: str, target: str, checkpoin
     commas without quote handling and trimmed; header lines (first field 'id')
     give no row; an empty topic stays empty, a missing one is NULL; hits that are
     not an integer are NULL. ``file_name`` is the file's path relative to ``folder``.
+    The files are read as lines and split here with the fixed schema: Spark's CSV
+    reader would turn an unquoted empty field into NULL, and an empty topic must stay
+    an empty string.
     """
     lines = stream_text_source(spark, folder, max_files_per_trigger)
     lines = lines.select(relative_file_name(folder).alias("file_name"), "value")
