@@ -3,7 +3,7 @@
 Readings may be delivered twice (same ``reading_id``, same values) and may arrive
 weeks after they were observed. One station holds about an eighth of all
 readings, so per-station work aggregates partially before its shuffle, and the
-station list -- a fixed reference table -- is joined by broadcast after its size
+station list -- a fixed lookup table -- is joined by broadcast after its size
 has been checked.
 """
 
@@ -40,7 +40,7 @@ from quarry.sources.catalog import table_save_overwrite
 from quarry.sources.files import scan_json, scan_multichar_delimited
 from quarry.sources.sinks import sink_json
 
-# Station lists stay small (a fixed reference table); larger ones are shuffle-joined.
+# Station lists stay small (a fixed lookup table); larger ones are shuffle-joined.
 STATION_BROADCAST_ROWS = 1_000_000
 
 STORM_SCHEMA = StructType([
