@@ -13,6 +13,7 @@ Python has no merge-capable aggregate interface, so two shapes are offered:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 
+def _ship_by_value() -> None:
+    """Send this module's functions to Python workers by value.
+
+    Tasks then run them without ``quarry`` installed on the executors; installing
+    the package there (or shipping it with ``--py-files``) works as well.
+    """
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_by_value()
+
+
 @dataclass(frozen=True)
 class Combiner:
     """A mergeable aggregate over pandas frames.
