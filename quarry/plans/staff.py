@@ -7,7 +7,7 @@ are exact -- case and spaces count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import collect_list_by_key, count_sum_by_keys
@@ -40,7 +40,7 @@ def salaries(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "salaries")
 
 
-def full_name(first: str = "first_name", last: str = "last_name") -> F.Column:
+def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -64,7 +64,7 @@ def stream_text_source(spark: SparkSession, folder: str,
     return reader.text(folder)
 
 
-def relative_file_name(root: str) -> F.Column:
+def relative_file_name(root: str) -> Column:
     """The path of a row's source file relative to ``root``."""
     prefix = root.rstrip("/") + "/"
     return F.substring_index(F.col("_metadata.file_path"), prefix, -1)
