@@ -7,7 +7,7 @@ inference is the point (``scan_csv_header`` with ``infer=True``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -37,11 +37,19 @@ def scan_text_glob(spark: SparkSession, root: str, pattern: str = "*",
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     lines = reader.text(root)
-    prefix = root.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    # file_path is a URI (file:/..., hdfs://.../...); keep what follows the root folder.
-    relative = F.substring_index(path, prefix, -1)
-    return lines.select(relative.alias("file_name"), F.col("value"))
+    return lines.select(relative_file_path(root).alias("file_name"), F.col("value"))
+
+
+def relative_file_path(root: str) -> Column:
+    """The path of a row's source file relative to ``root``, as plain text.
+
+    The file source reports paths as URIs (``file:/...``, ``hdfs://.../...``) with
+    characters such as spaces percent-encoded; they are decoded (a literal ``+``
+    stays a plus) and cut after the root folder.
+    """
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(encoded)
+    return F.substring_index(path, root.rstrip("/") + "/", -1)
 
 
 def scan_delimited_typed(spark: SparkSession, path: str, schema: StructType | str,

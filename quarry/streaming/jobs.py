@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quarry.functions.text import explode_words
+from quarry.sources.files import relative_file_path
 from quarry.plans.topics import parse_topic_lines
 from quarry.session import SMALL_FILE_SETTINGS, session_conf
 
@@ -64,12 +65,6 @@ def stream_text_source(spark: SparkSession, folder: str,
     return reader.text(folder)
 
 
-def relative_file_name(root: str) -> Column:
-    """The path of a row's source file relative to ``root``."""
-    prefix = root.rstrip("/") + "/"
-    return F.substring_index(F.col("_metadata.file_path"), prefix, -1)
-
-
 def stream_grouped_avg(stream: DataFrame, keys: list[str], col: str, avg_name: str = "avg",
                        count_name: str = "n") -> DataFrame:
     """Running mean of ``col`` and row count per key (keys and measure kept apart)."""
@@ -204,7 +199,7 @@ def topic_ingest_stream(spark: SparkSession, folder: str, target: str, checkpoin
     an empty string.
     """
     lines = stream_text_source(spark, folder, max_files_per_trigger)
-    lines = lines.select(relative_file_name(folder).alias("file_name"), "value")
+    lines = lines.select(relative_file_path(folder).alias("file_name"), "value")
     parsed = parse_topic_lines(lines, keep=["file_name"])
     run_stream(lambda: stream_append_sink(parsed, target, checkpoint), timeout_seconds, spark, conf=conf)
     return spark.read.parquet(target).select("file_name", "user_id", "topic", "hits")

@@ -113,9 +113,10 @@ def test_records_range_inclusive(spark):
 
 def test_text_glob_relative_names(spark):
     root = scratch_path(spark, "glob")
-    for rel, body in [("a/x.txt", "l1\n\n"), ("b/c/y.txt", "\tz \n")]:
+    for rel, body in [("a/x.txt", "l1\n\n"), ("b/c/y.txt", "\tz \n"), ("s p/a+b%20.txt", "q\n")]:
         os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
         with open(os.path.join(root, rel), "w") as handle:
             handle.write(body)
     got = sorted(tuple(r) for r in files.scan_text_glob(spark, root).collect())
-    assert got == [("a/x.txt", ""), ("a/x.txt", "l1"), ("b/c/y.txt", "\tz ")]
+    assert got == [("a/x.txt", ""), ("a/x.txt", "l1"), ("b/c/y.txt", "\tz "),
+                   ("s p/a+b%20.txt", "q")]
