@@ -36,15 +36,29 @@ def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
-    for name in os.listdir(sf001):
+    for name in os.listdir(folder):
         if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{sf001}/{name}'")
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM '{folder}/{name}'")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with NULLs, repeated rows and repeated keys, when present."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
 def norm(value):
     """A comparable, hashable form of a result value (floats rounded, nested values flattened)."""
     if value is None:
