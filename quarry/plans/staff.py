@@ -196,8 +196,9 @@ def names_sorted_single_file(spark: SparkSession, root: str, out_path: str | Non
     """Employees sorted by first name, last name and id, written as exactly one CSV file."""
     out_path = out_path or output_path(spark, "names_sorted")
     staff = employees(spark, root).select("emp_id", "first_name", "last_name")
+    # One row per employee: sorted by many tasks, then written by one.
     sink_single_file(staff, out_path, fmt="csv",
-                     order_by=["first_name", "last_name", "emp_id"],
+                     order_by=["first_name", "last_name", "emp_id"], parallel_sort=True,
                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     return read_csv_exact(spark, out_path, "emp_id string, first_name string, last_name string")
 

@@ -23,6 +23,16 @@ def test_single_file_sorted(spark):
     assert lines == [f"{k},{v}" for k, v in sorted((i % 7, f"n{i}") for i in range(100))]
 
 
+def test_single_file_parallel_sort(spark):
+    rows = [((i * 7919) % 1000, f"n{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(6)
+    path = scratch_path(spark, "single-par")
+    sinks.sink_single_file(df, path, fmt="csv", order_by=["k", "v"], parallel_sort=True)
+    parts = glob.glob(os.path.join(path, "part-*"))
+    assert len(parts) == 1
+    assert open(parts[0]).read().splitlines() == [f"{k},{v}" for k, v in sorted(rows)]
+
+
 def test_gzip_text(spark):
     path = scratch_path(spark, "gz")
     sinks.sink_text_gzip(spark.createDataFrame([("a", 1)], "w string, n long"), path)
