@@ -178,3 +178,22 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
             yield fn(batch)
 
     return df.mapInPandas(run, schema)
+
+
+def register_row_function(spark: SparkSession, name: str, fn: Callable[..., Iterator[tuple]],
+                          return_type: str) -> str:
+    """Register ``fn`` for SQL as a table function: each call yields zero or more rows.
+
+    ``fn`` takes the call's arguments and yields tuples matching ``return_type``
+    (DDL). SQL uses it with ``LATERAL``, e.g.
+    ``SELECT l.id, w.* FROM lines l, LATERAL name(l.value) w``. It runs per input
+    row in Python, so keep it for logic that Spark's functions cannot express.
+    """
+    from pyspark.sql.functions import udtf
+
+    class RowFunction:
+        def eval(self, *args):
+            yield from fn(*args)
+
+    spark.udtf.register(name, udtf(RowFunction, returnType=return_type))
+    return name

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.custom import (
     combine_by_key,
+    register_row_function,
     exact_mean_combiner,
     map_rows,
     mean_combiner,
@@ -51,3 +52,15 @@ def test_map_rows_can_expand(spark):
 
     got = sorted(r["w"] for r in map_rows(df, split_rows, "w string").collect())
     assert got == ["a", "b", "c"]
+
+
+def test_row_function_for_sql(spark):
+    def pairs(text):
+        for i, piece in enumerate((text or "").split(",")):
+            if piece:
+                yield i, piece
+
+    register_row_function(spark, "pieces_test", pairs, "pos int, piece string")
+    spark.createDataFrame([(1, "a,,b"), (2, None)], "id int, v string").createOrReplaceTempView("rows_t")
+    got = spark.sql("SELECT r.id, p.pos, p.piece FROM rows_t r, LATERAL pieces_test(r.v) p").collect()
+    assert sorted(tuple(x) for x in got) == [(1, 0, "a"), (1, 2, "b")]
