@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.sources.files import scan_csv_permissive
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -29,11 +28,14 @@ def source_records_range(spark: SparkSession, lo: int, hi: int, value_prefix: st
 
 def table_create_text(spark: SparkSession, name: str, schema_ddl: str,
                       sep: str = "\u0001") -> None:
-    """Create a delimited-text table if it does not exist yet (a no-op when it does)."""
+    """Create a delimited-text table if it does not exist yet (a no-op when it does).
+
+    The text is plain delimited lines, not CSV: quotes are ordinary characters.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING csv "
-        f"OPTIONS (sep '{_sql_char(sep)}', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false')")
+        f"OPTIONS (sep '{_sql_char(sep)}', quote '\\u0000', escape '\\u0000', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')")
 
 
 def table_create_columnar(spark: SparkSession, name: str, schema_ddl: str,
@@ -45,9 +47,16 @@ def table_create_columnar(spark: SparkSession, name: str, schema_ddl: str,
 
 
 def table_load_append(spark: SparkSession, name: str, path: str, sep: str = "\u0001") -> None:
-    """Append a delimited file to table ``name``; loads never replace, so reruns add rows."""
+    """Append a delimited file to table ``name``; loads never replace, so reruns add rows.
+
+    Fields are split on ``sep`` only (quotes are ordinary characters); a field that
+    does not parse as its column's type becomes NULL.
+    """
     schema = spark.table(name).schema
-    rows = scan_csv_permissive(spark, path, schema, header=False, sep=sep)
+    rows = (spark.read.schema(schema).option("mode", "PERMISSIVE").option("header", "false")
+            .option("sep", sep).option("quote", "\u0000").option("escape", "\u0000")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
     rows.write.insertInto(name, overwrite=False)
 
 

@@ -90,13 +90,15 @@ def test_delimited_typed_fails_on_bad_number(spark):
 def test_text_table_create_twice_and_append(spark):
     name = "kv_text_test_" + os.path.basename(scratch_path(spark, "t")).replace("-", "_")
     path = scratch_path(spark, "kvfile")
-    spark.createDataFrame([("1\u0001val_1",), ("\u0001no key",)], "value string").coalesce(1).write.text(path)
+    spark.createDataFrame([("1\u0001val_1",), ("\u0001no key",), ('3\u0001"quoted, with comma',)],
+                          "value string").coalesce(1).write.text(path)
     for run in (1, 2):
         catalog.table_create_text(spark, name, "key int, value string")
         catalog.table_load_append(spark, name, path)
-        assert spark.sql(f"SELECT COUNT(*) AS n FROM {name}").collect()[0]["n"] == 2 * run
+        assert spark.sql(f"SELECT COUNT(*) AS n FROM {name}").collect()[0]["n"] == 3 * run
     rows = sorted(spark.table(name).collect(), key=lambda r: (r["key"] is None, r["key"]))
     assert (rows[0]["key"], rows[0]["value"]) == (1, "val_1") and rows[-1]["key"] is None
+    assert ('3', '"quoted, with comma') in {(str(r["key"]), r["value"]) for r in rows}
 
 
 def test_columnar_create_fails_when_present_and_save_replaces(spark):
