@@ -53,6 +53,14 @@ def test_sink_by_key_folders_hold_lines_only(spark):
     assert text == "Cy Oh\n"
 
 
+def test_sink_by_key_without_tiebreak(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, name string")
+    path = scratch_path(spark, "bykey2")
+    sinks.sink_by_key(df, "k", path, F.col("name"))
+    back = spark.read.schema("value string, k int").text(path)
+    assert sorted(tuple(r) for r in back.collect()) == [("a", 1), ("b", 1), ("c", 2)]
+
+
 def test_json_round_trip_keeps_nulls_and_text(spark):
     schema = "id long, name string, elev float"
     df = spark.createDataFrame([(1, " Zürich  ", None), (2, None, 1.5)], schema)
