@@ -69,3 +69,29 @@ def test_station_average_stream_restart(spark):
     got = {r["station_id"]: (r["avg_temperature"], r["n_readings"]) for r in
            jobs.station_temperature_stream(spark, folder, STORM_SCHEMA, out, ckpt).collect()}
     assert got == {7: (50 / 3, 4), None: (4.0, 1)}
+
+
+def test_word_count_stream_recovers_from_a_failed_batch(spark):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    folder, out, ckpt = (scratch_path(spark, p) for p in ("fin", "fout", "fckpt"))
+    files = {f"d{i}/f.txt": [f"w{i} w{i % 3}", "common"] for i in range(6)}
+    for name, lines in files.items():
+        _write(folder, name, lines)
+    seen = {"batches": 0}
+
+    def fail_on_third(batch):
+        seen["batches"] += 1
+        if seen["batches"] == 3:
+            raise RuntimeError("publishing interrupted")
+        return batch
+
+    counts = jobs.stream_word_count(jobs.stream_text_source(spark, folder, 1))
+    with pytest.raises(StreamingQueryException):
+        jobs.run_to_end(jobs.stream_snapshot_sink(counts, out, ckpt, transform=fail_on_third), 300)
+    # Restart from the checkpoint: the failed batch is run again, nothing is counted twice.
+    got = {r["word"]: r["n"] for r in
+           jobs.word_count_stream(spark, folder, out, ckpt, max_files_per_trigger=1).collect()}
+    want = Counter(w for lines in files.values() for line in lines for w in line.split(" ") if w)
+    assert got == dict(want)
