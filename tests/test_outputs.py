@@ -59,3 +59,25 @@ def test_feedback_routing_writes_two_folders(spark, sf001):
     feedback.feedback_date_routing(spark, sf001, out_path=out)
     assert sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "is_valid=*"))) == \
         ["is_valid=false", "is_valid=true"]
+
+
+def test_price_with_tax_lines(spark, sf001):
+    from quarry.plans import retail
+
+    out = scratch_path(spark, "tax")
+    rows = retail.price_with_tax_job(spark, sf001, out_path=out).collect()
+    lines = spark.read.text(out).collect()
+    assert len(lines) == len(rows)
+    first = next(r for r in rows if r["order_item_product_price"] is not None)
+    expected = f"({first['order_item_id']},{first['order_item_product_price']!r},"
+    assert any(line["value"].startswith(expected) for line in lines)
+    assert all(line["value"].startswith("(") and line["value"].endswith(")") for line in lines)
+
+
+def test_staff_threeway_lines_in_id_order(spark, sf001):
+    out = scratch_path(spark, "threeway")
+    staff.staff_threeway_join(spark, sf001, out_path=out)
+    parts = sorted(p for p in glob.glob(os.path.join(out, "part-*")) if os.path.getsize(p) > 0)
+    ids = [line[1:].split(",", 1)[0] for p in parts
+           for line in open(p, encoding="utf-8").read().splitlines()]
+    assert ids and ids == sorted(ids)
