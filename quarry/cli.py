@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "daily_station_extremes": weather.daily_station_extremes,
     "dedup_order_items": retail.dedup_order_items,
     "dedup_storm_readings": weather.dedup_storm_readings,
+    "direct_reports": staff.direct_reports,
     "distinct_words_estimate": text.distinct_words_estimate,
     "even_order_lines": retail.even_order_lines,
     "exchange_monthly_average": gauges.exchange_monthly_average,

@@ -230,6 +230,28 @@ FROM walk w GROUP BY w.emp_id
 """
 
 
+def direct_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per manager listed in the staff table: how many employees report to them directly.
+
+    An ordinary count per manager id (partial per task), so a manager with a third of
+    all staff below them costs one row per task in the shuffle. Managers named by no
+    staff row are left out; employees with no reports do not appear.
+    """
+    staff = employees(spark, root)
+    counts = (staff.where(F.col("manager_id").isNotNull())
+              .groupBy(F.col("manager_id").alias("emp_id"))
+              .agg(F.count(F.lit(1)).alias("n_direct")))
+    return counts.join(staff.select("emp_id"), "emp_id", "left_semi")
+
+
+DIRECT_REPORTS_SQL = """
+SELECT e.manager_id AS emp_id, COUNT(*) AS n_direct
+FROM employees e
+WHERE e.manager_id IS NOT NULL AND e.manager_id IN (SELECT emp_id FROM employees)
+GROUP BY 1
+"""
+
+
 # --- user-defined aggregate in SQL -------------------------------------------------------
 
 def salary_mean_udaf(spark: SparkSession, root: str, function_name: str = "mean_merge") -> DataFrame:
