@@ -2,6 +2,7 @@
 
     python -m quarry list
     spark-submit quarry/__main__.py run word_count /data/tables /out/word_count
+    python -m quarry stream word_count /landing/text /out/word_counts /ckpt/word_counts
 
 A job reads its tables from the folder given (one ``<table>.parquet`` per table).
 Without an output folder the result's row count is printed instead.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import feedback, gauges, kv, retail, staff, text, topics, weather
 from quarry.session import build_session
+from quarry.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -90,6 +92,20 @@ JOBS: dict[str, Job] = {
 }
 
 
+StreamJob = Callable[[SparkSession, str, str, str, int | None], DataFrame]
+
+STREAMS: dict[str, StreamJob] = {
+    "word_count": lambda spark, src, out, ckpt, n: streams.word_count_stream(
+        spark, src, out, ckpt, max_files_per_trigger=n),
+    "station_temperature": lambda spark, src, out, ckpt, n: streams.station_temperature_stream(
+        spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
+    "storm_ingest": lambda spark, src, out, ckpt, n: streams.storm_ingest_stream(
+        spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
+    "topic_ingest": lambda spark, src, out, ckpt, n: streams.topic_ingest_stream(
+        spark, src, out, ckpt, max_files_per_trigger=n),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -99,6 +115,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables", help="folder holding <table>.parquet inputs")
     run.add_argument("output", nargs="?", help="folder to write the result to (Parquet)")
     run.add_argument("--mode", default="errorifexists", help="write mode for the output")
+    stream = sub.add_parser("stream", help="process the files that have arrived, then stop")
+    stream.add_argument("job", choices=sorted(STREAMS))
+    stream.add_argument("source", help="folder the files arrive in")
+    stream.add_argument("output", help="folder of the published result or appended rows")
+    stream.add_argument("checkpoint", help="checkpoint folder; reuse it to continue")
+    stream.add_argument("--files-per-batch", type=int, default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -108,6 +130,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(f"quarry-{args.job}")
+    if args.command == "stream":
+        result = STREAMS[args.job](spark, args.source, args.output, args.checkpoint,
+                                   args.files_per_batch)
+        print(result.count())
+        return 0
     result = JOBS[args.job](spark, args.tables)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)

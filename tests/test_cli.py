@@ -17,3 +17,18 @@ def test_run_writes_parquet(spark, sf001):
     assert cli.main(["run", "quantity_frequency", sf001, out]) == 0
     assert spark.read.parquet(out).count() == \
         spark.read.parquet(f"{sf001}/order_items.parquet").select("order_item_quantity").distinct().count()
+
+
+def test_stream_command_continues_from_checkpoint(spark, capsys):
+    import os
+
+    src, out, ckpt = (scratch_path(spark, p) for p in ("cli-in", "cli-out", "cli-ckpt"))
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as handle:
+        handle.write("x y x\n")
+    assert cli.main(["stream", "word_count", src, out, ckpt]) == 0
+    with open(os.path.join(src, "b.txt"), "w") as handle:
+        handle.write("z\n")
+    assert cli.main(["stream", "word_count", src, out, ckpt, "--files-per-batch", "1"]) == 0
+    counts = capsys.readouterr().out.split()
+    assert counts[-2:] == ["2", "3"]
