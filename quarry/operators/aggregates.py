@@ -17,13 +17,14 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum_double(c: Column | str, precision: int = 38, scale: int = 2) -> Column:
-    """Sum money exactly as DECIMAL, returned as a double.
+def exact_sum_double(c: Column | str, precision: int = 28, scale: int = 2) -> Column:
+    """Sum money exactly as DECIMAL(precision, scale), returned as a double.
 
     Summing doubles makes the result depend on the order in which partial sums
     meet, i.e. on partitioning; a decimal sum of values in whole cents does not.
+    The sum itself widens by ten digits, so it cannot overflow in practice.
     """
-    return F.sum(_c(c).cast(f"decimal({precision - 10},{scale})")).cast("double")
+    return F.sum(_c(c).cast(f"decimal({precision},{scale})")).cast("double")
 
 
 def count_rows(df: DataFrame) -> DataFrame:
