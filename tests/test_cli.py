@@ -32,3 +32,13 @@ def test_stream_command_continues_from_checkpoint(spark, capsys):
     assert cli.main(["stream", "word_count", src, out, ckpt, "--files-per-batch", "1"]) == 0
     counts = capsys.readouterr().out.split()
     assert counts[-2:] == ["2", "3"]
+
+
+def test_every_listed_job_runs(spark, data_root):
+    import os
+
+    tables = os.path.join(data_root, "sf0.001")
+    for name, job in sorted(cli.JOBS.items()):
+        df = job(spark, tables)
+        df.write.format("noop").mode("overwrite").save()
+        assert df.columns, name
