@@ -1,9 +1,9 @@
 """Streaming jobs over files that arrive in a folder.
 
 * Running aggregates keep their state in the checkpoint; after every micro-batch
-  the complete result is republished (``foreachBatch`` overwriting one output),
-  so a restart from the checkpoint continues the counts without loss or double
-  counting. There is no watermark: late rows always count, and state grows with
+  the complete result is published as a new snapshot (``foreachBatch``), so a
+  restart from the checkpoint continues the counts without loss or double
+  counting, and readers only ever see complete snapshots. There is no watermark: late rows always count, and state grows with
   the number of keys, so use them for bounded key sets.
 * Ingest jobs append to a Parquet folder through the file sink, whose commit log
   makes each file's rows land exactly once across stops and restarts.
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from quarry.functions.text import explode_words
 from quarry.sources.files import relative_file_path
 from quarry.plans.topics import parse_topic_lines
-from quarry.session import SMALL_FILE_SETTINGS, session_conf
+from quarry.session import SMALL_FILE_SETTINGS, run_token, session_conf
 
 # Read with this as the NULL marker, an empty CSV field stays an empty string.
 _NO_NULL_MARKER = "\u0000<null>\u0000"
@@ -82,16 +82,24 @@ def stream_word_count(lines: DataFrame, col: str = "value") -> DataFrame:
 def stream_snapshot_sink(aggregate: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True,
                          transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
-    """Republish the complete aggregate to the Parquet folder ``target`` after every batch.
-
-    Each batch overwrites the folder with the whole current result; rerunning a
-    batch after a failure writes the same result again, so the output is always
-    the result of the last committed batch.
+    """Publish the complete aggregate under ``target`` after every batch, never deleting.
+
+    Each batch attempt writes the whole current result to its own folder
+    (``target/batch=<id>/attempt=<token>``) and only then appends a one-row record
+    to ``target/_published``. A batch that fails half-way leaves an unpublished
+    folder behind; the rerun after a restart writes and publishes a new attempt with
+    the same content. ``latest_snapshot`` reads the newest published batch, so a
+    reader never sees a half-written result. Old snapshots are kept; pruning them is
+    left to whoever owns the folder.
     """
+    spark = aggregate.sparkSession
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(target)
+        folder = f"{target.rstrip('/')}/batch={batch_id:012d}/attempt={run_token()}"
+        out.write.mode("errorifexists").parquet(folder)
+        mark = spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
+        mark.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/_published")
 
     writer = (aggregate.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
@@ -101,6 +109,16 @@ def stream_snapshot_sink(aggregate: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
+def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The newest published snapshot under ``target`` (see ``stream_snapshot_sink``)."""
+    marks = spark.read.parquet(f"{target.rstrip('/')}/_published")
+    # One small row: the folder of the highest published batch.
+    newest = marks.orderBy(F.desc("batch_id"), F.desc("folder")).limit(1).collect()
+    if not newest:
+        raise FileNotFoundError(f"nothing published under {target}")
+    return spark.read.parquet(newest[0]["folder"])
+
+
 def stream_append_sink(stream: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append rows to the Parquet folder ``target`` exactly once (file sink + commit log)."""
@@ -155,7 +173,7 @@ def station_temperature_stream(spark: SparkSession, folder: str, schema: StructT
     agg = stream_grouped_avg(readings, ["station_id"], "temperature",
                              avg_name="avg_temperature", count_name="n_readings")
     run_stream(lambda: stream_snapshot_sink(agg, target, checkpoint), timeout_seconds, spark, conf=conf)
-    return spark.read.parquet(target).select("station_id", "avg_temperature", "n_readings")
+    return latest_snapshot(spark, target).select("station_id", "avg_temperature", "n_readings")
 
 
 def word_count_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
@@ -166,7 +184,7 @@ def word_count_stream(spark: SparkSession, folder: str, target: str, checkpoint:
     lines = stream_text_source(spark, folder, max_files_per_trigger)
     counts = stream_word_count(lines)
     run_stream(lambda: stream_snapshot_sink(counts, target, checkpoint), timeout_seconds, spark, conf=conf)
-    return spark.read.parquet(target)
+    return latest_snapshot(spark, target)
 
 
 def storm_ingest_stream(spark: SparkSession, folder: str, schema: StructType, target: str,

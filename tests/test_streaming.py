@@ -95,3 +95,11 @@ def test_word_count_stream_recovers_from_a_failed_batch(spark):
            jobs.word_count_stream(spark, folder, out, ckpt, max_files_per_trigger=1).collect()}
     want = Counter(w for lines in files.values() for line in lines for w in line.split(" ") if w)
     assert got == dict(want)
+    # Every snapshot is kept, one published attempt per batch (the failure struck
+    # before the third batch wrote anything).
+    import glob as _glob
+
+    attempts = _glob.glob(os.path.join(out, "batch=*", "attempt=*"))
+    published = spark.read.parquet(os.path.join(out, "_published")).collect()
+    assert len({r["batch_id"] for r in published}) == 6
+    assert len(attempts) == len(published) == 6
