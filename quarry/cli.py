@@ -99,6 +99,8 @@ STREAMS: dict[str, StreamJob] = {
         spark, src, out, ckpt, max_files_per_trigger=n),
     "station_temperature": lambda spark, src, out, ckpt, n: streams.station_temperature_stream(
         spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
+    "station_extremes": lambda spark, src, out, ckpt, n: streams.station_extremes_stream(
+        spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
     "storm_ingest": lambda spark, src, out, ckpt, n: streams.storm_ingest_stream(
         spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
     "topic_ingest": lambda spark, src, out, ckpt, n: streams.topic_ingest_stream(

@@ -176,6 +176,30 @@ def station_temperature_stream(spark: SparkSession, folder: str, schema: StructT
     return latest_snapshot(spark, target).select("station_id", "avg_temperature", "n_readings")
 
 
+def station_extremes_stream(spark: SparkSession, folder: str, schema: StructType,
+                           target: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
+                           timeout_seconds: float | None = 600,
+                           max_file_age: str | None = None,
+                           conf: dict[str, str] | None = None) -> DataFrame:
+    """Running lowest and highest temperature per station and observation day.
+
+    Minimum and maximum do not change when a reading is delivered twice, so repeats
+    need no deduplication state. Readings without a station are left out. Returns
+    the newest published snapshot.
+    """
+    readings = stream_csv_source(spark, folder, schema, max_files_per_trigger=max_files_per_trigger,
+                                 empty_is_null=True, max_file_age=max_file_age)
+    extremes = (readings.where(F.col("station_id").isNotNull())
+                .groupBy("station_id", "obs_date")
+                .agg(F.min("temperature").alias("min_temperature"),
+                     F.max("temperature").alias("max_temperature")))
+    run_stream(lambda: stream_snapshot_sink(extremes, target, checkpoint), timeout_seconds, spark,
+               conf=conf)
+    return latest_snapshot(spark, target).select("station_id", "obs_date", "min_temperature",
+                                                 "max_temperature")
+
+
 def word_count_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
                       timeout_seconds: float | None = 600,
