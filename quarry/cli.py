@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "top_word_per_file": text.top_word_per_file,
     "top_words_per_folder": text.top_words_per_folder,
     "topic_hits_by_topic": topics.topic_hits_by_topic,
+    "topic_hits_per_file": topics.topic_hits_per_file,
     "topic_maps_excluding_self": topics.topic_maps_excluding_self,
     "user_topic_sets": topics.user_topic_sets,
     "word_count": text.word_count,
