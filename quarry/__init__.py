@@ -8,6 +8,7 @@ The package is organised by role:
   cleaning, set operations, ranking, user-defined aggregates and profiling.
 * ``quarry.plans``     -- the named jobs that bind operators to the input tables.
 * ``quarry.streaming`` -- Structured Streaming sources, running aggregates and ingest.
+* ``quarry.cli``       -- ``python -m quarry list | run | stream`` for the named jobs.
 
 Every operator is declarative: it builds a logical plan and lets Catalyst choose the
 physical strategy. Python code runs inside tasks only where the built-in functions cannot
