@@ -199,7 +199,6 @@ def price_by_quantity(lines: DataFrame, below: float = 200.0) -> DataFrame:
     return ranked.select(F.col("quantity").cast("int").alias("quantity"), "avg_price")
 
 
-
 def order_price_by_quantity_from_json(spark: SparkSession, json_path: str, out_path: str,
                                       below: float = 200.0) -> DataFrame:
     """Read order lines as JSON lines (schema inferred), rank mean price per quantity,
@@ -224,14 +223,12 @@ def lines_priced_below_from_csv(spark: SparkSession, csv_path: str, below: float
     return lines.where(F.col(PRICE) < F.lit(below)).select(ID, QTY, SUBTOTAL)
 
 
-
 def flatten_order_lines(nested: DataFrame, items: str = "items") -> DataFrame:
     """Orders nested as (order id, list of line structs) back to one row per line."""
     flat = flatten_nested(nested, [ORDER], items)
     return flat.select(ID, ORDER, PRODUCT, QTY, SUBTOTAL, PRICE)
 
 
-
 # --- validation, tax and views -----------------------------------------------------------
 
 def validate_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

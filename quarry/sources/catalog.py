@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table or view by name."""
     return spark.table(name)

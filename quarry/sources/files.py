@@ -20,7 +20,6 @@ from pyspark.sql.types import (
 )
 
 
-
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text file(s) at ``path``: column ``value``."""
     return spark.read.text(path)
