@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
 
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+IS_WORD = np.ones(256, dtype=bool)
+IS_WORD[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -58,9 +58,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def word_spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and where each text's words begin (one extra)."""
-        word = _IS_WORD[self.data]
+    def word_spans(self, part: np.ndarray = IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word, and where each text's words begin (one extra).
+
+        ``part`` tells for every byte value whether it is part of a word.
+        """
+        word = part[self.data]
         before = np.empty(len(word) + 1, dtype=bool)   # before[i]: byte i - 1 continues into i
         before[0] = before[-1] = False
         before[1:-1] = word[:-1] & word[1:]

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.embedding_dedup import near_duplicate_vectors
 from quarry.llm.jaccard_join import similar_documents
+from quarry.llm.language import identify_languages
+from quarry.llm.packing import pack_documents
+from quarry.llm.piece_codec import encoding_digests
+from quarry.llm.quality import quality
+from quarry.llm.token_counts import count_tokens
+from quarry.llm.toxicity import score_toxicity
 from quarry.session import load
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per embedding: links of cosine 0.93 or more with the same label, and the group they form."""
     return near_duplicate_vectors(load(spark, root, "embeddings"))
@@ -17,3 +30,33 @@ def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of word 5-grams and its group at Jaccard similarity 0.8."""
     return similar_documents(load(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: text statistics, and whether base rules and perplexity band keep it."""
+    return quality(load(spark, root, "documents"))
+
+
+def word_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: tokens under the lower-casing word vocabulary, and whether they exceed 2048."""
+    return count_tokens(load(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def piece_encodings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: number and digest of its SentencePiece ids, and digest of the decoded text."""
+    return encoding_digests(load(spark, root, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Per document piece: its place in training sequences of 1024 tokens."""
+    return pack_documents(load(spark, root, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the language predicted from its text."""
+    return identify_languages(load(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how likely its text is toxic."""
+    return score_toxicity(load(spark, root, "documents"), load(spark, root, "labels"))
