@@ -12,8 +12,10 @@ from quarry.llm.language import identify_languages
 from quarry.llm.packing import pack_documents
 from quarry.llm.piece_codec import encoding_digests
 from quarry.llm.quality import quality
+from quarry.llm.repeats import repeated_passages
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import score_toxicity
+from quarry.llm.warc import archive_pages
 from quarry.session import load
 
 
@@ -60,3 +62,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how likely its text is toxic."""
     return score_toxicity(load(spark, root, "documents"), load(spark, root, "labels"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of documents in passages of 50 or more words that other documents hold too."""
+    return repeated_passages(load(spark, root, "documents"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: its record in the WARC files written from all pages, as read back from them."""
+    return archive_pages(load(spark, root, "pages"))
