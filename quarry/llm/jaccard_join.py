@@ -233,7 +233,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         F.col("code").alias("x"))
     by_part = shared.where("y is null").join(crowded, "x", "left_semi").select("x", F.col("key").alias("y"))
     by_size = scarce.join(info, "code").select("code", F.explode(F.array(
-        F.floor(F.log2("n")), F.floor(F.log2(F.col("n") * 100 / percent)))).cast("long").alias("y"))
+        *(F.floor(F.log2(size)).cast("long") for size in (F.col("n"), F.col("n") * 100 / percent)))).alias("y"))
     families = components(pairs.union(by_part).union(by_size))
 
     members = stored(families.join(classes, families["node"] == classes["code"]).select(
