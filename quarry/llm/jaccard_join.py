@@ -41,7 +41,7 @@ PERCENT = 80
 #: Parts that a document joins beyond those that may differ, as a share of its shingles.
 SPARE = 0.1
 #: A part that more classes share than this counts as common.
-COMMON = 40
+COMMON = 10
 SKETCH_BITS = 4096
 _LOG_STEP = np.log(1.01)
 _SIZE_BITS = np.uint64(0xFFF)
@@ -176,8 +176,8 @@ def verify_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     left, right = (np.flatnonzero(block == tile[c].iloc[0]) for c in "ab")
     signs = _parity(sets)
     parent, forest = list(range(len(sets))), []
-    for i in left.tolist():
-        differ = (SKETCH_BITS - signs[right] @ signs[i]) / 2
+    differences = (SKETCH_BITS - signs[left] @ signs[right].T) / 2
+    for i, differ in zip(left.tolist(), differences, strict=True):
         both = size[right] + size[i]
         # |A ^ B| = |A| + |B| - 2 |A & B| is at most (1 - s) / (1 + s) of |A| + |B|.
         near = right[differ * (100 + percent) <= (100 - percent) * both]
