@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, gram_hashes, mix, slices
 from quarry.llm.components import components
-from quarry.llm.storage import on_workers, stored
+from quarry.llm.storage import PRUNE_TEXTS, on_workers, rows_of, stored
 from quarry.llm.tiles import block_pairs, find
 
 WORDS = 5
@@ -157,7 +157,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batch.column(1)):
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(texts.first, len(texts)),
-                "shingles": pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary())})
+                "shingles": pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary()),
+                "family": batch.column(2).slice(texts.first, len(texts))})
 
 
 def _parity(sets: list[np.ndarray]) -> np.ndarray:
@@ -237,11 +238,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     families = components(pairs.union(by_part).union(by_size))
 
     members = stored(families.join(classes, families["node"] == classes["code"]).select(
-        "first_id", F.col("component_id").alias("family")), "families")
-    sets = docs.join(members, docs["doc_id"] == members["first_id"], "left_semi")
-    sets = on_workers(sets).mapInArrow(_sets, "doc_id long, shingles binary")
-    rows = sets.join(members, sets["doc_id"] == members["first_id"]).drop("first_id")
-    links = stored(block_pairs(stored(rows, "sets"), ["family"], "doc_id", block_rows).groupBy("family", "a", "b").applyInPandas(
+        F.col("first_id").alias("doc_id"), F.col("component_id").alias("family")), "families")
+    sets = stored(on_workers(rows_of(docs, members).select("doc_id", "text", "family")).mapInArrow(
+        _sets, "doc_id long, shingles binary, family long"), "sets", PRUNE_TEXTS)
+    links = stored(block_pairs(sets, ["family"], "doc_id", block_rows).groupBy("family", "a", "b").applyInPandas(
         lambda tile: verify_tile(tile, percent), "x long, y long"), "links")
     joined = components(links)
     by_class = classes.join(joined, classes["first_id"] == joined["node"], "left").select(

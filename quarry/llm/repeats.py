@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, gram_hashes, slices
-from quarry.llm.storage import on_workers, stored
+from quarry.llm.storage import PRUNE_TEXTS, on_workers, rows_of, stored
 
 PASSAGE_WORDS = 50
 SUFFIX_WORDS = 31
@@ -129,10 +129,11 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
         found = rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
         return found.where("a < b").select("key", F.col("a").alias("first_doc"))
 
-    matched = suffixes.join(shared(suffixes), "key", "left_semi").groupBy("doc_id").agg(
-        F.collect_list("word").alias("words"))
-    passages = stored(on_workers(docs.join(matched, "doc_id").select("doc_id", "text", "words")).mapInArrow(
-        lambda b: _passages(b, passage, suffix), "key long, doc_id long, word int, start long, end long"), "passages")
+    matched = stored(suffixes.join(shared(suffixes), "key", "left_semi").groupBy("doc_id").agg(
+        F.collect_list("word").alias("words")), "matched")
+    passages = stored(on_workers(rows_of(docs, matched).select("doc_id", "text", "words")).mapInArrow(
+        lambda b: _passages(b, passage, suffix), "key long, doc_id long, word int, start long, end long"),
+        "passages", PRUNE_TEXTS)
     marked = passages.join(shared(passages), "key").withColumn("original", F.col("doc_id") == F.col("first_doc"))
     return marked.groupBy("doc_id", "original").agg(
         F.sort_array(F.collect_list(F.struct("word", "start", "end", "first_doc"))).alias("rows")).mapInArrow(
