@@ -194,7 +194,7 @@ def pack(lengths: np.ndarray, capacity: int, sizes: int = SIZES) -> np.ndarray:
 def _packed(group: pd.DataFrame, capacity: int) -> pd.DataFrame:
     group = group.sort_values(["doc_id", "piece"], ignore_index=True)
     sequence = pack(group["length"].to_numpy(), capacity)
-    group["sequence_id"] = (group["bin"].astype("int64") << 32) + sequence
+    group["sequence_id"] = group["bin"].astype("int64") * (1 << 32) + sequence
     group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
     return group.drop(columns="bin")
 

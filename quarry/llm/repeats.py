@@ -143,7 +143,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
 def _cut(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
+        texts, left = [], []
         for text, spans in zip(batch.column(column).to_pylist(), batch.column(batch.num_columns - 1).to_pylist(),
                                strict=True):
             if spans:
@@ -153,20 +153,20 @@ def _cut(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBa
                     at = max(at, span["end_byte"])
                 text = b"".join([*kept, data[at:]]).decode()
             texts.append(text)
+            left.append(not spans or bool(text.encode().split()))
         columns = batch.columns[:-1]
         columns[column] = pa.array(texts, batch.schema.field(column).type)
-        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
+        yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1]).filter(pa.array(left, pa.bool_()))
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut repeated passages out of all documents but the one that holds the original.
 
-    Columns stay as they are. Documents without a word left are dropped if something was cut.
+    Columns stay as they are. A document that consisted of repeats alone is dropped.
     """
     spans = repeated_passages(documents, id_col, text_col).where("not original").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start_byte", "end_byte"))).alias("repeated spans"))
     joined = documents.join(spans, documents[id_col] == spans["doc_id"], "left").select(
         *(documents[c] for c in documents.columns), spans["repeated spans"])
-    cut = on_workers(joined).mapInArrow(
+    return on_workers(joined).mapInArrow(
         lambda b, at=documents.columns.index(text_col): _cut(b, at), documents.schema)
-    return cut.where(F.col(text_col).isNull() | (F.col(text_col) == "") | F.col(text_col).rlike(r"[^\x20\x09-\x0D]"))
