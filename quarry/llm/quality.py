@@ -116,12 +116,13 @@ def character_model(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.n
         lower = stored(_order(by_order[n], lower, n), f"order-{n}")
         arrays = []
         for key, value, length in (("gram", "p", n), ("context", "left", n - 1)):
-            at, logs = np.empty(0, np.int64), np.empty(0, np.float32)
+            at, logs = np.empty(0, np.int32), np.empty(0, np.float32)
             table = on_workers(lower.select(key, value).distinct()).mapInArrow(
                 lambda b, length=length: _slots(b, length), "slot int, p double")
-            table = table.groupBy("slot").agg(F.max("p").alias("p")).toPandas().sort_values("slot")
+            table = table.groupBy("slot").agg(F.log(F.max("p")).cast("float").alias("p")).toArrow()
             if len(table):
-                at, logs = table["slot"].to_numpy(np.int64), np.log(table["p"].to_numpy()).astype(np.float32)
+                order = np.argsort(table["slot"].to_numpy(), kind="stable")
+                at, logs = table["slot"].to_numpy()[order], table["p"].to_numpy()[order]
             arrays += [at, logs]
         model.append(tuple(arrays))
     return model
