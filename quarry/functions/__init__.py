@@ -1,36 +1 @@
-"""Column-expression helpers shared by the operators.
-
-Everything here returns a ``Column`` built from Spark's own functions, so it runs
-inside whole-stage code generation with no Python in the task.
-"""
-
-from quarry.functions.dates import (
-    date_shape_flag,
-    epoch_year,
-    month_key,
-    parse_feedback_date,
-    parse_padded_date,
-)
-from quarry.functions.numbers import parse_decimal, parse_integer
-from quarry.functions.text import (
-    explode_words,
-    fields,
-    split_literal,
-    trim_control,
-    words,
-)
-
-__all__ = [
-    "date_shape_flag",
-    "epoch_year",
-    "explode_words",
-    "fields",
-    "month_key",
-    "parse_decimal",
-    "parse_feedback_date",
-    "parse_integer",
-    "parse_padded_date",
-    "split_literal",
-    "trim_control",
-    "words",
-]
+"""Column helpers for text, numbers and dates."""

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from quarry.session import shared_root
 
 
-def chain_depth(nodes: DataFrame, id_col: str, parent_col: str,
-                max_rounds: int | None = None) -> DataFrame:
+def chain_depth(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Per node: ``depth`` (levels above it) and ``top_id`` (the root of its chain).
 
     A node whose parent is NULL or names no node is a root (depth 0, its own top).
@@ -41,7 +40,7 @@ def chain_depth(nodes: DataFrame, id_col: str, parent_col: str,
     ).checkpoint()
 
     total = state.count()
-    rounds = max_rounds if max_rounds is not None else max(1, math.ceil(math.log2(max(total, 2)))) + 2
+    rounds = max(1, math.ceil(math.log2(max(total, 2)))) + 2
     for _ in range(rounds):
         pending = state.where(~F.col("done"))
         if pending.isEmpty():

@@ -77,6 +77,10 @@ FROM range(1, 101) AS g(k) JOIN kv_records t ON t.key = g.k
 """
 
 
+#: Replaced by every run that names no other table.
+MANAGED_TABLE = "kv_records_current"
+
+
 def kv_save_columnar_tables(spark: SparkSession, root: str, parquet_table: str | None = None,
                             orc_table: str | None = None,
                             managed_table: str | None = None) -> DataFrame:
@@ -84,7 +88,7 @@ def kv_save_columnar_tables(spark: SparkSession, root: str, parquet_table: str |
     with the key/value rows, and return that table read back by name."""
     parquet_table = parquet_table or unique_table("kv_parquet")
     orc_table = orc_table or unique_table("kv_orc")
-    managed_table = managed_table or unique_table("kv_managed")
+    managed_table = managed_table or MANAGED_TABLE
     table_create_columnar(spark, parquet_table, KV_DDL, "parquet")
     table_create_columnar(spark, orc_table, KV_DDL, "orc")
     return table_save_overwrite(kv_records(spark, root).select("key", "value"), managed_table)

@@ -8,8 +8,11 @@ partial aggregation rather than on partitioning by product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators.aggregates import (
     avg_filtered_ranked,
@@ -217,10 +220,17 @@ def order_price_by_quantity_from_json(spark: SparkSession, json_path: str, out_p
 def lines_priced_below_from_csv(spark: SparkSession, csv_path: str, below: float = 50.0) -> DataFrame:
     """Read headerless order-line CSV with the fixed typed schema and list cheap lines.
 
-    A field that is not a number fails the job (FAILFAST); an empty field is NULL.
+    A field that is not a number fails the job, whichever field and line it is in; an
+    empty field is NULL. The fields are read as text and checked in the filter itself,
+    because Spark never parses typed columns that a query does not use.
     """
-    lines = scan_delimited_typed(spark, csv_path, ORDER_LINE_SCHEMA)
-    return lines.where(F.col(PRICE) < F.lit(below)).select(ID, QTY, SUBTOTAL)
+    fields = StructType.fromDDL(ORDER_LINE_SCHEMA).fields
+    lines = scan_delimited_typed(spark, csv_path, ", ".join(f"{f.name} string" for f in fields))
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in fields}
+    bad = reduce(Column.__or__, [F.col(name).isNotNull() & value.isNull() for name, value in typed.items()])
+    cheap = F.when(bad, F.raise_error(F.lit("a field of an order line is not a number")).cast("boolean")).otherwise(
+        typed[PRICE] < F.lit(below))
+    return lines.where(cheap).select(*(typed[name].alias(name) for name in (ID, QTY, SUBTOTAL)))
 
 
 def flatten_order_lines(nested: DataFrame, items: str = "items") -> DataFrame:
@@ -279,17 +289,14 @@ def order_items_validation(spark: SparkSession, root: str, clean_table: str | No
                            quarantine_table: str | None = None) -> DataFrame:
     """Validate every line; 'ok' lines go to a clean table, the rest to a quarantine table.
 
-    The validated lines are computed once (persisted) for both writes, and the
-    result is both tables read back by name.
+    Each write scans the source and keeps its own lines, which is cheaper than storing
+    all of them in between. The result is both tables read back by name.
     """
     clean_table = clean_table or unique_table("order_items_clean")
     quarantine_table = quarantine_table or unique_table("order_items_quarantine")
-    checked = validate_lines(order_items(spark, root)).persist()
-    try:
-        clean = table_save_overwrite(checked.where(F.col("status") == "ok"), clean_table)
-        held = table_save_overwrite(checked.where(F.col("status") != "ok"), quarantine_table)
-    finally:
-        checked.unpersist()
+    checked = validate_lines(order_items(spark, root))
+    clean = table_save_overwrite(checked.where(F.col("status") == "ok"), clean_table)
+    held = table_save_overwrite(checked.where(F.col("status") != "ok"), quarantine_table)
     return clean.unionByName(held)
 
 

@@ -115,8 +115,8 @@ def ranked_word_count(spark: SparkSession, root: str, out_path: str | None = Non
     out_path = out_path or output_path(spark, "ranked_words")
     ranked = ops.rank_words(text_lines(spark, root).select("value"), stop_words or STOP_WORDS)
     sink_text_gzip(ranked, out_path, line=tuple_text("word", "n"))
-    back = spark.read.text(out_path)
-    pattern = r"^\((.*),([0-9]+)\)$"
+    back = spark.read.option("lineSep", "\n").text(out_path)
+    pattern = r"(?s)\A\((.*),([0-9]+)\)\z"
     return back.select(F.regexp_extract("value", pattern, 1).alias("word"),
                        F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"))
 

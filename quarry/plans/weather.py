@@ -90,7 +90,8 @@ def dedup_storm_readings(spark: SparkSession, root: str, table: str | None = Non
     """Remove repeated readings (late ones kept) and store them as a table, read back by name."""
     table = table or unique_table("storm_readings_dedup")
     cols = [f.name for f in STORM_SCHEMA.fields]
-    return table_save_overwrite(distinct_readings(readings(spark, root)).select(*cols), table)
+    # Copies are equal in every column, so whole rows can be hashed; by id alone Spark would sort them.
+    return table_save_overwrite(readings(spark, root).select(*cols).distinct(), table)
 
 
 DEDUP_STORM_READINGS_SQL = """

@@ -32,7 +32,7 @@ def scan_text_glob(spark: SparkSession, root: str, pattern: str = "*",
     Columns ``file_name`` and ``value``. The file comes from the hidden ``_metadata``
     column of the file source, so no per-file job is run.
     """
-    reader = spark.read.option("pathGlobFilter", pattern)
+    reader = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     lines = reader.text(root)
@@ -78,9 +78,9 @@ def scan_multichar_delimited(spark: SparkSession, path: str, schema: StructType,
     such as ``' N '`` keeps its spaces. When two string fields are separated only
     by empty fields the split is ambiguous; it is then resolved by taking padding
     to be symmetric where that parses, else by giving extra spaces to the later
-    string. A line that does not match gives NULL in every field.
+    string. A line that does not match fails the job.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
     quoted_sep = "\\Q" + sep + "\\E"
     groups, refs, at = [], [], 1
     for i, f in enumerate(schema.fields):
@@ -94,7 +94,7 @@ def scan_multichar_delimited(spark: SparkSession, path: str, schema: StructType,
             groups.append("(\\S*)")
             refs.append(f"${at}")
             at += 1
-    pattern = "^" + quoted_sep.join(groups) + "$"
+    pattern = "(?s)\\A" + quoted_sep.join(groups) + "\\z"
     # One regex pass per line rewrites the fields behind a match marker, joined by a
     # control character that the text does not hold; a plain split then takes them apart.
     rewritten = F.regexp_replace(F.col("value"), pattern, _MATCHED + _FIELD_SEP.join(refs))
@@ -103,6 +103,7 @@ def scan_multichar_delimited(spark: SparkSession, path: str, schema: StructType,
     stage = lines.select(rewritten.alias("__line"))
     stage = stage.select(F.when(F.startswith("__line", F.lit(_MATCHED)),
                                 F.split(F.substring("__line", 2, 1 << 30), _FIELD_SEP, -1))
+                         .otherwise(F.raise_error(F.concat(F.lit("line does not fit the schema: "), "__line")))
                          .alias("__parts"))
     cols = []
     for i, field in enumerate(schema.fields):

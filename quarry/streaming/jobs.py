@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,10 @@ from quarry.sources.files import relative_file_path
 from quarry.plans.topics import parse_topic_lines
 from quarry.session import SMALL_FILE_SETTINGS, run_token, session_conf
 
+# Files count as new whatever their modification time; Spark's own default skips, after a restart,
+# those stamped a week before the newest.
+ANY_AGE = "36500d"
+
 # Read with this as the NULL marker, an empty CSV field stays an empty string.
 _NO_NULL_MARKER = "\u0000<null>\u0000"
 
@@ -30,11 +35,11 @@ _NO_NULL_MARKER = "\u0000<null>\u0000"
 def stream_csv_source(spark: SparkSession, folder: str, schema: StructType | str, sep: str = ",",
                       header: bool = False, max_files_per_trigger: int | None = None,
                       trim: bool = False, quote: bool = True,
-                      empty_is_null: bool = True, max_file_age: str | None = None) -> DataFrame:
+                      empty_is_null: bool = True, max_file_age: str = ANY_AGE) -> DataFrame:
     """CSV files arriving in ``folder`` (searched recursively), read with a fixed schema.
 
-    Files are taken in modification-time order. ``max_file_age`` (such as
-    ``'3650d'``) widens the window in which old-stamped files still count as new.
+    Files are taken in modification-time order. Files stamped more
+    than ``max_file_age`` before the newest one are ignored; by default none are.
     """
     reader = (spark.readStream.schema(schema)
               .option("recursiveFileLookup", "true")
@@ -48,21 +53,17 @@ def stream_csv_source(spark: SparkSession, folder: str, schema: StructType | str
         reader = reader.option("nullValue", _NO_NULL_MARKER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader.csv(folder)
+    return reader.option("maxFileAge", max_file_age).csv(folder)
 
 
 def stream_text_source(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None,
-                       max_file_age: str | None = None) -> DataFrame:
+                       max_file_age: str = ANY_AGE) -> DataFrame:
     """Text files arriving in ``folder`` (searched recursively), one row per line."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader.text(folder)
+    return reader.option("maxFileAge", max_file_age).option("lineSep", "\n").text(folder)
 
 
 def stream_grouped_avg(stream: DataFrame, keys: list[str], col: str, avg_name: str = "avg",
@@ -88,8 +89,9 @@ def stream_snapshot_sink(aggregate: DataFrame, target: str, checkpoint: str,
     (``target/batch=<id>/attempt=<token>``) and only then appends a one-row record
     to ``target/_published``. A batch that fails half-way leaves an unpublished
     folder behind; the rerun after a restart writes and publishes a new attempt with
-    the same content. ``latest_snapshot`` reads the newest published batch, so a
-    reader never sees a half-written result. Old snapshots are kept; pruning them is
+    the same content. ``latest_snapshot`` reads the one published last, so a
+    reader never sees a half-written result, nor that of an earlier stream whose batch
+    numbers were higher. Old snapshots are kept; pruning them is
     left to whoever owns the folder.
     """
     spark = aggregate.sparkSession
@@ -98,7 +100,8 @@ def stream_snapshot_sink(aggregate: DataFrame, target: str, checkpoint: str,
         out = transform(batch) if transform else batch
         folder = f"{target.rstrip('/')}/batch={batch_id:012d}/attempt={run_token()}"
         out.write.mode("errorifexists").parquet(folder)
-        mark = spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string")
+        mark = spark.createDataFrame([(time.time_ns(), batch_id, folder)],
+                                     "published long, batch_id long, folder string")
         mark.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/_published")
 
     writer = (aggregate.writeStream.outputMode("complete")
@@ -112,8 +115,8 @@ def stream_snapshot_sink(aggregate: DataFrame, target: str, checkpoint: str,
 def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
     """The newest published snapshot under ``target`` (see ``stream_snapshot_sink``)."""
     marks = spark.read.parquet(f"{target.rstrip('/')}/_published")
-    # One small row: the folder of the highest published batch.
-    newest = marks.orderBy(F.desc("batch_id"), F.desc("folder")).limit(1).collect()
+    # One small row: the folder published last.
+    newest = marks.orderBy(F.desc("published"), F.desc("batch_id")).limit(1).collect()
     if not newest:
         raise FileNotFoundError(f"nothing published under {target}")
     return spark.read.parquet(newest[0]["folder"])
@@ -161,8 +164,8 @@ def run_to_end(query: StreamingQuery, timeout_seconds: float | None = None) -> N
 def station_temperature_stream(spark: SparkSession, folder: str, schema: StructType,
                                target: str, checkpoint: str,
                                max_files_per_trigger: int | None = None,
-                               timeout_seconds: float | None = 600,
-                               max_file_age: str | None = None,
+                               timeout_seconds: float | None = None,
+                               max_file_age: str = ANY_AGE,
         conf: dict[str, str] | None = None) -> DataFrame:
     """Running mean temperature and readings per station over arriving storm CSV files.
 
@@ -179,8 +182,8 @@ def station_temperature_stream(spark: SparkSession, folder: str, schema: StructT
 def station_extremes_stream(spark: SparkSession, folder: str, schema: StructType,
                            target: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           timeout_seconds: float | None = 600,
-                           max_file_age: str | None = None,
+                           timeout_seconds: float | None = None,
+                           max_file_age: str = ANY_AGE,
                            conf: dict[str, str] | None = None) -> DataFrame:
     """Running lowest and highest temperature per station and observation day.
 
@@ -202,7 +205,7 @@ def station_extremes_stream(spark: SparkSession, folder: str, schema: StructType
 
 def word_count_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                       max_files_per_trigger: int | None = None,
-                      timeout_seconds: float | None = 600,
+                      timeout_seconds: float | None = None,
         conf: dict[str, str] | None = None) -> DataFrame:
     """Running word counts over arriving text files; returns the last published snapshot."""
     lines = stream_text_source(spark, folder, max_files_per_trigger)
@@ -213,8 +216,8 @@ def word_count_stream(spark: SparkSession, folder: str, target: str, checkpoint:
 
 def storm_ingest_stream(spark: SparkSession, folder: str, schema: StructType, target: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        timeout_seconds: float | None = 600,
-                        max_file_age: str | None = None,
+                        timeout_seconds: float | None = None,
+                        max_file_age: str = ANY_AGE,
         conf: dict[str, str] | None = None) -> DataFrame:
     """Append arriving storm CSV files to a Parquet table exactly once; returns the table.
 
@@ -228,7 +231,7 @@ def storm_ingest_stream(spark: SparkSession, folder: str, schema: StructType, ta
 
 def topic_ingest_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        timeout_seconds: float | None = 600,
+                        timeout_seconds: float | None = None,
         conf: dict[str, str] | None = None) -> DataFrame:
     """Append arriving topic-hit CSV files to a Parquet table exactly once; returns the table.
 
