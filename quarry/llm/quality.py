@@ -242,7 +242,9 @@ def quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     quartiles = scored.where("not base_failed").groupBy("lang").agg(
         F.percentile_approx("loss", [0.25, 0.75], 10_000).alias("q"))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01)) * band
-    bands = quartiles.select("lang", (F.col("q")[0] - spread).alias("lo"), (F.col("q")[1] + spread).alias("hi"))
+    # Stored, its size is known, so Spark can send it to the tasks and a common language stays spread out.
+    bands = stored(quartiles.select(
+        "lang", (F.col("q")[0] - spread).alias("lo"), (F.col("q")[1] + spread).alias("hi")), "bands")
     usual = F.coalesce(F.col("loss").between(F.col("lo"), F.col("hi")), F.lit(False))
     return scored.join(bands, "lang", "left").select(
         "doc_id", *numbers, "base_failed", (~F.col("base_failed") & usual).alias("kept"),
