@@ -4,8 +4,7 @@ Python has no merge-capable aggregate interface, so two shapes are offered:
 
 * ``Combiner`` + ``combine_by_key``: a mergeable aggregate given as create, update,
   merge and finish steps over pandas frames. Each task folds its rows into one
-  state per key (``mapInPandas``), only those partial states are shuffled, and a
-  second ``mapInPandas`` merges and finishes them. A hot key therefore costs one
+  state per key, only those partial states are shuffled, and a second pass merges and finishes them. A hot key therefore costs one
   state per task, and the result does not depend on partitioning.
 * ``register_mean_merge``: a pandas aggregate registered by name for SQL that merges
   partial (sum, count) states, which SQL computes with built-in aggregates first.
@@ -18,10 +17,17 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
+#: States that a task gathers before it merges them, or passes them on.
+HELD_STATES = 200_000
+_WHOLE = {pa.int8(): pd.Int8Dtype(), pa.int16(): pd.Int16Dtype(), pa.int32(): pd.Int32Dtype(),
+          pa.int64(): pd.Int64Dtype()}
+
 
 def _ship_by_value() -> None:
     """Send this module's functions to Python workers by value.
@@ -47,7 +53,8 @@ class Combiner:
     * ``create(rows)`` -> one state row per input row (same index).
     * ``update(states, keys)`` -> the states of equal keys folded into one row per key
       (``states`` holds the key columns beside the state columns).
-    * ``merge(states, keys)`` -> partial states of equal keys folded into one row per key.
+    * ``merge(states, keys)`` -> partial states of equal keys folded into one row per key,
+      in the order in which the keys first appear.
     * ``finish(states)`` -> the result columns from final states (same index).
     * ``state_schema`` / ``result_schema`` -> DDL of the state and result columns.
 
@@ -68,46 +75,68 @@ def _key_fields(df: DataFrame, keys: list[str]) -> str:
                      for f in df.schema.fields if f.name in keys)
 
 
+def _frame(batch: pa.RecordBatch) -> pd.DataFrame:
+    """A pandas frame whose whole numbers stay whole beside NULLs."""
+    return batch.to_pandas(types_mapper=_WHOLE.get)
+
+
 def combine_by_key(df: DataFrame, keys: list[str], values: list[str], agg: Combiner,
                    num_partitions: int | None = None) -> DataFrame:
     """Aggregate ``values`` per key with a user-defined mergeable aggregate.
 
-    Stage 1 (before the shuffle): each task turns its rows into states and folds
-    them per key, keeping one state per key it has seen. Stage 2 (after shuffling
-    the states on the key): each task merges the states of its keys and finishes
-    them. NULL keys form a group of their own.
+    Stage 1 (before the shuffle): each task turns its rows into states and folds them
+    per key. A task with very many keys passes its states on whenever ``HELD_STATES``
+    have gathered. Stage 2: the states are shuffled and sorted on the key by Spark, and
+    each task merges them as they stream by, holding one batch at a time. NULL keys
+    form a group of their own; a floating-point NaN counts as NULL.
     """
     key_ddl = _key_fields(df, keys)
     state_ddl = f"{key_ddl}, {agg.state_schema}"
     result_ddl = f"{key_ddl}, {agg.result_schema}"
     state_names = StructType.fromDDL(agg.state_schema).fieldNames()
-    result_names = StructType.fromDDL(agg.result_schema).fieldNames()
+    state_types = to_arrow_schema(StructType.fromDDL(state_ddl))
+    result_types = to_arrow_schema(StructType.fromDDL(result_ddl))
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for rows in batches:
+    def batch_of(frame: pd.DataFrame, types: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pandas(frame[types.names], schema=types, preserve_index=False)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            rows = _frame(batch)
             states = agg.create(rows[values])
-            states = pd.concat([rows[keys].reset_index(drop=True),
-                                states.reset_index(drop=True)], axis=1)
-            folded = agg.update(states, keys)
-            acc = folded if acc is None else agg.merge(pd.concat([acc, folded], ignore_index=True), keys)
-        if acc is not None and len(acc):
-            yield acc[keys + state_names]
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        merged = agg.merge(pd.concat(parts, ignore_index=True), keys).reset_index(drop=True)
-        result = agg.finish(merged[state_names]).reset_index(drop=True)
-        yield pd.concat([merged[keys], result[result_names]], axis=1)
-
-    states = df.select(*keys, *values).mapInPandas(partial, state_ddl)
-    if num_partitions:
-        shuffled = states.repartition(num_partitions, *keys)
-    else:
-        shuffled = states.repartition(*keys)
-    return shuffled.mapInPandas(final, result_ddl)
+            held.append(agg.update(pd.concat([rows[keys], states], axis=1), keys))
+            size += len(held[-1])
+            if size >= HELD_STATES:
+                held = [agg.merge(pd.concat(held, ignore_index=True), keys)]
+                size = len(held[0])
+                if size >= HELD_STATES // 2:
+                    yield batch_of(held[0], state_types)
+                    held, size = [], 0
+        if size:
+            yield batch_of(agg.merge(pd.concat(held, ignore_index=True), keys), state_types)
+
+    def finished(states: pd.DataFrame) -> pa.RecordBatch:
+        states = states.reset_index(drop=True)
+        result = agg.finish(states[state_names]).reset_index(drop=True)
+        return batch_of(pd.concat([states[keys], result], axis=1), result_types)
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None     # the newest key's state, which the next batch may go on with
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            states = _frame(batch)
+            merged = agg.merge(states if last is None else pd.concat([last, states], ignore_index=True), keys)
+            last = merged.iloc[-1:]
+            if len(merged) > 1:
+                yield finished(merged.iloc[:-1])
+        if last is not None:
+            yield finished(last)
+
+    states = df.select(*keys, *values).mapInArrow(partial, state_ddl)
+    shuffled = states.repartition(num_partitions, *keys) if num_partitions else states.repartition(*keys)
+    return shuffled.sortWithinPartitions(*keys).mapInArrow(final, result_ddl)
 
 
 def _fold_sum(states: pd.DataFrame, keys: list[str]) -> pd.DataFrame:

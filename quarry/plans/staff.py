@@ -25,7 +25,7 @@ from quarry.plans.common import output_path, unique_table
 from quarry.session import load
 from quarry.sources.catalog import view_temp_sql
 from quarry.sources.files import read_csv_exact
-from quarry.sources.jdbc import scan_jdbc
+from quarry.sources.jdbc import range_predicates, scan_jdbc
 from quarry.sources.sinks import sink_by_key, sink_csv, sink_single_file, sink_text, tuple_text
 
 EMPLOYEE_COLUMNS = ["emp_id", "first_name", "last_name", "manager_id", "department", "title",
@@ -280,15 +280,12 @@ SELECT AVG(salary) AS average_salary FROM salaries
 # --- relational database ---------------------------------------------------------------------
 
 def employees_from_database(spark: SparkSession, url: str, table: str, user: str | None,
-                            password: str | None, parts: int = 8,
+                            password: str | None, bounds: list[str],
                             driver: str | None = None) -> DataFrame:
-    """The whole staff table from a database, read in ``parts`` parallel ranges.
+    """The whole staff table from a database, read in parallel ranges of ``emp_id``.
 
-    Ranges split on the numeric part of ``emp_id`` (``E`` and nine digits), with an
-    extra range for NULL or non-numeric ids, so their union holds every row once.
+    ``bounds`` are the ids at which one range ends and the next begins, for instance
+    quantiles of an earlier load. Every row is read once, wherever its id lies.
     """
-    numeric = "CAST(SUBSTR(emp_id, 2) AS BIGINT)"
-    predicates = [f"emp_id LIKE 'E%' AND MOD({numeric}, {parts}) = {i}" for i in range(parts)]
-    predicates.append("emp_id IS NULL OR emp_id NOT LIKE 'E%'")
     return scan_jdbc(spark, url, table, user=user, password=password, driver=driver,
-                     predicates=predicates).select(*EMPLOYEE_COLUMNS)
+                     predicates=range_predicates("emp_id", bounds)).select(*EMPLOYEE_COLUMNS)

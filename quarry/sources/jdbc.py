@@ -19,8 +19,7 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None
     * a numeric ``partition_column`` with bounds: Spark issues ``num_partitions``
       range queries; the first range also takes NULLs, so no row is lost;
     * ``predicates``: one query per WHERE clause. They must cover every row exactly
-      once, NULLs included, as ``modulo_range_predicates`` builds them over any
-      numeric expression of the row (for a string key, its numeric part).
+      once, NULLs included, as ``range_predicates`` builds them over a key column.
     """
     props = {"fetchsize": str(fetch_size)}
     if user is not None:
@@ -38,12 +37,14 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, user: str | None = None
     return spark.read.jdbc(url, table, properties=props)
 
 
-def modulo_range_predicates(expression: str, parts: int) -> list[str]:
-    """WHERE clauses that split a table on ``MOD(expression, parts)`` plus one for NULL.
+def range_predicates(column: str, bounds: list[int | str]) -> list[str]:
+    """WHERE clauses that cut a table into key ranges at ``bounds``, sorted as the database sorts them.
 
-    Each row satisfies exactly one clause, so the union of the ranges neither drops
-    nor repeats a row.
+    The first and the last range are open and NULL keys have a clause of their own, so each
+    row satisfies exactly one clause, whatever its key. An index on ``column`` serves every range.
     """
-    clauses = [f"MOD({expression}, {parts}) = {i}" for i in range(parts)]
-    clauses.append(f"({expression}) IS NULL")
-    return clauses
+    marks = ["'" + b.replace("'", "''") + "'" if isinstance(b, str) else str(b) for b in bounds]
+    if not marks:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(marks[:-1], marks[1:], strict=True)]
+    return [f"{column} < {marks[0]}", *between, f"{column} >= {marks[-1]}", f"{column} IS NULL"]

@@ -28,12 +28,26 @@ def test_combine_by_key_equals_builtin(spark, parts):
     assert got[2] == (0, None)
 
 
+def test_combine_keeps_large_keys_apart_beside_null(spark):
+    big = 1 << 53
+    df = spark.createDataFrame([(big, 1), (big + 1, 3), (None, 5), (big + 1, None)], "k long, v long").coalesce(1)
+    got = {r["k"]: (r["n"], r["mean"]) for r in combine_by_key(df, ["k"], ["v"], exact_mean_combiner()).collect()}
+    assert got == {big: (1, 1.0), big + 1: (1, 3.0), None: (1, 5.0)}
+
+
+def test_combine_many_keys_in_few_tasks(spark):
+    df = spark.range(0, 1_000_000, 1, 2).select((F.col("id") % 500_000).alias("k"), F.col("id").alias("v"))
+    got = combine_by_key(df, ["k"], ["v"], exact_mean_combiner(), num_partitions=2)
+    wrong = got.where("n != 2 OR mean != k + 250000")
+    assert got.count() == 500_000 and wrong.isEmpty()
+
+
 def test_combine_plans_partial_step_before_shuffle(spark):
     df = spark.createDataFrame(ROWS, "k long, v int")
     plan = combine_by_key(df, ["k"], ["v"], mean_combiner())._jdf.queryExecution().executedPlan().toString()
     # Two Python map stages around one exchange: states are folded before the shuffle.
-    assert plan.count("MapInPandas") == 2 and "Exchange" in plan
-    assert plan.index("Exchange") < plan.rindex("MapInPandas")
+    assert plan.count("MapInArrow") == 2 and "Exchange" in plan
+    assert plan.index("Exchange") < plan.rindex("MapInArrow")
 
 
 def test_mean_merge_registered_for_sql(spark):

@@ -12,7 +12,7 @@ from quarry.operators.custom import combine_by_key, exact_mean_combiner
 from quarry.plans import feedback
 from quarry.session import load, scratch_path, session_conf
 from quarry.sources import files
-from quarry.sources.jdbc import modulo_range_predicates
+from quarry.sources.jdbc import range_predicates
 from tests.conftest import as_multiset
 
 
@@ -74,8 +74,9 @@ def test_scan_text_lines_keeps_every_line(spark):
     assert sorted(r["value"] for r in files.scan_text_lines(spark, path).collect()) == ["", "\tb ", "a"]
 
 
-def test_jdbc_range_predicates_cover_each_row_once():
-    clauses = modulo_range_predicates("id", 4)
-    assert clauses[-1] == "(id) IS NULL" and len(clauses) == 5
-    for value in [0, 1, 2, 3, 7, 10]:
-        assert sum(clause == f"MOD(id, 4) = {value % 4}" for clause in clauses) == 1
+def test_jdbc_range_predicates_cover_each_row_once(spark):
+    numbers = spark.createDataFrame([(k,) for k in (-3, 0, 5, 9, 10, 11, 400, None)], "k long")
+    names = spark.createDataFrame([(k,) for k in ("", "E1", "E5", "Eabc", "O'Hara", "x", None)], "k string")
+    for rows, bounds in ((numbers, [0, 10, 20]), (names, ["E5", "O'Hara"]), (numbers, [7]), (names, [])):
+        found = [r["k"] for clause in range_predicates("k", bounds) for r in rows.where(clause).collect()]
+        assert sorted(found, key=repr) == sorted((r["k"] for r in rows.collect()), key=repr)
