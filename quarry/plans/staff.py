@@ -22,7 +22,7 @@ from quarry.operators.relational import (
     join_right_outer,
 )
 from quarry.plans.common import output_path, unique_table
-from quarry.session import load
+from quarry.session import load, shared_root
 from quarry.sources.catalog import view_temp_sql
 from quarry.sources.files import read_csv_exact
 from quarry.sources.jdbc import range_predicates, scan_jdbc
@@ -115,8 +115,10 @@ def staff_threeway_join(spark: SparkSession, root: str, out_path: str | None = N
     names = staff.select("emp_id", "first_name", "last_name")
     joined = join_multiway([managers, names, salaries(spark, root)], "emp_id").select(
         "emp_id", "manager_id", "first_name", "last_name", "salary")
-    ordered = joined.orderBy("emp_id")
-    # A global sort writes its ranges in order, one file per range.
+    shared_root(spark)
+    # Checkpointed, the joins run once for the files and the result. A global sort
+    # writes its ranges in order, one file per range.
+    ordered = joined.orderBy("emp_id").checkpoint()
     sink_text(ordered, out_path, line=tuple_text(*ordered.columns))
     return ordered
 
