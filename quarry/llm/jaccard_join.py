@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, gram_hashes, mix, slices
 from quarry.llm.components import components
-from quarry.llm.storage import PRUNE_TEXTS, on_workers, rows_of, stored
+from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, rows_of, stored
 from quarry.llm.tiles import block_pairs, find
 
 WORDS = 5
@@ -210,7 +210,7 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(on_workers(docs).mapInArrow(
         lambda b: _sketches(b, percent),
-        "doc_id long, n_shingles long, code long, keys array<long>, enough boolean"), "sketches")
+        "doc_id long, n_shingles long, code long, keys array<long>, enough boolean"), "sketches", SMALL_BATCHES)
     per_document = sketches.select("doc_id", "n_shingles", "code")
     classes = per_document.where("code is not null").groupBy("code").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.merges import MergeTable
-from quarry.llm.storage import on_workers, stored
+from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
 _SPACE = "\t-\r \x85\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: How byte-level vocabularies cut a text before merging.
@@ -93,6 +93,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], source, end_id: int, capacity: in
             own, piece, start, length, crc = np.array(rows, dtype=np.int64).T
             yield pa.record_batch({"doc_id": part.column(0).take(pa.array(own)), "piece": piece.astype(np.int32),
                                    "start": start, "length": length, "ids_crc32": crc})
+    # The worker process lives on between tasks and should not hold on to this memory.
+    tokenizer.known.clear()
 
 
 def best_configuration(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -215,7 +217,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
     docs = on_workers(documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
     pieces = stored(docs.mapInArrow(
         lambda b: _pieces(b, source, end_id, capacity),
-        "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces")
+        "doc_id long, piece int, start long, length long, ids_crc32 long"), "pieces", SMALL_BATCHES)
     groups = max(1, round(pieces.where(F.col("length") < capacity).count() / GROUP_PIECES))
     dealt = pieces.withColumn("bin", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("int"))
     return dealt.groupBy("bin").applyInPandas(

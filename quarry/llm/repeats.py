@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, gram_hashes, slices
-from quarry.llm.storage import PRUNE_TEXTS, on_workers, rows_of, stored
+from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, rows_of, stored
 
 PASSAGE_WORDS = 50
 SUFFIX_WORDS = 31
@@ -123,7 +123,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     """
     docs = on_workers(documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
     suffixes = stored(docs.mapInArrow(lambda b: _suffixes(b, passage, suffix), "key long, doc_id long, word int"),
-                      "suffixes")
+                      "suffixes", SMALL_BATCHES)
 
     def shared(rows):
         found = rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from quarry.session import run_token, session_conf, shared_root
 
+#: Hand texts to Python a few megabytes at a time, so that tasks need little memory beside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 #: Let Spark build a small Bloom filter of the wanted ids, so that other texts are dropped before a shuffle.
-PRUNE_TEXTS = {
+PRUNE_TEXTS = SMALL_BATCHES | {
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
 }
