@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, gram_hashes, mix, slices
-from quarry.llm.storage import on_workers, stored
+from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
 ORDER = 5
 HASH_BITS = 22
@@ -47,7 +47,9 @@ def gram_codes(data: np.ndarray, n: int) -> np.ndarray:
 
 
 def slot(code: np.ndarray, n: int) -> np.ndarray:
-    """The hash under which the model stores a gram."""
+    """The hash under which the model stores a gram; grams of up to two bytes stand for themselves."""
+    if n <= 2:
+        return code.astype(np.int64)
     return (mix(code + np.uint64(n << 56)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
@@ -106,7 +108,7 @@ def character_model(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.n
     that the context leaves to the next shorter gram.
     """
     counts = stored(on_workers(texts).mapInArrow(_counts, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")), "grams")
+        F.sum("n").alias("n")), "grams", SMALL_BATCHES)
     by_order = {ORDER: counts}
     for n in range(ORDER - 1, 0, -1):
         by_order[n] = by_order[n + 1].groupBy(
@@ -139,10 +141,10 @@ class Scorer:
 
     def __init__(self, model):
         self.tables = []
-        for keys, values, contexts, left in model:
-            pair = np.full((2, 1 << HASH_BITS), np.nan, dtype=np.float32)
-            pair[0, keys] = values
-            pair[1, contexts] = left
+        for n, (keys, values, contexts, left) in enumerate(model, 1):
+            pair = [np.full(1 << min(8 * k, HASH_BITS), np.nan, dtype=np.float32) for k in (n, n - 1)]
+            pair[0][keys] = values
+            pair[1][contexts] = left
             self.tables.append(pair)
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
@@ -235,7 +237,7 @@ def quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(on_workers(docs).mapInArrow(
         lambda b: _scored(b, model),
-        f"doc_id {id_type}, lang string, {', '.join(f'{c} long' for c in numbers)}, loss double"), "scored")
+        f"doc_id {id_type}, lang string, {', '.join(f'{c} long' for c in numbers)}, loss double"), "scored", SMALL_BATCHES)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
