@@ -52,9 +52,12 @@ JOBS: dict[str, Job] = {
     "order_line_gaps_by_product": retail.order_line_gaps_by_product,
     "order_price_quantiles": retail.order_price_quantiles,
     "order_totals": retail.order_totals,
+    "order_unit_labels": retail.order_unit_labels,
     "partition_profile": retail.order_items_partition_profile,
+    "people_across_sources": staff.people_across_sources,
     "price_with_tax": retail.price_with_tax_job,
     "product_revenue": retail.product_revenue,
+    "products_bought_together": retail.products_bought_together,
     "quantity_frequency": retail.quantity_frequency,
     "quantity_mean_by_product": retail.quantity_mean_by_product,
     "quantity_price_frequency": retail.quantity_price_frequency,

@@ -8,8 +8,10 @@ partial aggregation rather than on partitioning by product.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ from quarry.operators.aggregates import (
     exact_sum_double,
 )
 from quarry.operators.cleaning import dedup_by_key, filter_modulo, flatten_nested, price_with_tax
-from quarry.operators.custom import combine_by_key, exact_mean_combiner
+from quarry.operators.custom import combine_by_key, exact_mean_combiner, map_rows
 from quarry.operators.profile import partition_profile
 from quarry.operators.ranking import limit_top_k, top_k_ranked
 from quarry.operators.sketches import approx_quantiles
@@ -169,6 +171,63 @@ FROM d GROUP BY 1
 """
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of products found in one order: how many orders hold both, and the lift over chance.
+
+    Repeated lines and quantities make no difference: an order holds a product or it doesn't.
+    """
+    baskets = order_items(spark, root).select(F.col(ORDER).alias("order_id"), F.col(PRODUCT).alias("product")).distinct()
+    n_orders = baskets.select("order_id").distinct().count()
+    sizes = count_by_key(baskets, ["product"], "size")
+    pairs = (baskets.withColumnRenamed("product", "product_a")
+             .join(baskets.withColumnRenamed("product", "product_b"), "order_id")
+             .where("product_a < product_b"))
+    counted = count_by_key(pairs, ["product_a", "product_b"], "n_orders")
+    lift = (F.col("n_orders") * F.lit(n_orders)).cast("double") / (F.col("size_a") * F.col("size_b"))
+    return (counted.join(sizes.toDF("product_a", "size_a"), "product_a")
+            .join(sizes.toDF("product_b", "size_b"), "product_b")
+            .select("product_a", "product_b", "n_orders", lift.alias("lift")))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT DISTINCT {ORDER} AS o, {PRODUCT} AS p FROM order_items),
+s AS (SELECT p, COUNT(*) AS n FROM b GROUP BY p),
+c AS (SELECT x.p AS product_a, y.p AS product_b, COUNT(*) AS n_orders
+      FROM b x JOIN b y ON x.o = y.o AND x.p < y.p GROUP BY 1, 2)
+SELECT product_a, product_b, n_orders,
+       CAST(n_orders * (SELECT COUNT(DISTINCT o) FROM b) AS DOUBLE) / (sa.n * sb.n) AS lift
+FROM c JOIN s sa ON sa.p = product_a JOIN s sb ON sb.p = product_b
+"""
+
+
+def order_unit_labels(spark: SparkSession, root: str,
+                      labels: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+    """One shipping label per ordered unit, such as ``12-1004 2/3``.
+
+    ``labels`` turns a frame of distinct order lines into none, one or many rows each, with
+    columns ``order_item_id``, ``unit_no`` and ``label``. By default a line of quantity q gives
+    q labels, and a line without a positive quantity gives none.
+    """
+
+    def one_per_unit(lines: pd.DataFrame) -> pd.DataFrame:
+        ordered = lines[lines[QTY] >= 1].astype({QTY: "int64"})
+        units = ordered.loc[ordered.index.repeat(ordered[QTY])]
+        unit_no = units.groupby(level=0).cumcount() + 1
+        text = [f"{order}-{product} {k}/{n}" for order, product, k, n in
+                zip(units[ORDER], units[PRODUCT], unit_no, units[QTY], strict=True)]
+        return pd.DataFrame({ID: units[ID].to_numpy(), "unit_no": unit_no.to_numpy(), "label": text})
+
+    lines = distinct_lines(order_items(spark, root).select(ID, ORDER, PRODUCT, QTY))
+    return map_rows(lines, labels or one_per_unit, f"{ID} bigint, unit_no int, label string")
+
+
+ORDER_UNIT_LABELS_SQL = f"""
+WITH d AS (SELECT DISTINCT {ID} AS id, {ORDER} AS o, {PRODUCT} AS p, {QTY} AS q FROM order_items WHERE {QTY} >= 1),
+u AS (SELECT *, unnest(range(1, q + 1)) AS k FROM d)
+SELECT id AS {ID}, CAST(k AS INTEGER) AS unit_no, o || '-' || p || ' ' || k || '/' || q AS label FROM u
+"""
+
+
 # --- filters and rankings ----------------------------------------------------------------
 
 def even_order_lines(spark: SparkSession, root: str, divisor: int = 2, remainder: int = 0) -> DataFrame:

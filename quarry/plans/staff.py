@@ -21,6 +21,7 @@ from quarry.operators.relational import (
     join_multiway,
     join_right_outer,
 )
+from quarry.operators.sets import union_all
 from quarry.plans.common import output_path, unique_table
 from quarry.session import load, shared_root
 from quarry.sources.catalog import view_temp_sql
@@ -44,6 +45,33 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
+# --- people ------------------------------------------------------------------------------
+
+def people_across_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Everyone named in the staff list, the skills list or customer feedback, with rows in each.
+
+    Case and extra spaces in names do not matter. People who share a name are one row.
+    """
+    named = union_all(
+        employees(spark, root).select(full_name().alias("name"), F.lit("staff").alias("source")),
+        load(spark, root, "skills").select(full_name().alias("name"), F.lit("skills").alias("source")),
+        load(spark, root, "feedback_lines").select(
+            F.substring_index("value", "|", 1).alias("name"), F.lit("feedback").alias("source")))
+    name = F.trim(F.regexp_replace(F.lower("name"), " +", " "))
+    return named.select(name.alias("name"), "source").where("name <> ''").groupBy("name").agg(
+        *(F.count_if(F.col("source") == source).alias(f"n_{source}") for source in ("staff", "skills", "feedback")))
+
+
+PEOPLE_ACROSS_SOURCES_SQL = """
+WITH n AS (SELECT first_name || ' ' || last_name AS name, 'staff' AS source FROM employees
+           UNION ALL SELECT first_name || ' ' || last_name, 'skills' FROM skills
+           UNION ALL SELECT split_part(value, '|', 1), 'feedback' FROM feedback_lines)
+SELECT trim(regexp_replace(lower(name), ' +', ' ', 'g'), ' ') AS name, COUNT(*) FILTER (WHERE source = 'staff') AS n_staff,
+       COUNT(*) FILTER (WHERE source = 'skills') AS n_skills, COUNT(*) FILTER (WHERE source = 'feedback') AS n_feedback
+FROM n GROUP BY 1 HAVING trim(regexp_replace(lower(name), ' +', ' ', 'g'), ' ') <> ''
+"""
+
+
 # --- joins -------------------------------------------------------------------------------
 
 def cogroup_staff_pay(spark: SparkSession, root: str) -> DataFrame:
