@@ -8,6 +8,9 @@ order never holds more than four million entries and the model can be sent to ev
 
 A document's perplexity is compared with those of its language: far above the usual range lies
 garbled text, far below it text that repeats itself.
+
+A text that occurs often would look more familiar than all others and shift the usual range.
+Copies and near copies therefore share the weight of one document, in the model and in the range.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import Texts, gram_hashes, mix, slices
+from quarry.llm.arrays import IS_WORD, Texts, gram_hashes, mix, slices
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
 ORDER = 5
@@ -28,6 +31,10 @@ HASH_BITS = 22
 BAND = 6.0
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Bytes of text, white space aside, that a shingle spans when copies are looked for: about five words.
+SHINGLE_BYTES = 24
+#: Keys by which a text finds its copies. A near copy escapes only if its changes hit all of them.
+COPY_KEYS = 4
 #: Characters whose number is reported as symbols.
 SYMBOLS = b"#*$%&|<>"
 
@@ -53,17 +60,71 @@ def slot(code: np.ndarray, n: int) -> np.ndarray:
     return (mix(code + np.uint64(n << 56)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
+def copy_keys(texts: Texts, codes: np.ndarray) -> np.ndarray:
+    """The keys of each text: its smallest shingle under several hash functions.
+
+    Two texts agree in a key with a probability equal to the similarity of their shingle sets.
+    White space and the case of A-Z play no part. A text too short for a shingle has its code.
+    """
+    solid = IS_WORD[texts.data]
+    offsets = np.concatenate([[0], np.cumsum(solid)])[texts.offsets]
+    dense = Texts(texts.first, texts.data[solid], offsets)
+    starts = np.arange(max(0, len(dense.data) - SHINGLE_BYTES + 1))
+    hashes = dense.span_hashes(starts, starts + SHINGLE_BYTES, lower=True)
+    begin, end = offsets[:-1], offsets[1:] - SHINGLE_BYTES + 1
+    long = end > begin
+    spans = np.stack([begin[long], end[long]], axis=1).ravel()
+    keys = np.repeat(codes[:, None], COPY_KEYS, axis=1)
+    for k in range(COPY_KEYS if len(spans) else 0):
+        keys[long, k] = np.minimum.reduceat(np.append(hashes, np.uint64(0)), spans)[::2].view(np.int64)
+        hashes = mix(hashes + np.uint64(1))
+    return keys
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            codes = batch.column(0).slice(texts.first, len(texts))
+            keys = copy_keys(texts, codes.to_numpy())
+            yield pa.record_batch({"code": codes, "keys": pa.array(list(keys), pa.list_(pa.int64()))})
+
+
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """How often texts occur that have copies or near copies: ``code`` and ``copies``.
+
+    ``texts`` holds ``code``, a hash of the text, and ``text``. Of the numbers of rows that share a
+    key with a text, the largest counts: near copies that count as several documents would make
+    each other familiar. Documents that quote a common passage at length may count for less, too;
+    others that quote it have all keys elsewhere and count in full.
+    """
+    distinct = stored(on_workers(texts.select("code", "text")).mapInArrow(
+        _keys, "code long, keys array<long>").groupBy("code", "keys").agg(F.count("*").alias("n")),
+        "copy-keys", SMALL_BATCHES)
+    keyed = distinct.select("code", "n", F.posexplode("keys").alias("k", "key"))
+    shared = stored(keyed.groupBy("k", "key").agg(F.sum("n").alias("copies")).where("copies > 1"), "shared-keys")
+    return stored(keyed.join(shared, ["k", "key"]).groupBy("code").agg(F.max("copies").alias("copies")), "copies")
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The task's own counts of all 5-grams, merged whenever many have gathered."""
+    """The task's own counts of all 5-grams, merged whenever many have gathered.
+
+    Rows hold a text and the number of its copies, by which its counts are divided.
+    """
     grams, counts, fresh = [], [], 0
 
     def merged():
         gram, at = np.unique(np.concatenate(grams), return_inverse=True)
-        return gram, np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)
+        return gram, np.bincount(at, weights=np.concatenate(counts))
 
     for batch in batches:
         for texts in slices(batch.column(0)):
-            gram, count = np.unique(gram_codes(texts.data, ORDER), return_counts=True)
+            copies = batch.column(1).slice(texts.first, len(texts)).to_numpy()
+            codes = gram_codes(texts.data, ORDER)
+            if (copies == 1).all():
+                gram, count = np.unique(codes, return_counts=True)
+            else:
+                gram, at = np.unique(codes, return_inverse=True)
+                count = np.bincount(at, weights=np.repeat(1 / copies, np.diff(texts.offsets))[:len(codes)])
             grams.append(gram)
             counts.append(count)
             fresh += len(gram)
@@ -102,13 +163,14 @@ def _order(counts: DataFrame, lower: DataFrame | None, n: int) -> DataFrame:
 
 
 def character_model(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Count a one-column table of texts; per order, shortest first, four arrays.
+    """Count a table of ``text`` and ``copies``; per order, shortest first, four arrays.
 
+    A text counts as one divided by its copies, but a gram that occurs at all counts once at least.
     Sorted gram hashes with log probabilities, and sorted context hashes with the log of the share
     that the context leaves to the next shorter gram.
     """
-    counts = stored(on_workers(texts).mapInArrow(_counts, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")), "grams", SMALL_BATCHES)
+    counts = stored(on_workers(texts).mapInArrow(_counts, "gram long, n double").groupBy("gram").agg(
+        F.greatest(F.lit(1), F.round(F.sum("n")).cast("long")).alias("n")), "grams", SMALL_BATCHES)
     by_order = {ORDER: counts}
     for n in range(ORDER - 1, 0, -1):
         by_order[n] = by_order[n + 1].groupBy(
@@ -213,7 +275,8 @@ def _scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch
             columns = {k: v.astype(np.int64) for k, v in statistics(texts).items()}
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(texts.first, len(texts)),
-                "lang": batch.column(1).slice(texts.first, len(texts)), **columns,
+                "lang": batch.column(1).slice(texts.first, len(texts)),
+                "code": batch.column(3).slice(texts.first, len(texts)), **columns,
                 "loss": pa.array(loss, from_pandas=True)})
 
 
@@ -226,23 +289,29 @@ def quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document fails the base rules with fewer than 50 words, or when more than half of its words
     lie in three-word windows that occur again in it. It is kept if it passes them and its
     perplexity lies within its language's band, which reaches ``band`` quartile distances beyond
-    the quartiles of all its documents that pass the base rules. Null languages form a group of
-    their own. Null texts count as empty: no words, no perplexity. Repeated rows stay repeated,
+    the quartiles of all its documents that pass the base rules. Copies and near copies together
+    weigh as much as one document in the model and the quartiles, and each is judged like any
+    other. Null languages form a group of their own. Null texts count as empty: no words, no perplexity. Repeated rows stay repeated,
     and an empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     docs = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
-                            F.col(text_col).alias("text"))
-    model = documents.sparkSession.sparkContext.broadcast(character_model(docs.select("text")))
+                            F.col(text_col).alias("text"), F.xxhash64(text_col).alias("code"))
+    copied = copied_texts(docs)
+    copies = F.coalesce("copies", F.lit(1)).alias("copies")
+    model = documents.sparkSession.sparkContext.broadcast(
+        character_model(docs.join(copied, "code", "left").select("text", copies)))
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(on_workers(docs).mapInArrow(
         lambda b: _scored(b, model),
-        f"doc_id {id_type}, lang string, {', '.join(f'{c} long' for c in numbers)}, loss double"), "scored", SMALL_BATCHES)
+        f"doc_id {id_type}, lang string, code long, {', '.join(f'{c} long' for c in numbers)}, loss double"), "scored", SMALL_BATCHES)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
-    quartiles = scored.where("not base_failed").groupBy("lang").agg(
-        F.percentile_approx("loss", [0.25, 0.75], 10_000).alias("q"))
+    # Rounded, a language has some ten thousand different values at most, however many documents.
+    weight = F.greatest(F.lit(1), F.round((1 << 20) / copies).cast("long"))
+    quartiles = scored.where("not base_failed").join(copied, "code", "left").groupBy("lang").agg(
+        F.percentile(F.round("loss", 4), [0.25, 0.75], weight).alias("q"))
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01)) * band
     # Stored, its size is known, so Spark can send it to the tasks and a common language stays spread out.
     bands = stored(quartiles.select(
