@@ -2,9 +2,10 @@
 
 Spark counts all byte 5-grams of the corpus and, from them, in how many contexts each shorter
 gram occurs. These give an interpolated modified Kneser-Ney model. Every gram's probability is
-worked out in Spark once; the model is then a sorted array of gram hashes with one array of log
-probabilities beside it, for each order. Hashes have 22 bits, so however large the corpus is, an
-order never holds more than four million entries and the model can be sent to every task.
+worked out in Spark once; the model is then a sorted array of grams with one array of log
+probabilities beside it, for each order. Grams are held in full, never as short hashes, so a new
+gram is told from a known one however large the corpus is. The model takes 12 bytes for each
+distinct gram and context and is sent to every task.
 
 A document's perplexity is compared with those of its language: far above the usual range lies
 garbled text, far below it text that repeats itself.
@@ -26,7 +27,6 @@ from quarry.llm.arrays import IS_WORD, Texts, gram_hashes, mix, slices
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
 ORDER = 5
-HASH_BITS = 22
 #: Quartile distances beyond the quartiles up to which a perplexity is usual.
 BAND = 6.0
 MIN_WORDS = 50
@@ -53,13 +53,6 @@ def gram_codes(data: np.ndarray, n: int) -> np.ndarray:
     return code
 
 
-def slot(code: np.ndarray, n: int) -> np.ndarray:
-    """The hash under which the model stores a gram; grams of up to two bytes stand for themselves."""
-    if n <= 2:
-        return code.astype(np.int64)
-    return (mix(code + np.uint64(n << 56)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-
-
 def copy_keys(texts: Texts, codes: np.ndarray) -> np.ndarray:
     """The keys of each text: its smallest shingle under several hash functions.
 
@@ -166,8 +159,8 @@ def character_model(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.n
     """Count a table of ``text`` and ``copies``; per order, shortest first, four arrays.
 
     A text counts as one divided by its copies, but a gram that occurs at all counts once at least.
-    Sorted gram hashes with log probabilities, and sorted context hashes with the log of the share
-    that the context leaves to the next shorter gram.
+    Sorted grams with log probabilities, and sorted contexts with the log of the share that the
+    context leaves to the next shorter gram.
     """
     counts = stored(on_workers(texts).mapInArrow(_counts, "gram long, n double").groupBy("gram").agg(
         F.greatest(F.lit(1), F.round(F.sum("n")).cast("long")).alias("n")), "grams", SMALL_BATCHES)
@@ -179,51 +172,45 @@ def character_model(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.n
     for n in range(1, ORDER + 1):
         lower = stored(_order(by_order[n], lower, n), f"order-{n}")
         arrays = []
-        for key, value, length in (("gram", "p", n), ("context", "left", n - 1)):
-            at, logs = np.empty(0, np.int32), np.empty(0, np.float32)
-            table = on_workers(lower.select(key, value).distinct()).mapInArrow(
-                lambda b, length=length: _slots(b, length), "slot int, p double")
-            table = table.groupBy("slot").agg(F.log(F.max("p")).cast("float").alias("p")).toArrow()
-            if len(table):
-                order = np.argsort(table["slot"].to_numpy(), kind="stable")
-                at, logs = table["slot"].to_numpy()[order], table["p"].to_numpy()[order]
-            arrays += [at, logs]
+        for key, value in (("gram", "p"), ("context", "left")):
+            table = lower.groupBy(key).agg(F.log(F.first(value)).cast("float").alias("log")).toArrow()
+            grams = table[key].to_numpy()
+            order = np.argsort(grams)
+            arrays += [grams[order].view(np.uint64), table["log"].to_numpy()[order]]
         model.append(tuple(arrays))
     return model
 
 
-def _slots(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes = batch.column(0).to_numpy().view(np.uint64)
-        yield pa.record_batch({"slot": slot(codes, n).astype(np.int32), "p": batch.column(1)})
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted among sorted keys; NaN for those that are not there."""
+    if not len(keys):
+        return np.full(len(wanted), np.nan, dtype=np.float32)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], np.float32(np.nan))
 
 
 class Scorer:
     """Log probabilities of bytes after their four predecessors."""
 
     def __init__(self, model):
-        self.tables = []
-        for n, (keys, values, contexts, left) in enumerate(model, 1):
-            pair = [np.full(1 << min(8 * k, HASH_BITS), np.nan, dtype=np.float32) for k in (n, n - 1)]
-            pair[0][keys] = values
-            pair[1][contexts] = left
-            self.tables.append(pair)
+        self.model = model
 
     def __call__(self, data: np.ndarray) -> np.ndarray:
-        code = gram_codes(data, ORDER)
-        found = self.tables[-1][0][slot(code, ORDER)]
+        # Each distinct gram is looked up once, in sorted order, which keeps the search in cache.
+        code, at = np.unique(gram_codes(data, ORDER), return_inverse=True)
+        found = look_up(*self.model[-1][:2], code)
         open_ = np.flatnonzero(np.isnan(found))
         code, total = code[open_], np.zeros(len(open_), dtype=np.float32)
         for n in range(ORDER, 1, -1):
             # The gram is new: take what its context leaves, if that is known, and drop the first byte.
-            total += np.nan_to_num(self.tables[n - 1][1][slot(code >> np.uint64(8), n - 1)], nan=0.0)
+            total += np.nan_to_num(look_up(*self.model[n - 1][2:], code >> np.uint64(8)), nan=0.0)
             code = code & np.uint64((1 << 8 * (n - 1)) - 1)
-            shorter = self.tables[n - 2][0][slot(code, n - 1)]
+            shorter = look_up(*self.model[n - 2][:2], code)
             known = ~np.isnan(shorter)
             found[open_[known]] = total[known] + shorter[known]
             open_, code, total = open_[~known], code[~known], total[~known]
         found[open_] = total - np.log(256)
-        return found
+        return found[at]
 
 
 def statistics(texts: Texts) -> dict[str, np.ndarray]:
