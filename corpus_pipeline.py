@@ -33,8 +33,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    found = identify_languages(docs)
+    """Drop documents without a recognisable language.
+
+    Where no language can be learned, as no document has one, only texts that are null or have no
+    letter are dropped.
+    """
+    found = stored(identify_languages(docs), "languages")
+    if found.where(F.col("lang_pred") != UNKNOWN).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_PROBABILITY)))
 
 
