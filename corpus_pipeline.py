@@ -45,7 +45,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and one row of each id.
+
+    Rows with the same id are one document that was delivered several times. Where their texts
+    differ, the longest is kept. Rows without an id all stay.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+                      "repeated-ids")
+    if not repeated.isEmpty():
+        longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")
+        single = stored(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest).select("row.*"),
+                        "single-rows")
+        docs = _without(docs, repeated).unionByName(single)
     return _without(docs, similar_documents(docs).where("component_id != doc_id"))
 
 

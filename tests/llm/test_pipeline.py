@@ -11,3 +11,13 @@ def test_texts_stay_where_no_language_is_known(spark):
     left = corpus_pipeline.known_language(spark, docs, "")
     assert left.columns == docs.columns
     assert sorted(r["doc_id"] for r in left.collect()) == [i for i in range(24) if i % 6 in (0, 1, 5)]
+
+
+def test_a_document_delivered_twice_is_kept_once(spark):
+    long = " ".join(f"word{k}" for k in range(50))
+    rows = [(1, long, "en"), (1, long, "en"), (2, "a b c", None), (2, "a b c d", None), (2, None, "en"), (3, long, "en"),
+            (4, "x y z", "en"), (5, None, None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect())) == [(1, long, "en"), (2, "a b c d", None), (4, "x y z", "en"), (5, None, None)]
