@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm.embedding_dedup import near_duplicate_vectors
 from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.language import identify_languages
 from quarry.llm.packing import pack_documents
+from quarry.llm.phrases import collocations
 from quarry.llm.piece_codec import encoding_digests
 from quarry.llm.quality import quality
 from quarry.llm.repeats import repeated_passages
+from quarry.llm.sharding import assign_shards
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import score_toxicity
 from quarry.llm.warc import archive_pages
@@ -72,3 +75,20 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
 def page_archive(spark: SparkSession, root: str) -> DataFrame:
     """Per page: its record in the WARC files written from all pages, as read back from them."""
     return archive_pages(load(spark, root, "pages"))
+
+
+def language_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the 2000 phrases of 2 to 5 words that occur most above chance."""
+    return collocations(load(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its place in 24 shards chosen by its id, and its shard once there are 25.
+
+    ``size`` is the text's length in bytes plus 8 for the id; a null text has no bytes.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = load(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"))
+    return assign_shards(docs, "doc_id", 24)
