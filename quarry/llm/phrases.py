@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import LOWER, Texts, mix, slices
@@ -25,8 +25,8 @@ from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, shared_pa
 from quarry.session import session_conf
 
 SHARDS = 3
-#: Size of the table of bits as a power of two: 2**27 bits are 16 MB.
-FILTER_BITS = 27
+#: Greatest size of the table of bits as a power of two: 2**27 bits are 16 MB.
+MOST_BITS = 27
 
 #: What kind each byte is: part of a word, a space or tab, or the end of a piece.
 WORD, SPACE, END = 0, 1, 2
@@ -34,6 +34,7 @@ KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[[9, 32]] = SPACE
 KINDS[[10, 11, 12, 13, *b".,;:!?"]] = END
 
+COUNTS = "key long, second int, n long"
 _FRESH_ROWS = 1 << 21
 _SLICE_WORDS = 1 << 17
 
@@ -170,8 +171,9 @@ def _spelled(longest: int, frequent):
                     "lang").aggregate([("n", "sum")]).combine_chunks().to_batches()
                 for total in totals:
                     empty = pa.nulls(len(total))
-                    yield pa.record_batch({"key": empty.cast(pa.int64()), "second": empty.cast(pa.int32()),
-                                           "lang": total["lang"], "words": total["n_sum"], "phrase": empty.cast(pa.string())})
+                    yield pa.record_batch({
+                        "key": empty.cast(pa.int64()), "second": empty.cast(pa.int32()), "lang": total["lang"],
+                        "words": total["n_sum"], "phrase": empty.cast(pa.string())})
 
     return spell
 
@@ -186,8 +188,8 @@ def _with_bits(bits: np.ndarray, keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def _counted(texts: DataFrame, least: int, longest: int, shards: int, filter_bits: int) -> tuple[DataFrame, np.ndarray]:
-    """Scan the shards in a cycle until every phrase has met each of them: the keys and counts of frequent ones."""
+def _deal(texts: DataFrame, shards: int) -> DataFrame:
+    """Write the keys of all words, in slices dealt to shards: ``words, shard``."""
     spark = texts.sparkSession
     path = shared_path(spark, "phrase-shards")
     with session_conf(spark, SMALL_BATCHES):
@@ -195,35 +197,55 @@ def _counted(texts: DataFrame, least: int, longest: int, shards: int, filter_bit
         (texts.select("text", "seed").mapInArrow(_word_keys, "words array<long>")
          .withColumn("shard", F.monotonically_increasing_id() % shards)
          .write.partitionBy("shard").option("parquet.dictionary.page.size", 8 << 20).parquet(path))
-    dealt = spark.read.schema("words array<long>, shard int").parquet(path)
-    schema, scans = "key long, second int, n long", []
-
-    def totals(paths: list[str]) -> DataFrame:
-        counts = spark.read.schema(schema).parquet(*paths)
-        # A phrase is counted in ``shards`` scans, so that one of them holds at least its share of a frequent one.
-        likely = stored(counts.where(F.col("n") * shards >= least).select("key", "second").distinct(), "likely-phrases")
-        # The second condition always holds; it tells Spark that a Bloom filter of these keys is worth building.
-        return (counts.join(likely.where(F.col("key") >= -(1 << 63)), ["key", "second"])
-                .groupBy("key", "second").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
-
-    known = [np.zeros(max(4, 1 << filter_bits - 3), dtype=np.uint8)]
+    return spark.read.schema("words array<long>, shard int").parquet(path)
+
+
+def _totals(spark: SparkSession, scans: list[str], least: int, shards: int) -> DataFrame:
+    """The phrases that the given scans met ``least`` times or more together: ``key, second, f``."""
+    counts = spark.read.schema(COUNTS).parquet(*scans)
+    # A phrase is counted in ``shards`` scans, so that one of them holds at least its share of a frequent one.
+    likely = stored(counts.where(F.col("n") * shards >= least).select("key", "second").distinct(), "likely-phrases")
+    # The second condition always holds; it tells Spark that a Bloom filter of these keys is worth building.
+    return (counts.join(likely.where(F.col("key") >= -(1 << 63)), ["key", "second"])
+            .groupBy("key", "second").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
+
+
+def _table_size(dealt: DataFrame, least: int, longest: int, most_bits: int) -> int:
+    """Bytes for a table with four bits for each phrase that could be frequent, up to 2**``most_bits`` bits."""
+    words = dealt.agg(F.sum(F.size("words"))).first()[0] or 0
+    bits = max(5, (4 * longest * words // least).bit_length())
+    return 1 << min(bits, most_bits) - 3
+
+
+def _counted(texts: DataFrame, least: int, longest: int, shards: int, most_bits: int) -> tuple[DataFrame, np.ndarray]:
+    """Scan the shards in a cycle until every phrase has met each of them.
+
+    Returns the keys and counts of the frequent ones, and the table of bits that holds them.
+    """
+    spark = texts.sparkSession
+    dealt = _deal(texts, shards)
+    known, sent, scans = [np.zeros(_table_size(dealt, least, longest, most_bits), dtype=np.uint8)], [], []
     # Phrases that the bits already held one cycle ago have been counted in full.
     while len(scans) < shards or not np.array_equal(known[-1], known[-1 - shards]):
-        scan = len(scans)
-        frequent = spark.sparkContext.broadcast(known[-1])
-        before = spark.sparkContext.broadcast(known[-1 - shards]) if scan >= shards else None
+        shard = len(scans) % shards
+        sent.append(spark.sparkContext.broadcast(known[-1]))
+        before = sent.pop(0) if len(sent) > shards else None
         scans.append(shared_path(spark, "phrase-counts"))
         with session_conf(spark, PRUNE_TEXTS):
-            (dealt.where(F.col("shard") == scan % shards).select("words").mapInArrow(_counts(longest, frequent, before), schema)
+            (dealt.where(F.col("shard") == shard).select("words").mapInArrow(_counts(longest, sent[-1], before), COUNTS)
              .groupBy("key", "second").agg(F.sum("n").alias("n")).write.parquet(scans[-1]))
             # What is still being counted was counted in the last cycle only.
-            known.append(_with_bits(known[-1], totals(scans[-shards:])))
-    return stored(totals(scans), "phrase-totals", PRUNE_TEXTS), known[-1]
+            known.append(_with_bits(known[-1], _totals(spark, scans[-shards:], least, shards)))
+        if before:
+            before.destroy()
+    for bits in sent:
+        bits.destroy()
+    return stored(_totals(spark, scans, least, shards), "phrase-totals", PRUNE_TEXTS), known[-1]
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS,
-                     filter_bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
-    """All phrases of 1 to ``longest`` words that occur ``least`` times or more in a language, and its number of words.
+                     most_bits: int = MOST_BITS) -> tuple[DataFrame, DataFrame]:
+    """All phrases of 1 to ``longest`` words that a language holds ``least`` times or more, and how many words it has.
 
     Takes ``text`` and ``lang`` and returns two tables, ``lang, words, phrase, f`` and ``lang, n``. Phrases are in
     lower case (A to Z), with single spaces, and never cross punctuation or line ends. Overlapping
@@ -232,26 +254,28 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = on_workers(docs).select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(lang).alias("seed"),
                                     lang.alias("lang"))
-    totals, known = _counted(texts, least, longest, shards, filter_bits)
+    totals, known = _counted(texts, least, longest, shards, most_bits)
     frequent = docs.sparkSession.sparkContext.broadcast(known)
-    spelled = stored(texts.mapInArrow(_spelled(longest, frequent), "key long, second int, lang string, words long, phrase string")
-                     .groupBy("key", "second", "lang").agg(F.sum("words").alias("total"), F.max("words").alias("words"),
-                                                           F.first("phrase").alias("phrase")), "phrases", SMALL_BATCHES)
+    found = texts.mapInArrow(_spelled(longest, frequent), "key long, second int, lang string, words long, phrase string")
+    spelled = stored(found.groupBy("key", "second", "lang").agg(
+        F.sum("words").alias("total"), F.max("words").alias("words"), F.first("phrase").alias("phrase")),
+        "phrases", SMALL_BATCHES)
+    frequent.destroy()
     phrases = spelled.join(totals, ["key", "second"]).select("lang", "words", "phrase", "f")
     return phrases, spelled.where("phrase is null and total > 0").select("lang", F.col("total").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, shards: int = SHARDS,
-                 filter_bits: int = FILTER_BITS) -> DataFrame:
+                 most_bits: int = MOST_BITS) -> DataFrame:
     """The ``top`` phrases of each language that hold together best: ``lang, rank, phrase, a, l, r, n, score``.
 
     A phrase of two words or more that occurs ``a`` times is cut in two where its parts, with ``l`` and ``r``
-    occurrences, make it least surprising among ``n`` words: its score is 1000 * a * n / (l * r), rounded down, for the cut
-    with the lowest one (of equal ones, the first). Phrases that never occur outside a longer frequent one
-    are left out. Order: score and ``a`` descending, then the phrase by its bytes. See ``frequent_phrases`` for
-    how texts are read; languages without a frequent phrase have no rows.
+    occurrences, make it least surprising among ``n`` words. Its score is 1000 * a * n / (l * r), rounded
+    down, for the cut with the lowest one (of equal ones, the first). Phrases that never occur outside a
+    longer frequent one are left out. Order: score and ``a`` descending, then the phrase by its bytes. See
+    ``frequent_phrases`` for how texts are read; languages without a frequent phrase have no rows.
     """
-    phrases, sizes = frequent_phrases(docs, least, longest, shards, filter_bits)
+    phrases, sizes = frequent_phrases(docs, least, longest, shards, most_bits)
     phrases = stored(phrases, "frequent-phrases")
     parts = F.split("phrase", " ")
 
@@ -260,15 +284,15 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
 
     several = phrases.where("words > 1")
     # A longer phrase as frequent as this one holds all its occurrences, and so does one that is one word longer.
-    covered = several.where("words > 2").select(
-        "lang", "f", F.explode(F.array(span(F.lit(1), F.col("words") - 1), span(F.lit(2), F.col("words") - 1))).alias("phrase"))
+    inner = F.array(*[span(F.lit(first), F.col("words") - 1) for first in (1, 2)])
+    covered = several.where("words > 2").select("lang", "f", F.explode(inner).alias("phrase"))
     alone = several.join(covered, ["lang", "phrase", "f"], "left_anti")
     cuts = (alone.withColumn("k", F.explode(F.sequence(F.lit(1).cast("long"), F.col("words") - 1)))
             .select("lang", "phrase", F.col("f").alias("a"), "k", span(F.lit(1), F.col("k")).alias("left"),
                     span(F.col("k") + 1, F.col("words") - F.col("k")).alias("right")))
     counts = phrases.select("lang", "phrase", "f")
-    cuts = (cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"]).join(counts.toDF("lang", "right", "r"), ["lang", "right"])
-            .join(sizes, "lang"))
+    cuts = (cuts.join(counts.toDF("lang", "left", "l"), ["lang", "left"])
+            .join(counts.toDF("lang", "right", "r"), ["lang", "right"]).join(sizes, "lang"))
     exact = {c: F.col(c).cast("decimal(16,0)") for c in "alrn"}
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * exact["a"] * exact["n"], exact["l"] * exact["r"])
     best = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(

@@ -46,15 +46,17 @@ def texts(seed: int):
     gaps = [" "] * 12 + ["  ", "\t", ", ", ".", "\n", " ; ", "\r\n"]
     rows = [("".join(w for _ in range(rng.randrange(60)) for w in (rng.choice(vocabulary), rng.choice(gaps))),
              rng.choice(["en", "de", None])) for _ in range(120)]
-    return rows + [(None, "en"), ("", None), (" .,\n", "fr"), ("new york new york new york", "en"), *[("one two three four five six", "en")] * 9]
+    return rows + [(None, "en"), ("", None), (" .,\n", "fr"), ("new york new york new york", "en"),
+                   *[("one two three four five six", "en")] * 9]
 
 
 @pytest.mark.parametrize("shards,bits", [(3, 20), (1, 20), (4, 5)])
 def test_phrases_equal_a_plain_count(spark, shards, bits):
     """Also with a table of 32 bits, which soon says yes to every phrase."""
     rows = texts(shards)
-    docs = spark.createDataFrame([(t, lang, 1, "x") for t, lang in rows], "text string, lang string, n int, phrase string")
-    found = collocations(docs.repartition(5), least=6, longest=4, top=40, shards=shards, filter_bits=bits)
+    docs = spark.createDataFrame([(t, lang, 1, "x") for t, lang in rows],
+                                 "text string, lang string, n int, phrase string")
+    found = collocations(docs.repartition(5), least=6, longest=4, top=40, shards=shards, most_bits=bits)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, found.collect())) == plain(rows, 6, 4, 40)
 
