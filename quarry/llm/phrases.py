@@ -34,6 +34,9 @@ KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[[9, 32]] = SPACE
 KINDS[[10, 11, 12, 13, *b".,;:!?"]] = END
 
+#: One text in so many is enough to spell most frequent phrases; all texts are read for the others.
+FEW = 32
+
 COUNTS = "key long, second int, n long"
 _FRESH_ROWS = 1 << 21
 _SLICE_WORDS = 1 << 17
@@ -141,8 +144,8 @@ def _counts(longest: int, frequent, before):
     return count
 
 
-def _spelled(longest: int, frequent):
-    """The text of every phrase that the bits of ``frequent`` hold, about once per task.
+def _spelled(longest: int, frequent, wanted):
+    """The text of every phrase that the bits of ``wanted`` hold, about once per task.
 
     Rows without a phrase give the number of words of a language instead.
     """
@@ -155,7 +158,7 @@ def _spelled(longest: int, frequent):
                 langs = batch.column(2).slice(texts.first, len(texts))
                 fresh = [seen]
                 for length, (at, keys, second) in enumerate(phrases_due(words.keys, longest, frequent.value, None), 1):
-                    known = np.flatnonzero(holds(frequent.value, keys))
+                    known = np.flatnonzero(holds(wanted.value, keys))
                     keys, first = np.unique(keys[known], return_index=True)
                     place = np.minimum(np.searchsorted(seen, keys), max(len(seen) - 1, 0))
                     new = seen[place] != keys if len(seen) else np.ones(len(keys), dtype=bool)
@@ -243,6 +246,18 @@ def _counted(texts: DataFrame, least: int, longest: int, shards: int, most_bits:
     return stored(_totals(spark, scans, least, shards), "phrase-totals", PRUNE_TEXTS), known[-1]
 
 
+def _names(texts: DataFrame, longest: int, known: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """What the texts say of the wanted phrases: ``key, second, lang, total, words, phrase`` (see ``_spelled``)."""
+    sent = [texts.sparkSession.sparkContext.broadcast(bits) for bits in (known, wanted)]
+    found = texts.mapInArrow(_spelled(longest, *sent), "key long, second int, lang string, words long, phrase string")
+    names = stored(found.groupBy("key", "second", "lang").agg(
+        F.sum("words").alias("total"), F.max("words").alias("words"), F.first("phrase").alias("phrase")),
+        "phrase-names", SMALL_BATCHES)
+    for bits in sent:
+        bits.destroy()
+    return names
+
+
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS,
                      most_bits: int = MOST_BITS) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to ``longest`` words that a language holds ``least`` times or more, and how many words it has.
@@ -255,14 +270,14 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     texts = on_workers(docs).select(F.coalesce("text", F.lit("")).alias("text"), F.xxhash64(lang).alias("seed"),
                                     lang.alias("lang"))
     totals, known = _counted(texts, least, longest, shards, most_bits)
-    frequent = docs.sparkSession.sparkContext.broadcast(known)
-    found = texts.mapInArrow(_spelled(longest, frequent), "key long, second int, lang string, words long, phrase string")
-    spelled = stored(found.groupBy("key", "second", "lang").agg(
-        F.sum("words").alias("total"), F.max("words").alias("words"), F.first("phrase").alias("phrase")),
-        "phrases", SMALL_BATCHES)
-    frequent.destroy()
-    phrases = spelled.join(totals, ["key", "second"]).select("lang", "words", "phrase", "f")
-    return phrases, spelled.where("phrase is null and total > 0").select("lang", F.col("total").alias("n"))
+    few = texts.where(F.monotonically_increasing_id() % FEW == 0)
+    named = _names(few, longest, known, known).where("phrase is not null")
+    missing = totals.join(named, ["key", "second"], "left_anti")
+    rest = _names(texts, longest, known, _with_bits(np.zeros_like(known), missing))
+    # A phrase may be named twice, as the table of bits can ask for more than is missing.
+    names = named.union(rest.where("phrase is not null")).drop("total").distinct()
+    return (names.join(totals, ["key", "second"]).select("lang", "words", "phrase", "f"),
+            rest.where("phrase is null and total > 0").select("lang", F.col("total").alias("n")))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, shards: int = SHARDS,
