@@ -57,3 +57,11 @@ def explode_words(c: Column | str, name: str = "word") -> tuple[Column, Column]:
     lambda first would run the lambda interpreted for every piece.
     """
     return F.explode(F.split(_col(c), " ", -1)).alias(name), F.col(name) != F.lit("")
+
+
+def explode_search_words(c: Column | str, name: str = "word") -> tuple[Column, Column]:
+    """A generator column of a text's runs of letters and digits of any script, and the test that keeps them.
+
+    Use as ``df.select(gen).where(keep)``, like ``explode_words``. Case stays as it is.
+    """
+    return F.explode(F.split(_col(c), r"[^\p{L}\p{N}]+", -1)).alias(name), F.col(name) != F.lit("")

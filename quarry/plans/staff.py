@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import collect_list_by_key, count_sum_by_keys
 from quarry.operators.custom import register_mean_merge
-from quarry.operators.hierarchy import chain_depth
+from quarry.operators.hierarchy import chain_depth, subtree_sums
 from quarry.operators.relational import (
     cogroup,
     join_composite_key,
@@ -22,6 +22,7 @@ from quarry.operators.relational import (
     join_right_outer,
 )
 from quarry.operators.sets import union_all
+from quarry.operators.similar import one_edit_apart
 from quarry.plans.common import output_path, unique_table
 from quarry.session import load, shared_root
 from quarry.sources.catalog import view_temp_sql
@@ -282,6 +283,35 @@ GROUP BY 1
 """
 
 
+def team_payroll_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee with anyone below them: how many people that are over all levels, and their total pay.
+
+    Exact repeats in the pay file count once; other rows of the same employee add up. ``team_salary`` is
+    NULL where nobody in the team has a salary. The members of a cycle are in each other's team.
+    """
+    pay = (salaries(spark, root).where(F.col("salary").isNotNull()).select("emp_id", "salary").distinct()
+           .groupBy("emp_id").agg(F.sum("salary").alias("pay"), F.count("*").alias("paid")))
+    people = (employees(spark, root).select("emp_id", "manager_id").join(pay, "emp_id", "left")
+              .withColumn("people", F.lit(1).cast("long")))
+    values = ["people", "pay", "paid"]
+    below = subtree_sums(people, "emp_id", "manager_id", values).toDF("emp_id", *[f"all_{v}" for v in values])
+    team = below.join(people, "emp_id").select(
+        "emp_id", *[(F.col(f"all_{v}") - F.coalesce(v, F.lit(0))).alias(v) for v in values])
+    return team.where(F.col("people") > 0).select(
+        "emp_id", F.col("people").alias("n_team"), F.when(F.col("paid") > 0, F.col("pay")).alias("team_salary"))
+
+
+TEAM_PAYROLL_ROLLUP_SQL = """
+WITH RECURSIVE above AS (
+  SELECT e.emp_id, m.emp_id AS boss FROM employees e JOIN employees m ON e.manager_id = m.emp_id
+  UNION
+  SELECT a.emp_id, m.emp_id FROM above a JOIN employees e ON a.boss = e.emp_id JOIN employees m ON e.manager_id = m.emp_id),
+pay AS (SELECT emp_id, SUM(salary) AS pay FROM (SELECT DISTINCT emp_id, salary FROM salaries) GROUP BY emp_id)
+SELECT boss AS emp_id, COUNT(*) AS n_team, CAST(SUM(pay) AS BIGINT) AS team_salary
+FROM above LEFT JOIN pay USING (emp_id) WHERE boss <> emp_id GROUP BY boss
+"""
+
+
 # --- user-defined aggregate in SQL -------------------------------------------------------
 
 def salary_mean_udaf(spark: SparkSession, root: str, function_name: str = "mean_merge") -> DataFrame:
@@ -307,6 +337,37 @@ SELECT AVG(salary) AS average_salary FROM salaries
 """
 
 
+# --- misspelt names ---------------------------------------------------------------------------
+
+def people_misspelt_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of names in staff, skills and feedback that differ by one character, and the rows with each."""
+    names = union_all(employees(spark, root).select(full_name().alias("name")),
+                      load(spark, root, "skills").select(full_name().alias("name")),
+                      load(spark, root, "feedback_lines").select(F.substring_index("value", "|", 1).alias("name")))
+    tidy = F.trim(F.regexp_replace(F.lower("name"), " +", " "))
+    counts = names.groupBy(tidy.alias("name")).agg(F.count("*").alias("n")).where(F.col("name") != "")
+    return one_edit_apart(counts, "name")
+
+
+PEOPLE_MISSPELT_NAMES_SQL = """
+WITH raw AS (
+  SELECT first_name || ' ' || last_name AS name FROM employees
+  UNION ALL SELECT first_name || ' ' || last_name FROM skills
+  UNION ALL SELECT split_part(value, '|', 1) FROM feedback_lines),
+names AS (SELECT trim(regexp_replace(lower(name), ' +', ' ', 'g'), ' ') AS name, COUNT(*) AS n FROM raw GROUP BY 1),
+chars AS (SELECT name, n, length(name) AS size, UNNEST(range(1, CAST(length(name) AS BIGINT) + 1)) AS i
+          FROM names WHERE name <> ''),
+cut AS (SELECT name, n, size, i, substr(name, 1, i - 1) AS head, substr(name, i + 1) AS tail FROM chars),
+pairs AS (
+  SELECT a.name AS x, a.n AS nx, b.name AS y, b.n AS ny
+  FROM cut a JOIN cut b ON a.i = b.i AND a.head = b.head AND a.tail = b.tail AND a.name <> b.name
+  UNION SELECT a.name, a.n, b.name, b.n FROM cut a JOIN names b ON a.head || a.tail = b.name AND b.name <> '')
+SELECT DISTINCT LEAST(x, y) AS name_a, GREATEST(x, y) AS name_b, CASE WHEN x < y THEN nx ELSE ny END AS n_a,
+       CASE WHEN x < y THEN ny ELSE nx END AS n_b
+FROM pairs
+"""
+
+
 # --- relational database ---------------------------------------------------------------------
 
 def employees_from_database(spark: SparkSession, url: str, table: str, user: str | None,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
+from quarry.operators.search import inverted_index
 from quarry.operators.profile import cache_reuse
 from quarry.plans.common import output_path
 from quarry.session import load
@@ -193,3 +194,21 @@ def read_text_folder(spark: SparkSession, root_folder: str) -> DataFrame:
     """Every line of every file under ``root_folder`` with the file's relative path."""
     return scan_text_glob(spark, root_folder)
 
+
+# --- search ---------------------------------------------------------------------------------
+
+def text_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per word: the number of files that hold it, and these files with its occurrences, best match first.
+
+    Words are runs of letters and digits in lower case, so that case and punctuation don't matter.
+    """
+    return inverted_index(text_lines(spark, root), "file_name", "value").select("word", "n_files", "files")
+
+
+TEXT_SEARCH_INDEX_SQL = r"""
+WITH w AS (SELECT file_name, lower(UNNEST(regexp_extract_all(value, '[\p{L}\p{N}]+'))) AS word FROM text_lines),
+n AS (SELECT word, file_name, COUNT(*) AS n FROM w GROUP BY ALL)
+SELECT word, COUNT(*) AS n_files,
+       string_agg(file_name || ':' || n, ' ' ORDER BY n DESC, encode(file_name)) AS files
+FROM n GROUP BY word
+"""

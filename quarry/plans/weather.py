@@ -9,7 +9,7 @@ has been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -33,6 +33,7 @@ from quarry.operators.aggregates import (
 from quarry.operators.cleaning import dedup_by_key
 from quarry.operators.relational import broadcast_if_small, join_broadcast_lookup, join_left_outer
 from quarry.operators.sets import intersect_distinct
+from quarry.operators.spatial import nearest
 from quarry.operators.sketches import approx_median_by_key
 from quarry.plans.common import output_path, unique_table
 from quarry.session import load
@@ -60,6 +61,18 @@ STORM_SCHEMA = StructType([
     StructField("source_file", StringType()),
 ])
 
+# Deliveries of the second weather feed; a reading may be delivered several times.
+DELIVERY_SCHEMA = StructType([
+    StructField("delivery_id", LongType()),
+    StructField("reading_id", LongType()),
+    StructField("station_id", LongType()),
+    StructField("obs_date", DateType()),
+    StructField("temperature", IntegerType()),
+    StructField("wind_speed", IntegerType()),
+    StructField("delivered_ts", TimestampNTZType()),
+    StructField("delivery_file", StringType()),
+])
+
 STATION_SCHEMA = StructType([
     StructField("station_id", LongType()),
     StructField("call_number", StringType()),
@@ -310,3 +323,60 @@ def parse_storm_files(spark: SparkSession, path: str) -> DataFrame:
     return scan_multichar_delimited(spark, path, STORM_SCHEMA, sep="    ",
                                     timestamp_format="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
+
+# --- places and spells -----------------------------------------------------------------------
+
+def readings_nearest_station(spark: SparkSession, root: str) -> DataFrame:
+    """Readings that name no listed station, with the listed one nearest to their coordinates.
+
+    Many readings come from the same place, so each place is searched for once. Without any listed
+    station, ``nearest_station_id`` and ``distance_km`` are NULL.
+    """
+    listed = stations(spark, root)
+    found = distinct_readings(readings(spark, root).select("reading_id", "station_id", "latitude", "longitude"))
+    lost = found.join(listed.select("station_id"), "station_id", "left_anti")
+    return lost.join(nearest(lost, listed, "station_id"), ["latitude", "longitude"], "left").select(
+        "reading_id", "station_id", F.col("nearest_id").alias("nearest_station_id"), "distance_km")
+
+
+READINGS_NEAREST_STATION_SQL = """
+WITH lost AS (
+  SELECT DISTINCT reading_id, station_id, latitude, longitude FROM storm_readings r
+  WHERE NOT EXISTS (SELECT 1 FROM stations s WHERE s.station_id = r.station_id)),
+places AS (SELECT DISTINCT latitude, longitude FROM lost),
+pairs AS (
+  SELECT p.latitude, p.longitude, s.station_id,
+         2 * 6371.0 * ASIN(SQRT(LEAST(1.0, POW(SIN(RADIANS(s.latitude::DOUBLE - p.latitude::DOUBLE) / 2), 2)
+           + COS(RADIANS(p.latitude::DOUBLE)) * COS(RADIANS(s.latitude::DOUBLE))
+             * POW(SIN(RADIANS(s.longitude::DOUBLE - p.longitude::DOUBLE) / 2), 2)))) AS km
+  FROM places p CROSS JOIN stations s),
+best AS (SELECT latitude, longitude, MIN({'km': km, 'id': station_id}) AS b FROM pairs GROUP BY 1, 2)
+SELECT reading_id, station_id, b.id AS nearest_station_id, b.km AS distance_km
+FROM lost LEFT JOIN best USING (latitude, longitude)
+"""
+
+
+def station_hot_spells(spark: SparkSession, root: str, hot: int = 80) -> DataFrame:
+    """Per station: its longest run of calendar days with a temperature of ``hot`` or more, the earliest if several.
+
+    Readings are first reduced to days, by station and day together, so that a busy station is spread
+    over all tasks. What is left of a station is one row per hot day at most.
+    """
+    days = (readings(spark, root).where(F.col("station_id").isNotNull() & (F.col("temperature") >= hot))
+            .select("station_id", "obs_date").distinct())
+    # Within a run, the day's number grows as fast as its rank.
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date"))
+    runs = days.withColumn("run", F.date_sub("obs_date", rank)).groupBy("station_id", "run").agg(
+        F.count("*").cast("int").alias("n_days"), F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day"))
+    longest = F.max_by(F.struct("n_days", "first_day", "last_day"), F.struct("n_days", -F.unix_date("first_day")))
+    return runs.groupBy("station_id").agg(longest.alias("spell")).select("station_id", "spell.*")
+
+
+STATION_HOT_SPELLS_SQL = """
+WITH d AS (SELECT DISTINCT station_id, obs_date FROM storm_readings WHERE station_id IS NOT NULL AND temperature >= 80),
+r AS (SELECT *, obs_date - CAST(ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY obs_date) AS INTEGER) AS run FROM d),
+s AS (SELECT station_id, CAST(COUNT(*) AS INTEGER) AS n_days, MIN(obs_date) AS first_day, MAX(obs_date) AS last_day
+      FROM r GROUP BY station_id, run)
+SELECT station_id, n_days, first_day, last_day FROM s
+QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY n_days DESC, first_day) = 1
+"""

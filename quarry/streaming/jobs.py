@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +133,34 @@ def stream_append_sink(stream: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
+def first_of_each(stream: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The first row of every ``key`` over the whole life of a stream, however late another one comes.
+
+    Of rows that arrive in one batch, the first by ``order`` counts; rows of later batches never replace
+    it. The stream's state holds the keys alone and is kept for good, so with very many keys it
+    belongs in the RocksDB state store. A task holds its share of one batch at a time, which
+    ``max_files_per_trigger`` of the source bounds.
+    """
+    def keep_first(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        rows = list(batches)
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows).sort_by([(c, "ascending") for c in [key, *order]]).combine_chunks()
+        keys = table[key]
+        new = pa.array([True] + [False] * (len(table) - 1)) if len(table) else pa.array([], pa.bool_())
+        if len(table) > 1:
+            changed = pc.fill_null(pc.not_equal(keys.slice(1), keys.slice(0, len(table) - 1)), False)
+            new = pa.concat_arrays([pa.array([True]), *changed.chunks])
+        yield from table.filter(new).to_batches()
+
+    # Without a key, a row has nothing that could repeat it; such rows are not kept.
+    keyed = stream.where(F.col(key).isNotNull()).repartition(key)
+    return keyed.mapInArrow(keep_first, stream.schema).dropDuplicates([key])
+
+
 def run_stream(start: Callable[[], StreamingQuery], timeout_seconds: float | None = None,
                spark: SparkSession | None = None, small_files: bool = True,
                conf: dict[str, str] | None = None) -> None:
@@ -229,6 +257,28 @@ def storm_ingest_stream(spark: SparkSession, folder: str, schema: StructType, ta
     return spark.read.parquet(target)
 
 
+# Keeps stream state on the executors' disks and in the checkpoint instead of in memory.
+ROCKSDB_STATE = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+def delivery_ingest_stream(spark: SparkSession, folder: str, schema: StructType, target: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None, timeout_seconds: float | None = None,
+                           conf: dict[str, str] | None = None) -> DataFrame:
+    """Append each storm reading once, from its first delivery, to a Parquet table; returns the table.
+
+    Deliveries arrive as CSV files in order of ``delivered_ts``. A reading may be delivered again in the same
+    file or in any later one, also years later, and is then left out. Rows once
+    written never change, and a restart from the checkpoint goes on where the last run stopped.
+    """
+    deliveries = stream_csv_source(spark, folder, schema, max_files_per_trigger=max_files_per_trigger,
+                                   empty_is_null=False)
+    first = first_of_each(deliveries, "reading_id", ["delivered_ts", "delivery_id"])
+    run_stream(lambda: stream_append_sink(first, target, checkpoint), timeout_seconds, spark,
+               conf={**ROCKSDB_STATE, **(conf or {})})
+    return spark.read.parquet(target)
+
+
 def topic_ingest_stream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
                         timeout_seconds: float | None = None,

@@ -103,3 +103,32 @@ def test_word_count_stream_recovers_from_a_failed_batch(spark):
     published = spark.read.parquet(os.path.join(out, "_published")).collect()
     assert len({r["batch_id"] for r in published}) == 6
     assert len(attempts) == len(published) == 6
+
+
+def test_a_reading_is_kept_once_however_late_its_copy_comes(spark):
+    """Deliveries made up for the test, cut into files and runs in three ways, with a stop in between."""
+    from quarry.plans.weather import DELIVERY_SCHEMA
+
+    # Delivery and reading; copies come in the same file, the next one, and more than a year later.
+    deliveries = [(1, 7), (2, 7), (3, 8), (4, 8), (5, 7), (6, 9), (7, 9), (8, 8), (9, 10)]
+    days = [1, 1, 1, 2, 2, 2, 3, 420, 420]
+
+    def line(delivery, reading, day):
+        stamp = f"20{20 + day // 365:02d}-01-01T00:{day % 60:02d}:{delivery:02d}.000000"
+        return f'{delivery},{reading},,2019-12-31,{delivery * 10},,{stamp},"d{day}.csv"'
+
+    results = []
+    for runs in ([range(9)], [range(4), range(4, 9)], [range(i, i + 1) for i in range(0, 9)]):
+        folder, out, ckpt = (scratch_path(spark, p) for p in ("din", "dout", "dckpt"))
+        for run in runs:
+            by_day = {}
+            for i in run:
+                # Lines of one file are in no order.
+                by_day.setdefault(days[i], []).insert(0, line(*deliveries[i], days[i]))
+            for day, lines in by_day.items():
+                _write(folder, f"{day:03d}/{run[0]}.csv", lines)
+                stamp = 1_600_000_000 + 86_400 * day + run[0]
+                os.utime(os.path.join(folder, f"{day:03d}/{run[0]}.csv"), (stamp, stamp))
+            table = jobs.delivery_ingest_stream(spark, folder, DELIVERY_SCHEMA, out, ckpt, max_files_per_trigger=2)
+        results.append(sorted((r["reading_id"], r["delivery_id"], r["temperature"], r["station_id"]) for r in table.collect()))
+    assert results == [[(7, 1, 10, None), (8, 3, 30, None), (9, 6, 60, None), (10, 9, 90, None)]] * 3
