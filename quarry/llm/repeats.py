@@ -91,22 +91,18 @@ def _passages(batches: Iterator[pa.RecordBatch], passage: int, suffix: int) -> I
 def _spans(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
     """Join overlapping passages of a document that are all originals or all repeats."""
     for batch in batches:
-        found = []
-        for doc, original, rows in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
-            span = None
-            for row in rows:
-                if span and row["word"] < span[1]:
-                    span[1], span[3] = row["word"] + passage, row["end"]
-                else:
-                    span = [row["word"], row["word"] + passage, row["start"], row["end"], row["first_doc"]]
-                    found.append((doc, original, span))
+        rows = batch.column(2)
+        word, start, end, first_doc = (c.to_numpy() for c in rows.flatten().flatten())
+        owner = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
+        new = np.ones(len(word), dtype=bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (word[1:] >= word[:-1] + passage)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(word)) - 1 if len(word) else first
+        of = pa.array(owner[first])
         yield pa.record_batch({
-            "doc_id": pa.array([f[0] for f in found], pa.int64()),
-            "start_byte": pa.array([f[2][2] for f in found], pa.int64()),
-            "end_byte": pa.array([f[2][3] for f in found], pa.int64()),
-            "n_words": pa.array([f[2][1] - f[2][0] for f in found], pa.int64()),
-            "original": pa.array([f[1] for f in found], pa.bool_()),
-            "original_doc_id": pa.array([f[2][4] for f in found], pa.int64())})
+            "doc_id": batch.column(0).take(of), "start_byte": start[first], "end_byte": end[last],
+            "n_words": word[last].astype(np.int64) + passage - word[first], "original": batch.column(1).take(of),
+            "original_doc_id": first_doc[first]})
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
