@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.deliveries import single_rows
 from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.language import UNKNOWN, identify_languages
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import quality
 from quarry.llm.queries import tokenizer
 from quarry.llm.repeats import remove_repeats
-from quarry.llm.storage import stored
+from quarry.llm.storage import SMALL_BATCHES, stored
 from quarry.session import load
 
 #: A text whose likeliest language is less probable than this is in no language that is known.
@@ -28,7 +29,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or have an unusual perplexity."""
+    """Drop documents that are too short, repeat themselves, or have an unusual perplexity.
+
+    Of a document that was delivered several times, only the fullest row is judged and kept, so that a rejected
+    copy never takes the others with it. Null and empty texts are too short. Rows without an id all stay.
+    """
+    docs = single_rows(docs)
     return _without(docs, quality(docs).where("not kept"))
 
 
@@ -45,28 +51,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row of each id.
-
-    Rows with the same id are one document that was delivered several times. Where their texts
-    differ, the longest is kept. Rows without an id all stay.
-    """
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-                      "repeated-ids")
-    if not repeated.isEmpty():
-        longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")
-        single = stored(docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest).select("row.*"),
-                        "single-rows")
-        docs = _without(docs, repeated).unionByName(single)
+    """Keep one document of each group of near copies, and one row of each id (see ``single_rows``)."""
+    docs = single_rows(docs)
     return _without(docs, similar_documents(docs).where("component_id != doc_id"))
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one copy of each long passage that several documents share."""
+    """Keep one copy of each long passage that several documents share.
+
+    Null, empty and short texts stay as they are; a document that consisted of repeats alone goes.
+    """
     return remove_repeats(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in training sequences."""
+    """Lay the documents' tokens out in training sequences: one row for each piece. Null texts count as empty."""
     return pack_documents(docs, tokenizer("byte_bpe_50k.json"))
 
 
@@ -83,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents under ``sf_dir``."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir), name, SMALL_BATCHES)
     return docs
