@@ -1,9 +1,8 @@
-"""Equi-joins, size-checked broadcasts and cogroup.
+"""Equi-joins and cogroup.
 
 Repeated keys multiply, NULL keys never match (SQL semantics). Joins are left to
-Catalyst and AQE, except that a side may be broadcast -- and only after its row
-count has been checked against a bound, so a table that grows can never be
-shipped whole to every executor by mistake.
+Catalyst and AQE, which broadcast a side only while its measured size allows it, so
+a table that grows is never shipped whole to every executor by mistake.
 """
 
 from __future__ import annotations
@@ -13,28 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by default.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is proven small, else leave it to the planner.
-
-    Beyond the bound the join falls back to a shuffle join, where AQE can still
-    split skewed partitions.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def join_inner(left: DataFrame, right: DataFrame, on: str | list[str] | Column) -> DataFrame:
     """Inner equi-join; repeated keys on both sides multiply."""
     return left.join(right, on, "inner")
@@ -69,30 +46,29 @@ def join_multiway(frames: list[DataFrame], on: str, how: str = "inner") -> DataF
     return reduce(lambda acc, nxt: acc.join(nxt, on, how), frames)
 
 
-def join_broadcast_lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str],
-                          how: str = "inner",
-                          max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Attach dimension columns to facts, broadcasting the dimension when it is small.
+def join_broadcast_lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Attach the columns of a small table, read from files, to facts.
 
-    A broadcast join needs no shuffle of the facts, so a hot key among the facts
-    costs nothing extra.
+    Spark knows the size of the files and broadcasts the table while it is below
+    ``spark.sql.autoBroadcastJoinThreshold``; then the facts are not shuffled and a hot key among them costs
+    nothing extra. A table that has outgrown the limit is shuffled, and skewed keys are split at run time.
     """
-    return facts.join(broadcast_if_small(dimension, max_rows), on, how)
+    return facts.join(dimension, on, how)
 
 
 def join_broadcast_anti(df: DataFrame, column: str, blocklist: DataFrame,
-                        block_column: str | None = None,
-                        max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Drop rows whose ``column`` equals an entry of a small blocklist (exact match)."""
-    block_column = block_column or column
-    right = blocklist.select(F.col(block_column).alias("__blocked")).distinct()
-    right = broadcast_if_small(right, max_rows)
+                        block_column: str | None = None) -> DataFrame:
+    """Drop rows whose ``column`` equals an entry of a blocklist (exact match), which is broadcast while small."""
+    right = blocklist.select(F.col(block_column or column).alias("__blocked")).distinct()
     return df.join(right, F.col(column) == F.col("__blocked"), "left_anti")
 
 
 def blocklist_frame(spark, words: list[str], column: str = "word") -> DataFrame:
-    """A one-column DataFrame of blocklist entries, for ``join_broadcast_anti``."""
-    return spark.createDataFrame([(w,) for w in words], f"{column} string")
+    """A one-column DataFrame of blocklist entries, for ``join_broadcast_anti``.
+
+    Written out in the plan itself, so that Spark knows how small it is.
+    """
+    return spark.range(1).select(F.explode(F.array(*[F.lit(w) for w in words]).cast("array<string>")).alias(column))
 
 
 def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: Column | str,

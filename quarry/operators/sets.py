@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import broadcast_if_small
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -25,21 +24,15 @@ def intersect_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.distinct().intersect(right.distinct())
 
 
-def subtract_keep_duplicates(left: DataFrame, right: DataFrame,
-                             max_broadcast_rows: int | None = None) -> DataFrame:
+def subtract_keep_duplicates(left: DataFrame, right: DataFrame) -> DataFrame:
     """Remove every left row that matches any right row; the survivors keep their repeats.
 
     Rows match when all columns are equal, NULLs included. This differs from both
     ``subtract`` (which also deduplicates) and ``exceptAll`` (which removes one copy
-    per match). The right side is deduplicated first. With ``max_broadcast_rows`` it
-    is broadcast once proven that small; otherwise the planner decides (a literal
-    list is broadcast by its known size, a computed side by adaptive execution
-    after measuring it).
+    per match). The right side is deduplicated first.
     """
     names = left.columns
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in names]).distinct()
-    if max_broadcast_rows is not None:
-        renamed = broadcast_if_small(renamed, max_broadcast_rows)
     cond = reduce(lambda a, b: a & b,
                   [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in names])
     return left.join(renamed, cond, "left_anti")

@@ -59,14 +59,14 @@ def register_parquet_table(spark: SparkSession, name: str, path: str) -> str:
 def kv_generated_join(spark: SparkSession, root: str, lo: int = 1, hi: int = 100) -> DataFrame:
     """Generated records (keys ``lo``..``hi``) joined to the stored table through SQL.
 
-    The generated side has a known size (``hi - lo + 1`` rows), so it is broadcast
-    and the stored table is never shuffled.
+    Spark knows the size of the generated side. A short range is broadcast, so that the stored
+    table is not shuffled; a long one is joined like any other table.
     """
     view = unique_table("generated")
     table = register_parquet_table(spark, unique_table("kv_stored"), table_path(root, "kv_records"))
     source_records_range(spark, lo, hi).createOrReplaceTempView(view)
     return spark.sql(f"""
-        SELECT /*+ BROADCAST(g) */ g.key AS key, g.value AS gen_value, t.value AS kv_value
+        SELECT g.key AS key, g.value AS gen_value, t.value AS kv_value
         FROM {view} g JOIN {table} t ON g.key = t.key
     """)
 

@@ -21,6 +21,7 @@ from quarry.operators.aggregates import (
     count_by_key,
     count_by_value,
     exact_sum_double,
+    sum_by_key,
 )
 from quarry.operators.cleaning import dedup_by_key, filter_modulo, flatten_nested, price_with_tax
 from quarry.operators.custom import combine_by_key, exact_mean_combiner, map_rows
@@ -116,6 +117,18 @@ SELECT {QTY}, COUNT(*) AS n FROM order_items GROUP BY 1
 """
 
 
+def units_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per product, counting re-delivered lines once; NULL where no line states a quantity."""
+    lines = dedup_by_key(order_items(spark, root).select(ID, PRODUCT, QTY), [ID])
+    return sum_by_key(lines, [PRODUCT], QTY, "units")
+
+
+UNITS_BY_PRODUCT_SQL = f"""
+SELECT {PRODUCT}, CAST(SUM({QTY}) AS BIGINT) AS units
+FROM (SELECT DISTINCT {ID}, {PRODUCT}, {QTY} FROM order_items) GROUP BY 1
+"""
+
+
 def quantity_price_frequency(spark: SparkSession, root: str) -> DataFrame:
     """How often each distinct (quantity, price) pair occurs: the frequency of whole rows."""
     return count_by_value(order_items(spark, root).select(QTY, PRICE))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import collect_list_by_key, count_sum_by_keys
+from quarry.operators.aggregates import collect_list_by_key, concat_by_key, count_sum_by_keys
 from quarry.operators.custom import register_mean_merge
 from quarry.operators.hierarchy import chain_depth, subtree_sums
 from quarry.operators.relational import (
@@ -21,7 +21,7 @@ from quarry.operators.relational import (
     join_multiway,
     join_right_outer,
 )
-from quarry.operators.sets import union_all
+from quarry.operators.sets import subtract_keep_duplicates, union_all
 from quarry.operators.similar import one_edit_apart
 from quarry.plans.common import output_path, unique_table
 from quarry.session import load, shared_root
@@ -337,6 +337,32 @@ SELECT AVG(salary) AS average_salary FROM salaries
 """
 
 
+# --- rosters and strangers -----------------------------------------------------------------------
+
+def department_rosters(spark: SparkSession, root: str) -> DataFrame:
+    """Per department: its people's names as one text, in order of their ids, for printed lists."""
+    staff = employees(spark, root).select("department", "emp_id", full_name().alias("name"))
+    return concat_by_key(staff, "department", "name", "emp_id", key_name="department", name="roster", sep=", ")
+
+
+DEPARTMENT_ROSTERS_SQL = """
+SELECT department, string_agg(first_name || ' ' || last_name, ', ' ORDER BY emp_id) AS roster
+FROM employees GROUP BY department
+"""
+
+
+def skilled_strangers(spark: SparkSession, root: str) -> DataFrame:
+    """Names in the skills list that the staff directory lacks, once for each of their rows."""
+    name = ["first_name", "last_name"]
+    return subtract_keep_duplicates(load(spark, root, "skills").select(*name), employees(spark, root).select(*name))
+
+
+SKILLED_STRANGERS_SQL = """
+SELECT first_name, last_name FROM skills s
+WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.first_name = s.first_name AND e.last_name = s.last_name)
+"""
+
+
 # --- misspelt names ---------------------------------------------------------------------------
 
 def people_misspelt_names(spark: SparkSession, root: str) -> DataFrame:

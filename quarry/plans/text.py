@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
+from quarry.operators.aggregates import count_rows
 from quarry.operators.search import inverted_index
 from quarry.operators.profile import cache_reuse
 from quarry.plans.common import output_path
 from quarry.session import load
-from quarry.sources.files import scan_text_glob
+from quarry.sources.files import scan_text_glob, scan_text_lines
 from quarry.sources.sinks import sink_text_gzip, tuple_text
 
 # The product keyword searched for in the text files.
@@ -190,6 +191,11 @@ SELECT folder, rank, word, n FROM r WHERE rank <= 10
 """
 
 
+def count_text_lines(spark: SparkSession, root_folder: str) -> DataFrame:
+    """The number of lines in all text files under ``root_folder``; no text leaves the tasks."""
+    return count_rows(scan_text_lines(spark, root_folder))
+
+
 def read_text_folder(spark: SparkSession, root_folder: str) -> DataFrame:
     """Every line of every file under ``root_folder`` with the file's relative path."""
     return scan_text_glob(spark, root_folder)

@@ -3,8 +3,7 @@
 Readings may be delivered twice (same ``reading_id``, same values) and may arrive
 weeks after they were observed. One station holds about an eighth of all
 readings, so per-station work aggregates partially before its shuffle, and the
-station list -- a fixed lookup table -- is joined by broadcast after its size
-has been checked.
+station list -- a fixed lookup table -- is small enough for Spark to broadcast.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from quarry.operators.aggregates import (
     parity,
 )
 from quarry.operators.cleaning import dedup_by_key
-from quarry.operators.relational import broadcast_if_small, join_broadcast_lookup, join_left_outer
+from quarry.operators.relational import join_broadcast_lookup
 from quarry.operators.sets import intersect_distinct
 from quarry.operators.spatial import nearest
 from quarry.operators.sketches import approx_median_by_key
@@ -41,9 +40,6 @@ from quarry.sources.catalog import table_save_overwrite
 from quarry.sources.files import scan_json, scan_multichar_delimited
 from quarry.sources.sinks import sink_json
 
-# Station lists stay small (a fixed lookup table); larger ones are shuffle-joined.
-STATION_BROADCAST_ROWS = 1_000_000
-
 STORM_SCHEMA = StructType([
     StructField("reading_id", LongType()),
     StructField("station_id", LongType()),
@@ -217,11 +213,10 @@ SELECT station_id FROM storm_readings WHERE year(obs_date) = 2019
 
 def readings_left_join_stations(spark: SparkSession, root: str) -> DataFrame:
     """Every reading with its station's state and name; NULL when the station is unknown."""
-    st = broadcast_if_small(stations(spark, root).select("station_id", "state", "station_name"),
-                            STATION_BROADCAST_ROWS)
+    st = stations(spark, root).select("station_id", "state", "station_name")
     r = readings(spark, root).select("reading_id", "station_id")
-    return join_left_outer(r, st, "station_id").select("reading_id", "station_id", "state",
-                                                       "station_name")
+    return join_broadcast_lookup(r, st, "station_id", "left").select("reading_id", "station_id", "state",
+                                                                     "station_name")
 
 
 READINGS_LEFT_JOIN_STATIONS_SQL = """
@@ -236,7 +231,7 @@ def storm_station_enrich(spark: SparkSession, root: str) -> DataFrame:
                                       "station_name")
     r = readings(spark, root).select("reading_id", "station_id", "obs_date", "temperature",
                                      "wind_speed")
-    joined = join_broadcast_lookup(r, st, "station_id", "inner", STATION_BROADCAST_ROWS)
+    joined = join_broadcast_lookup(r, st, "station_id")
     return joined.select("reading_id", "station_id", "obs_date", "temperature", "wind_speed",
                          "call_number", "elevation", "state", "station_name")
 
@@ -258,7 +253,7 @@ def state_monthly_temperature(spark: SparkSession, root: str) -> DataFrame:
     r = distinct_readings(readings(spark, root).select("reading_id", "station_id", "obs_date",
                                                         "temperature"))
     st = stations(spark, root).select("station_id", F.upper(F.trim("state")).alias("state"))
-    joined = join_broadcast_lookup(r, st, "station_id", "inner", STATION_BROADCAST_ROWS)
+    joined = join_broadcast_lookup(r, st, "station_id")
     return (joined.groupBy("state", month_key("obs_date").alias("month"))
             .agg(F.count("temperature").alias("n"), F.avg("temperature").alias("avg_temperature")))
 

@@ -7,6 +7,8 @@ inference is the point (``scan_csv_header`` with ``infer=True``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,8 +23,25 @@ from pyspark.sql.types import (
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text file(s) at ``path``: column ``value``."""
-    return spark.read.text(path)
+    """One row per line of the text files at or below ``path``: column ``value``. Only line feeds end a line."""
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+
+
+def hidden_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths below ``root`` that Spark's readers leave out for their names and that hold something.
+
+    These are files and folders whose names begin with a dot or an underscore. Only they are listed on the
+    driver, one level of folders after the other. Empty files, such as the marks of finished jobs, don't count.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    level, found = re.sub(r"([\[\]{}*?\\])", r"\\\1", root.rstrip("/")), []
+    while len(system.globStatus(path(level + "/*")) or []):
+        for status in system.globStatus(path(level + "/[_.]*")) or []:
+            if status.isDirectory() or status.getLen() > 0:
+                found.append(status.getPath().toString())
+        level += "/*"
+    return found
 
 
 def scan_text_glob(spark: SparkSession, root: str, pattern: str = "*",
@@ -30,8 +49,11 @@ def scan_text_glob(spark: SparkSession, root: str, pattern: str = "*",
     """Every line of every file under ``root``, with the file's path relative to ``root``.
 
     Columns ``file_name`` and ``value``. The file comes from the hidden ``_metadata``
-    column of the file source, so no per-file job is run.
+    column of the file source, so no per-file job is run. Spark cannot read files whose names begin
+    with a dot or an underscore; if there are any with content, this fails and names them.
     """
+    if skipped := hidden_files(spark, root):
+        raise ValueError(f"{len(skipped)} files or folders cannot be read for their names: {', '.join(skipped[:20])}")
     reader = spark.read.option("pathGlobFilter", pattern).option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from quarry.session import scratch_path, session_conf
 from quarry.operators import relational as rel
 from quarry.operators import sets
 from tests.conftest import as_multiset
@@ -54,16 +55,25 @@ def test_composite_key_needs_both(spark):
     assert sorted(tuple(r) for r in got) == [(1, "t1"), (1, "t2")]
 
 
-def test_broadcast_lookup_is_planned_as_broadcast(spark):
-    left, right = frames(spark)
-    plan = rel.join_broadcast_lookup(left, right, "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-
-
-def test_broadcast_if_small_respects_bound(spark):
-    df = spark.range(100)
-    assert rel.has_at_most(df, 100)
-    assert not rel.has_at_most(df, 99)
+def test_lookup_tables_are_broadcast_by_size_without_a_job(spark):
+    left, right = (spark.read.parquet(_stored(df)) for df in frames(spark))
+    group = "planning-only"
+    spark.sparkContext.setJobGroup(group, "no rows may be counted while a join is planned")
+    plans = [rel.join_broadcast_lookup(left, right, "k"),
+             rel.join_broadcast_anti(left, "k", rel.blocklist_frame(spark, ["a"], "k"))]
+    texts = [p._jdf.queryExecution().executedPlan().toString() for p in plans]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 0
+    spark.sparkContext._jsc.clearJobGroup()
+    assert all("BroadcastHashJoin" in text for text in texts)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        plan = rel.join_broadcast_lookup(left, right, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+
+
+def _stored(df) -> str:
+    path = scratch_path(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return path
 
 
 def test_cogroup_keeps_missing_sides_empty_and_nulls(spark):

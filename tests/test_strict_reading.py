@@ -65,3 +65,14 @@ def test_streams_take_files_with_old_stamps_after_a_restart(spark, tmp_path):
     (arriving / "late.txt").write_text("c\n")
     counts = jobs.word_count_stream(spark, str(arriving), out, str(tmp_path / "second"))
     assert sorted(map(tuple, counts.collect())) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_hidden_files_are_named_instead_of_skipped(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "x.txt").write_text("one\n")
+    (tmp_path / "_SUCCESS").write_text("")
+    assert [r["value"] for r in scan_text_glob(spark, str(tmp_path)).collect()] == ["one"]
+    (tmp_path / "a b" / "_notes.txt").write_text("two\n")
+    (tmp_path / ".kept").write_text("three\n")
+    with pytest.raises(ValueError, match=r"2 files.*\.kept.*_notes\.txt"):
+        scan_text_glob(spark, str(tmp_path))
