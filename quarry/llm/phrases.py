@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import LOWER, Texts, mix, slices
+from quarry.llm.bits import empty_table, holds, with_bits
 from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, shared_path, stored
 from quarry.session import session_conf
 
@@ -42,12 +43,6 @@ _FRESH_ROWS = 1 << 21
 _SLICE_WORDS = 1 << 17
 
 
-def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the table of bits has each key's bit set."""
-    at = keys & np.uint64(8 * len(bits) - 1)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
-
-
 class Words:
     """The words of a slice of texts as numbers, with a 0 wherever a piece ends."""
 
@@ -181,16 +176,6 @@ def _spelled(longest: int, frequent, wanted):
     return spell
 
 
-def _with_bits(bits: np.ndarray, keys: DataFrame) -> np.ndarray:
-    """Set the bits of further keys. What reaches the driver is at most the table of bits itself."""
-    slot = F.col("key").bitwiseAND(8 * len(bits) - 1)
-    cells = keys.groupBy(F.shiftright(slot, 5).cast("int").alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
-    bits = bits.copy()
-    bits.view("<u4")[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().astype(np.uint32)
-    return bits
-
-
 def _deal(texts: DataFrame, shards: int) -> DataFrame:
     """Write the keys of all words, in slices dealt to shards: ``words, shard``."""
     spark = texts.sparkSession
@@ -213,13 +198,6 @@ def _totals(spark: SparkSession, scans: list[str], least: int, shards: int) -> D
             .groupBy("key", "second").agg(F.sum("n").alias("f")).where(F.col("f") >= least))
 
 
-def _table_size(dealt: DataFrame, least: int, longest: int, most_bits: int) -> int:
-    """Bytes for a table with four bits for each phrase that could be frequent, up to 2**``most_bits`` bits."""
-    words = dealt.agg(F.sum(F.size("words"))).first()[0] or 0
-    bits = max(5, (4 * longest * words // least).bit_length())
-    return 1 << min(bits, most_bits) - 3
-
-
 def _counted(texts: DataFrame, least: int, longest: int, shards: int, most_bits: int) -> tuple[DataFrame, np.ndarray]:
     """Scan the shards in a cycle until every phrase has met each of them.
 
@@ -227,7 +205,9 @@ def _counted(texts: DataFrame, least: int, longest: int, shards: int, most_bits:
     """
     spark = texts.sparkSession
     dealt = _deal(texts, shards)
-    known, sent, scans = [np.zeros(_table_size(dealt, least, longest, most_bits), dtype=np.uint8)], [], []
+    words = dealt.agg(F.sum(F.size("words"))).first()[0] or 0
+    # Four bits for each phrase that could be frequent.
+    known, sent, scans = [empty_table(4 * longest * words // least, most_bits)], [], []
     # Phrases that the bits already held one cycle ago have been counted in full.
     while len(scans) < shards or not np.array_equal(known[-1], known[-1 - shards]):
         shard = len(scans) % shards
@@ -238,7 +218,7 @@ def _counted(texts: DataFrame, least: int, longest: int, shards: int, most_bits:
             (dealt.where(F.col("shard") == shard).select("words").mapInArrow(_counts(longest, sent[-1], before), COUNTS)
              .groupBy("key", "second").agg(F.sum("n").alias("n")).write.parquet(scans[-1]))
             # What is still being counted was counted in the last cycle only.
-            known.append(_with_bits(known[-1], _totals(spark, scans[-shards:], least, shards)))
+            known.append(with_bits(known[-1], _totals(spark, scans[-shards:], least, shards)))
         if before:
             before.destroy()
     for bits in sent:
@@ -273,7 +253,7 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     few = texts.where(F.monotonically_increasing_id() % FEW == 0)
     named = _names(few, longest, known, known).where("phrase is not null")
     missing = totals.join(named, ["key", "second"], "left_anti")
-    rest = _names(texts, longest, known, _with_bits(np.zeros_like(known), missing))
+    rest = _names(texts, longest, known, with_bits(np.zeros_like(known), missing))
     # A phrase may be named twice, as the table of bits can ask for more than is missing.
     names = named.union(rest.where("phrase is not null")).drop("total").distinct()
     return (names.join(totals, ["key", "second"]).select("lang", "words", "phrase", "f"),

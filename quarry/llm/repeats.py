@@ -21,10 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, gram_hashes, slices
-from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, rows_of, stored
+from quarry.llm.bits import empty_table, holds, with_bits
+from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
 PASSAGE_WORDS = 50
 SUFFIX_WORDS = 31
+#: Bits for each matched suffix in the table that tasks receive, and the table's greatest size as a power of two.
+MATCH_BITS = 32
+MOST_BITS = 27
 
 
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
@@ -62,20 +66,20 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int, suffix: int) -> I
             at = minimisers(keys, valid, passage - suffix + 1)
             yield pa.record_batch({
                 "key": keys[at].view(np.int64),
-                "doc_id": batch.column(0).take(pa.array(owner[at] + texts.first)),
-                "word": (at - first[owner[at]]).astype(np.int32)})
+                "doc_id": batch.column(0).take(pa.array(owner[at] + texts.first))})
 
 
-def _passages(batches: Iterator[pa.RecordBatch], passage: int, suffix: int) -> Iterator[pa.RecordBatch]:
-    """Every passage of the full length that holds one of the matched suffixes' beginnings."""
+def _passages(batches: Iterator[pa.RecordBatch], passage: int, suffix: int, matched) -> Iterator[pa.RecordBatch]:
+    """Every passage of the full length that holds the beginning of a suffix whose bit ``matched`` has set."""
     reach = passage - suffix
     for batch in batches:
         for texts in slices(batch.column(1)):
+            keys, valid, *_ = _grams(texts, suffix)
+            at = minimisers(keys, valid, reach + 1)
+            at = at[holds(matched.value, keys[at])]
             keys, valid, owner, starts, ends, first = _grams(texts, passage)
-            if not len(keys):
+            if not len(at) or not len(keys):
                 continue
-            places = batch.column(2).slice(texts.first, len(texts))
-            at = places.flatten().to_numpy() + np.repeat(first[:-1], places.value_lengths().to_numpy())
             near = np.zeros(len(starts) + 1, dtype=np.int32)
             np.add.at(near, np.maximum(at - reach, 0), 1)
             np.add.at(near, at + 1, -1)
@@ -118,18 +122,19 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
     Other columns are ignored, whatever their names.
     """
     docs = on_workers(documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
-    suffixes = stored(docs.mapInArrow(lambda b: _suffixes(b, passage, suffix), "key long, doc_id long, word int"),
-                      "suffixes", SMALL_BATCHES)
-
     def shared(rows):
         found = rows.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
         return found.where("a < b").select("key", F.col("a").alias("first_doc"))
 
-    matched = stored(suffixes.join(shared(suffixes), "key", "left_semi").groupBy("doc_id").agg(
-        F.collect_list("word").alias("words")), "matched")
-    passages = stored(on_workers(rows_of(docs, matched).select("doc_id", "text", "words")).mapInArrow(
-        lambda b: _passages(b, passage, suffix), "key long, doc_id long, word int, start long, end long"),
-        "passages", PRUNE_TEXTS)
+    # Texts are read twice, but never shuffled: a table of bits tells each task which suffixes have a match.
+    suffixes = docs.mapInArrow(lambda b: _suffixes(b, passage, suffix), "key long, doc_id long")
+    matches = stored(shared(suffixes).select("key"), "matched-suffixes", SMALL_BATCHES)
+    bits = with_bits(empty_table(MATCH_BITS * matches.count(), MOST_BITS), matches)
+    matched = docs.sparkSession.sparkContext.broadcast(bits)
+    passages = stored(docs.mapInArrow(
+        lambda b: _passages(b, passage, suffix, matched), "key long, doc_id long, word int, start long, end long"),
+        "passages", SMALL_BATCHES)
+    matched.destroy()
     marked = passages.join(shared(passages), "key").withColumn("original", F.col("doc_id") == F.col("first_doc"))
     return marked.groupBy("doc_id", "original").agg(
         F.sort_array(F.collect_list(F.struct("word", "start", "end", "first_doc"))).alias("rows")).mapInArrow(
