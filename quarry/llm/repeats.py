@@ -27,7 +27,7 @@ from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 PASSAGE_WORDS = 50
 SUFFIX_WORDS = 31
 #: Bits for each matched suffix in the table that tasks receive, and the table's greatest size as a power of two.
-MATCH_BITS = 32
+MATCH_BITS = 512
 MOST_BITS = 27
 
 
