@@ -16,25 +16,30 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import feedback, gauges, kv, retail, staff, text, topics, weather
+from quarry.plans import audit, customers, feedback, gauges, kv, retail, staff, text, topics, weather
 from quarry.session import build_session
 from quarry.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    "broken_references": audit.broken_references,
     "cogroup_staff_pay": staff.cogroup_staff_pay,
+    "customer_retention": customers.customer_retention,
     "daily_station_extremes": weather.daily_station_extremes,
     "dedup_order_items": retail.dedup_order_items,
     "dedup_storm_readings": weather.dedup_storm_readings,
+    "department_rosters": staff.department_rosters,
     "direct_reports": staff.direct_reports,
     "distinct_words_estimate": text.distinct_words_estimate,
     "even_order_lines": retail.even_order_lines,
+    "exchange_daily_series": gauges.exchange_daily_series,
     "exchange_monthly_average": gauges.exchange_monthly_average,
     "exchange_rates_permissive_scan": gauges.exchange_rates_permissive_scan,
     "feedback_date_routing": feedback.feedback_date_routing,
     "feedback_rating_by_month": feedback.feedback_rating_by_month,
     "feedback_records": feedback.feedback_records,
+    "gauge_agreement": gauges.gauge_agreement,
     "gauge_epoch_years": gauges.gauge_epoch_years,
     "gauge_yearly_means": gauges.gauge_yearly_means,
     "keyword_line_counts": text.keyword_line_counts,
@@ -55,6 +60,7 @@ JOBS: dict[str, Job] = {
     "order_unit_labels": retail.order_unit_labels,
     "partition_profile": retail.order_items_partition_profile,
     "people_across_sources": staff.people_across_sources,
+    "people_misspelt_names": staff.people_misspelt_names,
     "price_with_tax": retail.price_with_tax_job,
     "product_revenue": retail.product_revenue,
     "products_bought_together": retail.products_bought_together,
@@ -63,8 +69,10 @@ JOBS: dict[str, Job] = {
     "quantity_price_frequency": retail.quantity_price_frequency,
     "ranked_word_count": text.ranked_word_count,
     "readings_left_join_stations": weather.readings_left_join_stations,
+    "readings_nearest_station": weather.readings_nearest_station,
     "salaries_right_join_employees": staff.salaries_right_join_employees,
     "salary_mean_udaf": staff.salary_mean_udaf,
+    "skilled_strangers": staff.skilled_strangers,
     "skills_name_join": staff.skills_name_join,
     "sparse_fields_fill_zero": topics.sparse_fields_fill_zero,
     "staff_cost_rollup": staff.staff_cost_rollup,
@@ -72,6 +80,7 @@ JOBS: dict[str, Job] = {
     "staff_threeway_join": staff.staff_threeway_join,
     "state_monthly_temperature": weather.state_monthly_temperature,
     "station_direction_sets": weather.station_direction_sets,
+    "station_hot_spells": weather.station_hot_spells,
     "station_names_fold_by_length": weather.station_names_fold_by_length,
     "station_temperature_median_approx": weather.station_temperature_median_approx,
     "station_temperature_stats": weather.station_temperature_stats,
@@ -80,7 +89,10 @@ JOBS: dict[str, Job] = {
     "stations_json_export": weather.stations_json_export,
     "storm_station_enrich": weather.storm_station_enrich,
     "subtotal_view_filter": retail.subtotal_view_filter,
+    "table_load_audit": audit.table_load_audit,
+    "team_payroll_rollup": staff.team_payroll_rollup,
     "technology_name_lists": staff.technology_name_lists,
+    "text_search_index": text.text_search_index,
     "text_size_totals": text.text_size_totals,
     "top_order_lines_by_subtotal": retail.top_order_lines_by_subtotal,
     "top_products_by_revenue": retail.top_products_by_revenue,
@@ -89,6 +101,8 @@ JOBS: dict[str, Job] = {
     "topic_hits_by_topic": topics.topic_hits_by_topic,
     "topic_hits_per_file": topics.topic_hits_per_file,
     "topic_maps_excluding_self": topics.topic_maps_excluding_self,
+    "units_by_product": retail.units_by_product,
+    "user_sessions": customers.user_sessions,
     "user_topic_sets": topics.user_topic_sets,
     "word_count": text.word_count,
     "word_count_blocklist": text.word_count_blocklist,
@@ -107,6 +121,8 @@ STREAMS: dict[str, StreamJob] = {
         spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
     "storm_ingest": lambda spark, src, out, ckpt, n: streams.storm_ingest_stream(
         spark, src, weather.STORM_SCHEMA, out, ckpt, max_files_per_trigger=n),
+    "delivery_ingest": lambda spark, src, out, ckpt, n: streams.delivery_ingest_stream(
+        spark, src, weather.DELIVERY_SCHEMA, out, ckpt, max_files_per_trigger=n),
     "topic_ingest": lambda spark, src, out, ckpt, n: streams.topic_ingest_stream(
         spark, src, out, ckpt, max_files_per_trigger=n),
 }
