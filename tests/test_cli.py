@@ -9,7 +9,8 @@ from quarry.session import scratch_path
 def test_list_names_every_job(capsys):
     assert cli.main(["list"]) == 0
     out = capsys.readouterr().out.splitlines()
-    assert len(out) == len(cli.JOBS) and out[0].startswith("cogroup_staff_pay: ")
+    assert [line.split(": ")[0] for line in out] == sorted(cli.JOBS)
+    assert all(line.split(": ", 1)[1] for line in out)
 
 
 def test_run_writes_parquet(spark, sf001):
