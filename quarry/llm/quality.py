@@ -10,6 +10,10 @@ distinct gram and context and is sent to every task.
 A document's perplexity is compared with those of its language: far above the usual range lies
 garbled text, far below it text that repeats itself.
 
+Each text is judged by what the others hold: a gram counts as often as it occurs outside the text
+that holds most of it. One that a single text holds is new to the model, so garbled texts never
+make themselves familiar, however few or many there are.
+
 A text that occurs often would look more familiar than all others and shift the usual range.
 Copies and near copies therefore share the weight of one document, in the model and in the range.
 """
@@ -24,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import IS_WORD, Texts, gram_hashes, mix, slices
+from quarry.llm.bits import empty_table, holds, with_bits
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
 ORDER = 5
@@ -35,6 +40,9 @@ MAX_REPEAT_PERCENT = 50
 SHINGLE_BYTES = 24
 #: Keys by which a text finds its copies. A near copy escapes only if its changes hit all of them.
 COPY_KEYS = 4
+#: Bits for each copied text in the table that tells tasks which texts may have copies, and most bits in all (16 MB).
+COPIED_BITS = 16
+MOST_BITS = 27
 #: Characters whose number is reported as symbols.
 SYMBOLS = b"#*$%&|<>"
 
@@ -98,38 +106,73 @@ def copied_texts(texts: DataFrame) -> DataFrame:
     return stored(keyed.join(shared, ["k", "key"]).groupBy("code").agg(F.max("copies").alias("copies")), "copies")
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The task's own counts of all 5-grams, merged whenever many have gathered.
+def text_grams(texts: Texts, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 5-grams of each text: gram, weighted count and plain count. None reaches into the next text."""
+    codes = gram_codes(texts.data, ORDER)
+    own = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(texts.offsets))
+    inside = own[:len(codes)] == own[len(own) - len(codes):]
+    keys, n = np.unique((own[:len(codes)] << np.uint64(8 * ORDER) | codes)[inside], return_counts=True)
+    return keys & np.uint64((1 << 8 * ORDER) - 1), n * weights[keys >> np.uint64(8 * ORDER)], n
 
-    Rows hold a text and the number of its copies, by which its counts are divided.
-    """
-    grams, counts, fresh = [], [], 0
 
-    def merged():
-        gram, at = np.unique(np.concatenate(grams), return_inverse=True)
-        return gram, np.bincount(at, weights=np.concatenate(counts))
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each gram once, with the sum of its counts and the largest count in one text."""
+    gram, n, most = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.diff(gram, prepend=~gram[:1]))
+    if not len(first):
+        return gram, n, most
+    return gram[first], np.add.reduceat(n[order], first), np.maximum.reduceat(most[order], first)
+
 
+def _counts(batches: Iterator[pa.RecordBatch], copied=None) -> Iterator[pa.RecordBatch]:
+    """The task's own counts of all 5-grams, merged whenever many have gathered.
+
+    Rows hold a text's code, the text and its weight. Texts that ``copied`` may hold are left out.
+    """
+    parts, fresh = [], 0
     for batch in batches:
-        for texts in slices(batch.column(0)):
-            copies = batch.column(1).slice(texts.first, len(texts)).to_numpy()
-            codes = gram_codes(texts.data, ORDER)
-            if (copies == 1).all():
-                gram, count = np.unique(codes, return_counts=True)
-            else:
-                gram, at = np.unique(codes, return_inverse=True)
-                count = np.bincount(at, weights=np.repeat(1 / copies, np.diff(texts.offsets))[:len(codes)])
-            grams.append(gram)
-            counts.append(count)
-            fresh += len(gram)
+        if copied is not None:
+            batch = batch.filter(pa.array(~_may_be_copied(batch, copied)))
+        for texts in slices(batch.column(1)):
+            parts.append(text_grams(texts, batch.column(2).slice(texts.first, len(texts)).to_numpy()))
+            fresh += len(parts[-1][0])
             if fresh > 1 << 22:
-                gram, count = merged()
-                grams, counts, fresh = [gram], [count], 0
-                if len(gram) > 1 << 21:
-                    yield pa.record_batch({"gram": gram.view(np.int64), "n": count})
-                    grams, counts = [], []
-    if grams:
-        gram, count = merged()
-        yield pa.record_batch({"gram": gram.view(np.int64), "n": count})
+                parts, fresh = [_added_up(parts)], 0
+                if len(parts[0][0]) > 1 << 21:
+                    yield _gram_rows(*parts.pop())
+    if parts:
+        yield _gram_rows(*_added_up(parts))
+
+
+def _gram_rows(gram: np.ndarray, n: np.ndarray, most: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"gram": gram.view(np.int64), "n": n, "most": most})
+
+
+def _may_be_copied(batch: pa.RecordBatch, copied) -> np.ndarray:
+    return holds(copied.value, batch.column(0).to_numpy().view(np.uint64))
+
+
+def gram_counts(texts: DataFrame, copied: DataFrame) -> DataFrame:
+    """How often each 5-gram occurs outside the text that holds most of it: ``gram`` and ``n``, none of them 0.
+
+    ``texts`` holds ``code`` and ``text``; ``copied`` is that of ``copied_texts``. Most texts are
+    counted where they are read. Only those that a small table of bits takes for copied are shuffled,
+    equal ones as one row, to divide their counts by their copies.
+    """
+    bits = with_bits(empty_table(COPIED_BITS * copied.count(), MOST_BITS), copied.select(F.col("code").alias("key")))
+    bits = texts.sparkSession.sparkContext.broadcast(bits)
+    texts = on_workers(texts.select("code", "text"))
+    grouped = texts.mapInArrow(
+        lambda batches: (b.filter(pa.array(_may_be_copied(b, bits))) for b in batches), "code long, text string",
+    ).groupBy("code").agg(F.first("text").alias("text"), F.count("*").alias("rows"))
+    weighted = grouped.join(copied, "code", "left").select(
+        "code", "text", (F.col("rows") / F.coalesce("copies", "rows")).alias("weight"))
+    schema = "gram long, n double, most long"
+    counts = texts.withColumn("weight", F.lit(1.0)).mapInArrow(lambda b: _counts(b, bits), schema).unionByName(
+        weighted.mapInArrow(_counts, schema))
+    return counts.groupBy("gram").agg((F.round(F.sum("n")).cast("long") - F.max("most")).alias("n")).where("n > 0")
 
 
 def _order(counts: DataFrame, lower: DataFrame | None, n: int) -> DataFrame:
@@ -155,15 +198,12 @@ def _order(counts: DataFrame, lower: DataFrame | None, n: int) -> DataFrame:
         "gram", "context", "left", (own + F.col("left") * F.col("q")).alias("p"))
 
 
-def character_model(texts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Count a table of ``text`` and ``copies``; per order, shortest first, four arrays.
+def character_model(counts: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The model that follows from a stored table of 5-gram counts. Per order, shortest first, four arrays.
 
-    A text counts as one divided by its copies, but a gram that occurs at all counts once at least.
     Sorted grams with log probabilities, and sorted contexts with the log of the share that the
     context leaves to the next shorter gram.
     """
-    counts = stored(on_workers(texts).mapInArrow(_counts, "gram long, n double").groupBy("gram").agg(
-        F.greatest(F.lit(1), F.round(F.sum("n")).cast("long")).alias("n")), "grams", SMALL_BATCHES)
     by_order = {ORDER: counts}
     for n in range(ORDER - 1, 0, -1):
         by_order[n] = by_order[n + 1].groupBy(
@@ -276,17 +316,18 @@ def quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document fails the base rules with fewer than 50 words, or when more than half of its words
     lie in three-word windows that occur again in it. It is kept if it passes them and its
     perplexity lies within its language's band, which reaches ``band`` quartile distances beyond
-    the quartiles of all its documents that pass the base rules. Copies and near copies together
+    the quartiles of all its documents that pass the base rules, and further where these are few. Copies and near copies together
     weigh as much as one document in the model and the quartiles, and each is judged like any
-    other. Null languages form a group of their own. Null texts count as empty: no words, no perplexity. Repeated rows stay repeated,
-    and an empty table gives an empty result. Other columns are ignored, whatever their names.
+    other. Null languages form a group of their own. Null texts count as empty: no words, no
+    perplexity. Repeated rows stay repeated, and an empty table gives an empty result. Other columns
+    are ignored, whatever their names.
     """
     docs = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                             F.col(text_col).alias("text"), F.xxhash64(text_col).alias("code"))
     copied = copied_texts(docs)
-    copies = F.coalesce("copies", F.lit(1)).alias("copies")
-    model = documents.sparkSession.sparkContext.broadcast(
-        character_model(docs.join(copied, "code", "left").select("text", copies)))
+    copies = F.coalesce("copies", F.lit(1))
+    counts = stored(gram_counts(docs, copied), "grams", SMALL_BATCHES)
+    model = documents.sparkSession.sparkContext.broadcast(character_model(counts))
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(on_workers(docs).mapInArrow(
@@ -298,8 +339,9 @@ def quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Rounded, a language has some ten thousand different values at most, however many documents.
     weight = F.greatest(F.lit(1), F.round((1 << 20) / copies).cast("long"))
     quartiles = scored.where("not base_failed").join(copied, "code", "left").groupBy("lang").agg(
-        F.percentile(F.round("loss", 4), [0.25, 0.75], weight).alias("q"))
-    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01)) * band
+        F.percentile(F.round("loss", 4), [0.25, 0.75], weight).alias("q"), F.sum(1 / copies).alias("documents"))
+    # Few documents tell little about what is usual: one leaves a whole unit open, a hundred a hundredth.
+    spread = (F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01)) + 1 / F.col("documents")) * band
     # Stored, its size is known, so Spark can send it to the tasks and a common language stays spread out.
     bands = stored(quartiles.select(
         "lang", (F.col("q")[0] - spread).alias("lo"), (F.col("q")[1] + spread).alias("hi")), "bands")
