@@ -47,7 +47,8 @@ class ByteTokenizer:
         self.special = re.compile("(" + "|".join(map(re.escape, self.table.special)) + ")")
 
     def encode_all(self, chunks: list[str]) -> list[bytes]:
-        found = [PRETOKEN.findall(c) for c in chunks]
+        # A plain word is one piece, with or without the space before it.
+        found = [[c] if c.isascii() and c.removeprefix(" ").isalpha() else PRETOKEN.findall(c) for c in chunks]
         ids, first = self.table.encode([p.encode() for pieces in found for p in pieces])
         at = (4 * first[np.cumsum([0, *map(len, found)])]).tolist()
         data = ids.astype("<u4").tobytes()
