@@ -46,8 +46,6 @@ class PieceCodec:
         self.silent = {i for i in range(len(self.pieces)) if source.is_control(i)}
         self.end_id = source.eos_id()
         self.finder = ahocorasick.Automaton()
-        #: For every beginning of a piece, the length of the longest piece that it starts with.
-        self.longest: dict[str, int] = {}
         #: For every piece, the length of the longest shorter piece that it starts with.
         self.shorter: dict[str, int] = {}
         self.bigrams: set[str] = set()
@@ -59,7 +57,6 @@ class PieceCodec:
                 if piece[:n] in self.ids:
                     self.shorter[piece[:n]] = best
                     best = n
-                self.longest[piece[:n]] = best
         self.finder.make_automaton()
         self.adjacent: dict[tuple[str, str], bool] = {}
         #: Of every word met: its ids in decimal, and its decoded text.
@@ -92,12 +89,14 @@ class PieceCodec:
         """The pieces of a word; characters outside the vocabulary stand alone."""
         if word in self.ids and self.merge(list(word)) == [word]:
             return [word]
-        found, failed, at, length = [], 0, 0, self.match(word, 0)
+        longest = self.matches(word)
+        failed = bytearray(len(word) // 8 + 1)      # one bit for each position
+        found, at, length = [], 0, longest[0]
         last, known = "", self.adjacent.get
         while at < len(word):
             while length:
-                piece = word[at:at + length]
-                if not (failed and failed >> (at + length) & 1) and (
+                piece, to = word[at:at + length], at + length
+                if not failed[to >> 3] >> (to & 7) & 1 and (
                         not last or known((last, piece)) or self.fits(last, piece)):
                     break
                 length = self.shorter[piece]
@@ -105,14 +104,14 @@ class PieceCodec:
                 found.append(piece)
                 last = piece
                 at += length
-                length = self.match(word, at)
-            elif not self.longest.get(word[at]) and word[at] not in self.ids:
+                length = longest[at]
+            elif word[at] not in self.ids:
                 last = word[at]     # no piece starts here, so nothing merges across either
                 found.append(last)
                 at += 1
-                length = self.match(word, at)
+                length = longest[at]
             elif found:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
                 last = found[-1] if found else ""
                 at -= len(piece)
@@ -121,10 +120,12 @@ class PieceCodec:
                 return self.merge(list(word))
         return found
 
-    def match(self, word: str, at: int) -> int:
-        """Length of the longest piece that matches from a position on."""
-        rest = word[at:]
-        return self.longest.get(rest[:self.finder.longest_prefix(rest)], 0)
+    def matches(self, word: str) -> list[int]:
+        """For every position, and the word's end, the length of the longest piece that begins there."""
+        longest = [0] * (len(word) + 1)
+        for end, length in self.finder.iter(word):      # in order of their ends: longer ones come later
+            longest[end + 1 - length] = length
+        return longest
 
     def word_ids(self, word: str) -> list[int]:
         ids = []

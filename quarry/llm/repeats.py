@@ -1,14 +1,16 @@
-"""Passages of 50 or more words that occur in several documents, found with a sparse suffix array.
+"""Passages of 50 or more words that occur in several documents, found from sparse suffixes.
 
-A suffix array of all words of a corpus is too large to sort. It is enough to keep the suffixes
-that begin at minimisers: among every 20 neighbouring positions, the one whose next 31 words have
+The suffixes at all words of a corpus are too many to compare. It is enough to keep those that
+begin at minimisers: among every 20 neighbouring positions, the one whose next 31 words have
 the smallest hash. The choice depends on the words alone, so a passage of 50 words is entered at
-the same word in every document that holds it, with 31 words of the passage still ahead. Sorting
-the suffixes by those words puts the occurrences next to each other.
-
-Each match is then extended to the left and right. For every passage of exactly 50 words around a
-match, all occurrences are compared by hash; passages that recur elsewhere are joined to spans.
-The first occurrence, by document id and position, counts as the original.
+the same word in every document that holds it, with 31 words of the passage still ahead.
+
+Suffixes that begin with the same 31 words are found by a hash of these words. To sort the suffixes and
+compare neighbours would lose passages: the neighbour that agrees longest to the right may differ
+on the left, where a suffix further off agrees. So every passage of exactly 50 words around a
+matched suffix is compared with all others, again by hash, and those that recur are joined to
+spans. No group of equal passages has to fit into one task. The first occurrence, by document id
+and position, counts as the original.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import on_workers, shared_path, stored
@@ -130,15 +130,20 @@ def reachable(offset: np.ndarray, successor: np.ndarray, start: int) -> np.ndarr
 
 
 def _chain(rows: pd.DataFrame) -> pd.DataFrame:
-    """The true records of one file, from the index rows of its pieces."""
+    """The true records of one file, from the index rows of its pieces.
+
+    Further pieces of records that are not whole follow, with the ``offset`` of their record.
+    """
     rows = rows.sort_values(["block", "place"], ignore_index=True)
     # A piece follows its marker; the first one of a file, before any marker, is empty.
-    offset = np.concatenate([[0], np.cumsum(rows["size"].to_numpy() + len(MARKER))[:-1]])
+    begin = np.concatenate([[0], np.cumsum(rows["size"].to_numpy() + len(MARKER))[:-1]])
     size = rows["record_size"].to_numpy()
-    kept = reachable(offset, np.where(size >= 0, offset + size + len(MARKER), -1), len(MARKER))
-    rows["offset"] = offset
-    rows["end"] = offset + size
-    return rows[kept].drop(columns=["place", "size", "record_size"])
+    kept = reachable(begin, np.where(size >= 0, begin + size + len(MARKER), -1), len(MARKER))
+    record = np.maximum.accumulate(np.where(kept, np.arange(len(rows)), -1))
+    inside = (record >= 0) & ~rows["whole"].to_numpy()[record] & (begin < begin[record] + size[record])
+    rows["is_record"] = kept
+    rows["offset"] = begin[record]
+    return rows[kept | inside].drop(columns=["size", "record_size"])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -150,13 +155,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     pieces = on_workers(_pieces(spark, path))
     index = stored(pieces.mapInArrow(_candidates, _CANDIDATE_SQL), "warc-index")
     # Index rows are small, and a file has a bounded number of records.
-    records = stored(index.groupBy("file").applyInPandas(
-        _chain, "file string, block long, whole boolean, record_id string, record_type string, refers_to string, "
-                "stated_digest string, stated_bytes long, content_bytes long, digest string, offset long, end long"),
-        "warc-records")
-    broken = records.where("not whole").select("file", "offset", "end", "content_bytes")
+    chained = stored(index.groupBy("file").applyInPandas(
+        _chain, "file string, block long, place long, whole boolean, record_id string, record_type string, "
+                "refers_to string, stated_digest string, stated_bytes long, content_bytes long, digest string, "
+                "is_record boolean, offset long"), "warc-records")
+    records = chained.where("is_record")
+    broken = records.where("not whole AND content_bytes >= 0").select("file", "offset", "content_bytes")
     if not broken.isEmpty():
-        records = records.join(_joined(pieces, index, broken), ["file", "offset"], "left").withColumn(
+        parts = chained.select("file", "block", "place", "offset").join(broken, ["file", "offset"])
+        records = records.join(_joined(pieces, parts), ["file", "offset"], "left").withColumn(
             "digest", F.coalesce("digest", "joined"))
     page = F.regexp_extract(F.col("record_id"), r"(-?\d+)>$", 1).cast("long")
     revisit = F.col("record_type") == "revisit"
@@ -166,15 +173,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         "record_type", F.regexp_extract("refers_to", r"(-?\d+)>$", 1).try_cast("long").alias("refers_to"))
 
 
-def _joined(pieces: DataFrame, index: DataFrame, broken: DataFrame) -> DataFrame:
-    """Digests of payloads that hold markers, from all the pieces between a record's start and end."""
-    blocks = index.groupBy("file", "block").agg(F.sum(F.col("size") + len(MARKER)).alias("bytes"))
-    before = F.sum("bytes").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("file", "block", F.coalesce(before, F.lit(0)).alias("before"))
+def _joined(pieces: DataFrame, parts: DataFrame) -> DataFrame:
+    """Digests of payloads that hold markers, from all their pieces: ``parts`` names each piece's record."""
     placed = pieces.mapInArrow(_placed, "file string, block long, place long, piece binary")
-    placed = placed.join(blocks, ["file", "block"]).select("file", (F.col("before") + F.col("place")).alias("at"), "piece")
-    inside = placed.join(broken, "file").where("at >= offset and at < end")
-    return inside.groupBy("file", "offset").applyInPandas(_digest, "file string, offset long, joined string")
+    return placed.join(parts, ["file", "block", "place"]).groupBy("file", "offset").applyInPandas(
+        _digest, "file string, offset long, joined string")
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +195,7 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _digest(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("at")
+    rows = rows.sort_values(["block", "place"])
     data = MARKER.encode().join(rows["piece"])
     begin = data.find(b"\r\n\r\n") + 4
     payload = data[begin:begin + int(rows["content_bytes"].iloc[0])]
