@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "gauge_agreement": gauges.gauge_agreement,
     "gauge_epoch_years": gauges.gauge_epoch_years,
     "gauge_yearly_means": gauges.gauge_yearly_means,
+    "keyword_in_context": text.keyword_in_context,
     "keyword_line_counts": text.keyword_line_counts,
     "keyword_lines": text.keyword_lines,
     "keyword_tokens": text.keyword_tokens,

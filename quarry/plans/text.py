@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
 from quarry.operators.aggregates import count_rows
-from quarry.operators.search import inverted_index
+from quarry.operators.search import inverted_index, mentions_in_context
 from quarry.operators.profile import cache_reuse
 from quarry.plans.common import output_path
 from quarry.session import load
@@ -218,3 +218,24 @@ SELECT word, COUNT(*) AS n_files,
        string_agg(file_name || ':' || n, ' ' ORDER BY n DESC, encode(file_name)) AS files
 FROM n GROUP BY word
 """
+
+
+def keyword_in_context(spark: SparkSession, root: str, keyword: str = KEYWORD.lower(), around: int = 5) -> DataFrame:
+    """Every mention of the keyword, in any case, with the five words before and after it in its file."""
+    return mentions_in_context(text_lines(spark, root), keyword, "file_name", "line_no", "line_id", "value", around)
+
+
+KEYWORD_IN_CONTEXT_SQL = r"""
+WITH lines AS (
+  SELECT *, list_filter(string_split(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ' '),
+                        lambda w: w <> '') AS words
+  FROM text_lines),
+w AS (SELECT line_id, file_name, line_no, UNNEST(words) AS word, generate_subscripts(words, 1) AS word_no FROM lines),
+c AS (
+  SELECT *, string_agg(word, ' ') OVER (f ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS before,
+         string_agg(word, ' ') OVER (f ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING) AS after
+  FROM w WINDOW f AS (PARTITION BY file_name ORDER BY line_no, line_id, word_no))
+SELECT line_id, CAST(word_no AS INTEGER) AS word_no, file_name, COALESCE(before, '') AS before, word,
+       COALESCE(after, '') AS after
+FROM c WHERE contains(lower(word), 'quarkbase')
+"""

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from quarry.operators.audit import load_audit
-from quarry.operators.search import inverted_index
+from quarry.operators.search import inverted_index, mentions_in_context
 from quarry.operators.series import carry_forward, every_day
 from quarry.operators.similar import one_edit_apart
 from quarry.operators.spatial import nearest
@@ -88,3 +88,22 @@ def test_search_index_in_segments(spark, segment):
     table = spark.createDataFrame([*lines, (None, "the"), ("f 1", None)], "file string, line string").repartition(3)
     found = inverted_index(table, "file", "line", segment).collect()
     assert {r["word"]: (r["n_files"], r["files"]) for r in found} == want
+
+
+@pytest.mark.parametrize("stretch_lines", [1, 3, 4096])
+def test_mentions_in_context_equal_a_loop(spark, stretch_lines):
+    """Short, empty and NULL lines, equal line numbers, and a NULL file name."""
+    rng = random.Random(stretch_lines)
+    rows = [(i, rng.choice(["a", "b", None]), rng.randint(1, 60), rng.choice(
+        [None, "", " \t", " ".join(rng.choices(["x", "Key", "(KEYS)", "", "y\tz", "é", str(i)], k=rng.randint(1, 9)))]))
+        for i in range(300)]
+    want = []
+    for name in ("a", "b", None):
+        text = [(i, k + 1, w) for i, _, _, value in sorted((r for r in rows if r[1] == name), key=lambda r: (r[2], r[0]))
+                for k, w in enumerate(w for w in (value or "").strip("".join(map(chr, range(33)))).split(" ") if w)]
+        want += [(i, k, name, " ".join(w for *_, w in text[max(0, at - 5):at]), word,
+                  " ".join(w for *_, w in text[at + 1:at + 6])) for at, (i, k, word) in enumerate(text) if "key" in word.lower()]
+    lines = spark.createDataFrame(rows, "id long, file string, no int, value string")
+    found = mentions_in_context(lines, "kEy", "file", "no", "id", "value", stretch_lines=stretch_lines)
+    assert found.columns == ["id", "word_no", "file", "before", "word", "after"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)

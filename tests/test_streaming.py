@@ -132,3 +132,27 @@ def test_a_reading_is_kept_once_however_late_its_copy_comes(spark):
             table = jobs.delivery_ingest_stream(spark, folder, DELIVERY_SCHEMA, out, ckpt, max_files_per_trigger=2)
         results.append(sorted((r["reading_id"], r["delivery_id"], r["temperature"], r["station_id"]) for r in table.collect()))
     assert results == [[(7, 1, 10, None), (8, 3, 30, None), (9, 6, 60, None), (10, 9, 90, None)]] * 3
+
+
+def test_storm_ingest_repeats_no_rows_when_a_written_batch_was_not_committed(spark):
+    """Readings made up for the test; some files and rows are delivered twice and stay as delivered."""
+    from quarry.plans.weather import STORM_SCHEMA
+
+    folder, out, ckpt = (scratch_path(spark, p) for p in ("iin", "iout", "ickpt"))
+
+    def deliver(*numbers):
+        for n in numbers:
+            _write(folder, f"d/{n}.csv", [f"{i},{n}" + "," * 12 for i in (n, n, n + 100)])
+
+    deliver(1, 2, 3)
+    jobs.storm_ingest_stream(spark, folder, STORM_SCHEMA, out, ckpt, max_files_per_trigger=1)
+    # The job stopped after its last batch was written, but before the batch was noted as done.
+    commits = os.path.join(ckpt.removeprefix("file:"), "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    deliver(4, 5)
+    table = jobs.storm_ingest_stream(spark, folder, STORM_SCHEMA, out, ckpt, max_files_per_trigger=2)
+    assert Counter((r["reading_id"], r["station_id"]) for r in table.collect()) == Counter(
+        (i, n) for n in range(1, 6) for i in (n, n, n + 100))
