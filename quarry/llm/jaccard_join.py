@@ -14,11 +14,15 @@ document just below the next band joins in that one too.
 * A part shared by few classes yields pairs, kept if they share as many parts as similar sets
   must. A part shared by many classes (a passage found everywhere, or a large group of near
   copies) yields no pairs; the sketch is long enough for a document to do without some parts.
-* Classes with too many such common parts are grouped by them instead.
+* Classes with too many such common parts are joined by their rarest shingles instead. Of two similar
+  sets, each holds a common shingle among its rarest fifth. A set with more shingles of its own than
+  may differ drops out there, so quoting a common passage brings no documents together.
 
 The candidates form families, which are cut into tiles. A tile holds the full sets of its
 members; it compares long bit sketches first, then verifies exactly, and returns only a
-spanning forest of the links, never all pairs of a group.
+spanning forest of the links, never all pairs of a group. Large families are dealt into tiles
+twice at random, which ties nearly all that belongs together; only what is still apart from a
+family's largest group is then compared with all the rest.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ from pyspark.sql import functions as F
 from quarry.llm.arrays import Texts, gram_hashes, mix, slices
 from quarry.llm.components import components
 from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, rows_of, stored
-from quarry.llm.tiles import block_pairs, find
+from quarry.llm.tiles import find
 
 WORDS = 5
 PERCENT = 80
@@ -161,6 +165,32 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "family": batch.column(2).slice(texts.first, len(texts))})
 
 
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in slices(batch.column(1)):
+            yield pa.record_batch({
+                "doc_id": batch.column(0).slice(texts.first, len(texts)),
+                "shingles": pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))})
+
+
+def rarest_shared(documents: DataFrame, percent: int) -> DataFrame:
+    """Each set's rarest shingles that other sets hold too: ``doc_id`` and ``shingle``.
+
+    Any two similar sets of the table have one of these in common. From the rarest on, as many are
+    taken as may be missing in a similar set and one more; those that no other set holds count
+    among them but are left out.
+    """
+    lists = on_workers(documents).mapInArrow(_shingle_lists, "doc_id long, shingles array<long>")
+    rows = stored(lists.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
+                  "shingles", PRUNE_TEXTS)
+    held = rows.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    wanted = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))
+    return (rows.join(held, "shingle").groupBy("doc_id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+            .where(wanted > 0)
+            .select("doc_id", F.explode(F.slice("shared", F.lit(1), wanted.cast("int"))["shingle"]).alias("shingle")))
+
+
 def _parity(sets: list[np.ndarray]) -> np.ndarray:
     bits = np.empty((len(sets), SKETCH_BITS), dtype=np.float32)
     for row, shingles in zip(bits, sets, strict=True):
@@ -195,6 +225,46 @@ def verify_tile(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(forest, columns=["x", "y"], dtype="int64")
 
 
+def spanning_links(sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """Links that connect all similar sets of each family, directly or over others: ``x`` and ``y``.
+
+    ``sets`` is a stored table of ``doc_id``, ``shingles`` and ``family``.
+    """
+    def verified(rows: DataFrame) -> DataFrame:
+        return stored(rows.groupBy("family", "a", "b").applyInPandas(
+            lambda tile: verify_tile(tile, percent), "x long, y long"), "links")
+
+    def dealt(rows: DataFrame, deal: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col("blocks")).cast("int")
+        return verified(rows.select("doc_id", "shingles", "family", *(block.alias(c) for c in ("block", "a", "b"))))
+
+    blocks = stored(sets.groupBy("family").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")), "blocks")
+    links = dealt(sets.join(blocks, "family"), 0)
+    if blocks.where("blocks > 1").isEmpty():
+        return links
+    large = sets.join(blocks.where("blocks > 1"), "family")
+    links = links.union(dealt(large, 1))
+
+    groups = components(links)
+    placed = stored(large.select("doc_id", "family").join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "family", F.coalesce("component_id", "doc_id").alias("group")), "groups")
+    sizes = placed.groupBy("family", "group").agg(F.count("*").alias("n"))
+    apart = stored(sizes.groupBy("family").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"),
+        F.ceil(F.max("n") / block_rows).cast("int").alias("inner"),
+        F.ceil((F.sum("n") - F.max("n")) / block_rows).cast("int").alias("outer")).where("outer > 0"), "apart")
+    # Blocks of the largest group come last and only meet those of the others.
+    inside = F.col("group") == F.col("largest")
+    code = F.xxhash64("doc_id")
+    rest = placed.join(apart, "family").select(
+        "doc_id", F.when(inside, F.col("outer") + F.pmod(code, F.col("inner"))).otherwise(
+            F.pmod(code, F.col("outer"))).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner")))).alias("other"))
+    return links.union(verified(sets.join(rest, "doc_id").select(
+        "doc_id", "shingles", "family", "block", F.least("block", "other").alias("a"),
+        F.greatest("block", "other").alias("b"))))
+
+
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       percent: int = PERCENT, block_rows: int = 512) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -225,25 +295,25 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
 
     # Similar sets share `spare` parts at least; those that are common yield no pair.
     counted = shared.where("y is not null").groupBy("x", "y").agg(F.count("*").alias("parts"))
-    side = info.select("code", "spare", "common")
-    pairs = (counted.join(side.toDF("x", "spare_x", "common_x"), "x").join(side.toDF("y", "spare_y", "common_y"), "y")
-             .where(F.col("parts") >= F.least("spare_x", "spare_y") - F.least("common_x", "common_y"))
-             .select("x", "y"))
     # The smaller of two similar sets has at least `percent` of the larger one's spare parts.
-    crowded = info.where(F.col("common") > F.floor(F.col("n") * (SPARE * percent / 100) - 1e-6)).select(
-        F.col("code").alias("x"))
-    by_part = shared.where("y is null").join(crowded, "x", "left_semi").select("x", F.col("key").alias("y"))
+    crowded = F.col("common") > F.floor(F.col("n") * (SPARE * percent / 100) - 1e-6)
+    side = info.select("code", "spare", "common", crowded.alias("crowded"))
+    pairs = (counted.join(side.toDF("x", "spare_x", "common_x", "crowded_x"), "x")
+             .join(side.toDF("y", "spare_y", "common_y", "crowded_y"), "y")
+             .where(F.col("parts") >= F.least("spare_x", "spare_y") - F.least("common_x", "common_y"))
+             .where("not (crowded_x and crowded_y)").select("x", "y"))
+    quoting = stored(info.where(crowded).join(classes.select("code", "first_id"), "code").select(
+        F.col("first_id").alias("doc_id"), "code"), "crowded")
+    by_shingle = rarest_shared(rows_of(docs, quoting).select(F.col("code").alias("doc_id"), "text"), percent)
     by_size = scarce.join(info, "code").select("code", F.explode(F.array(
         *(F.floor(F.log2(size)).cast("long") for size in (F.col("n"), F.col("n") * 100 / percent)))).alias("y"))
-    families = components(pairs.union(by_part).union(by_size))
+    families = components(pairs.union(by_shingle).union(by_size))
 
     members = stored(families.join(classes, families["node"] == classes["code"]).select(
         F.col("first_id").alias("doc_id"), F.col("component_id").alias("family")), "families")
     sets = stored(on_workers(rows_of(docs, members).select("doc_id", "text", "family")).mapInArrow(
         _sets, "doc_id long, shingles binary, family long"), "sets", PRUNE_TEXTS)
-    links = stored(block_pairs(sets, ["family"], "doc_id", block_rows).groupBy("family", "a", "b").applyInPandas(
-        lambda tile: verify_tile(tile, percent), "x long, y long"), "links")
-    joined = components(links)
+    joined = components(spanning_links(sets, percent, block_rows))
     by_class = classes.join(joined, classes["first_id"] == joined["node"], "left").select(
         "code", F.coalesce("component_id", "first_id").alias("component_id"))
     return per_document.join(by_class, "code", "left").select(

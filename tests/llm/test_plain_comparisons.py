@@ -18,7 +18,7 @@ import sentencepiece
 
 from quarry.llm import embedding_dedup, language, piece_codec, quality, repeats, toxicity, warc
 from quarry.llm.arrays import slices
-from quarry.llm.jaccard_join import similar_documents
+from quarry.llm.jaccard_join import rarest_shared, similar_documents
 from quarry.session import session_conf
 
 
@@ -98,6 +98,15 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark, block_rows):
         i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_quoting_a_common_passage_brings_no_documents_together(spark):
+    rng = random.Random(5)
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [passage + " " + " ".join(f"w{rng.getrandbits(40)}" for _ in range(30)) for _ in range(40)]
+    texts += [texts[0] + " end", texts[0] + " other end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in rarest_shared(docs, 80).collect()} == {0, 40, 41}
+
+
 def test_near_duplicate_vectors_equal_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(15, 24))
