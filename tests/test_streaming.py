@@ -33,6 +33,17 @@ def test_word_count_stream_survives_restart(spark):
     assert got == dict(want)
 
 
+def test_batches_bounded_by_bytes_take_many_small_files(spark):
+    folder = scratch_path(spark, "small")
+    for k in range(12):
+        _write(folder, f"{k}.txt", ["x y"])
+    for size, batches in ((1 << 20, 1), (16, 3)):
+        out, ckpt = scratch_path(spark, "out"), scratch_path(spark, "ckpt")
+        counts = jobs.word_count_stream(spark, folder, out, ckpt, max_bytes_per_trigger=size)
+        assert {r["word"]: r["n"] for r in counts.collect()} == {"x": 12, "y": 12}
+        assert spark.read.parquet(f"{out}/_published").count() == batches
+
+
 def test_topic_ingest_exactly_once_across_restart(spark):
     folder, out, ckpt = (scratch_path(spark, p) for p in ("tin", "tout", "tckpt"))
     # Topic-hit files made up for the test: headers, an empty topic, a bad count, extra fields.
