@@ -138,7 +138,7 @@ def _counts(batches: Iterator[pa.RecordBatch], copied=None) -> Iterator[pa.Recor
         for texts in slices(batch.column(1)):
             parts.append(text_grams(texts, batch.column(2).slice(texts.first, len(texts)).to_numpy()))
             fresh += len(parts[-1][0])
-            if fresh > 1 << 22:
+            if fresh > 1 << 20:
                 parts, fresh = [_added_up(parts)], 0
                 if len(parts[0][0]) > 1 << 21:
                     yield _gram_rows(*parts.pop())

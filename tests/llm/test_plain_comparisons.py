@@ -10,9 +10,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -138,6 +140,19 @@ def test_text_statistics_equal_a_loop(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
 
 
+def test_counting_grams_holds_few_of_them_at_once():
+    letters = np.random.default_rng(3).integers(97, 105, (50_000, 100), dtype=np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    batches = [pa.record_batch({"code": np.arange(1000), "text": texts[k:k + 1000], "weight": np.ones(1000)})
+               for k in range(0, len(texts), 1000)]
+    tracemalloc.start()
+    counted = sum(int(b.column(1).to_numpy().sum()) for b in quality._counts(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 50_000 * 96
+    assert peak < 150 << 20
+
+
 def test_language_features_equal_a_loop():
     import pyarrow as pa
 
