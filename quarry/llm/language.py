@@ -1,8 +1,9 @@
 """Language identification: sparse logistic regression on TF-IDF weights of character n-grams.
 
-The model is trained on a bounded sample of labelled texts, whose features Spark extracts. The
-follow-the-regularised-leader updates with an elastic net leave most weights at exactly zero.
-A temperature, fitted on texts kept out of training, makes the probabilities honest.
+All labelled texts are learned from: they are dealt into blocks, a model is trained on each, and
+the models are averaged. The follow-the-regularised-leader updates with an elastic net leave most
+weights at exactly zero. A temperature, fitted on texts kept out of training, makes the
+probabilities honest.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import LOWER, Texts, mix, slices
-from quarry.llm.storage import on_workers, stored
+from quarry.llm.blocks import deal, summed
+from quarry.llm.storage import on_workers
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
 SLOT_BITS = 15
-#: Texts per language that training uses at most, in expectation.
-TRAINING_TEXTS = 600
+#: Passes over the texts if they fit into one block; more blocks need fewer.
+PASSES = 4
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
@@ -31,13 +33,6 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
 
 
-def even_sample(rows: DataFrame, by: str, most: int, id_col: str) -> DataFrame:
-    """About ``most`` rows of each value of ``by``, chosen by a hash of the id; all where there are fewer."""
-    sizes = rows.groupBy(by).agg((F.lit(float(most)) / F.count("*")).alias("share"))
-    chance = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
-    return rows.join(sizes, by).where(chance < F.col("share")).drop("share")
-
-
 def features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per text: the slots of its n-grams of lower-cased bytes, and how often each occurs."""
     data = LOWER[texts.data].astype(np.uint64)
@@ -91,15 +86,16 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum()
 
 
-def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, alpha: float = 0.5, beta: float = 1.0,
-        lasso: float = 0.02, ridge: float = 0.1) -> LanguageModel:
+def rarity(texts: float, seen: np.ndarray) -> np.ndarray:
+    """The weight of each slot, given how many of the texts have it."""
+    return np.log((1 + texts) / (1 + seen)) + 1
+
+
+def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str], seen: np.ndarray, epochs: int = PASSES,
+        alpha: float = 0.5, beta: float = 1.0, lasso: float = 0.02, ridge: float = 0.1) -> LanguageModel:
     """Train on ``(language, slots, counts)``; every fifth row only serves to fit the temperature."""
-    languages = sorted({r[0] for r in rows})
     shape = (1 << SLOT_BITS, len(languages))
-    seen = np.zeros(shape[0])
-    for _, slots, _ in rows:
-        seen[slots] += 1
-    model = LanguageModel(languages, np.log((1 + len(rows)) / (1 + seen)) + 1, np.zeros(shape))
+    model = LanguageModel(languages, rarity(len(rows), seen), np.zeros(shape))
     if len(languages) < 2:
         return model
     rng = np.random.default_rng(0)
@@ -130,28 +126,34 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, alpha:
     return model
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch.column(1)):
-            slots, counts = zip(*features(texts), strict=True)
-            yield pa.record_batch({"lang": batch.column(0).slice(texts.first, len(texts)),
-                                   "slots": pa.array([s.astype(np.int32).tobytes() for s in slots], pa.binary()),
-                                   "counts": pa.array([c.astype(np.int32).tobytes() for c in counts], pa.binary())})
-
+def _fit_block(block: pa.Table, languages: list[str], epochs: int) -> np.ndarray:
+    """What averaging needs of the model of one block: weights, texts per slot, texts, temperature and a one."""
+    rows, seen = [], np.zeros(1 << SLOT_BITS)
+    block = block.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+    names = block["lang"].to_pylist()
+    for batch in block.to_batches():
+        for texts in slices(batch.column("text")):
+            for slots, counts in features(texts):
+                rows.append((names[len(rows)], slots.astype(np.int32), counts.astype(np.int32)))
+                seen[slots] += 1
+    model = fit(rows, languages, seen, epochs)
+    return np.concatenate([(model.weights * model.idf[:, None]).ravel(), seen, [len(rows), np.log(model.temperature), 1]])
 
-def train_language_model(labelled: DataFrame, id_col: str, text_col: str, lang_col: str,
-                         per_language: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit a model on a sample of about ``per_language`` texts of each language.
 
-    The sample's ids are stored first: their size is then known, so they are sent to the texts.
-    """
+def train_language_model(labelled: DataFrame, id_col: str, text_col: str, lang_col: str) -> LanguageModel:
+    """Fit a model on all texts whose language is known."""
     rows = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = stored(even_sample(rows.select("id", "lang"), "lang", per_language, "id").select("id"), "language-sample")
-    chosen = on_workers(rows.join(sample, "id", "left_semi").select("lang", "text")).mapInArrow(
-        _features, "lang string, slots binary, counts binary").collect()
-    chosen.sort(key=lambda r: (r["lang"], bytes(r["slots"]), bytes(r["counts"])))
-    return fit([(r["lang"], *(np.frombuffer(r[c], np.int32) for c in ("slots", "counts"))) for r in chosen])
+    dealt, blocks, languages = deal(rows, "id", "lang", "text")
+    if not languages:
+        return LanguageModel([], np.ones(0), np.ones((0, 0)))
+    slots, epochs = 1 << SLOT_BITS, -(-PASSES // blocks)
+    total = summed(on_workers(dealt), blocks, lambda block: _fit_block(block, languages, epochs),
+                   slots * (len(languages) + 1) + 3)
+    weights, seen, (texts, heat, models) = np.split(total, [slots * len(languages), slots * (len(languages) + 1)])
+    # Each block weighs slots by its own texts; the average weighs them by all.
+    idf = rarity(texts, seen)
+    return LanguageModel(languages, idf, weights.reshape(slots, -1) / models / idf[:, None], float(np.exp(heat / models)))
 
 
 def _predicted(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:

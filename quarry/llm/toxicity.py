@@ -8,6 +8,9 @@ strongest position of a filter counts, a text of any length is read as a whole.
 Languages differ in how strongly the filters respond, so the threshold between clean and toxic is
 calibrated for each language on texts kept out of training; a text's language is itself
 predicted from the text. Scores are shifted so that every language's threshold lies at 0.3.
+
+All labelled texts count: three quarters are dealt into blocks, of whose models the average is taken,
+and the others calibrate the thresholds.
 """
 
 from __future__ import annotations
@@ -20,16 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import Texts, slices
-from quarry.llm.language import LanguageModel, even_sample, held_out, train_language_model
-from quarry.llm.storage import on_workers, stored
+from quarry.llm.blocks import deal, summed
+from quarry.llm.language import LanguageModel, held_out, train_language_model
+from quarry.llm.storage import PRUNE_TEXTS, on_workers, rows_of, stored
 
 SLOT_BITS = 16
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 THRESHOLD = 0.3
-#: Texts per label that training uses at most, in expectation.
-TRAINING_TEXTS = 3000
+#: Passes over the texts if they fit into one block, and the fewest if they fill many.
+PASSES, FEWEST_PASSES = 8, 2
+#: Logits are told apart to this part of one when thresholds are chosen.
+LOGIT_STEPS = 1024
 _LETTER = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 
 
@@ -96,7 +102,7 @@ class ToxicityModel:
         for filters in self.filters:
             filters[0, 0] = np.abs(filters[0, 0]) + 0.3
 
-    def learn(self, rows: list[tuple[np.ndarray, int]], epochs: int = 8, rate: float = 0.05, batch: int = 8) -> None:
+    def learn(self, rows: list[tuple[np.ndarray, int]], epochs: int = PASSES, rate: float = 0.05, batch: int = 8) -> None:
         """Gradient steps over a few texts at a time, with per-parameter rates.
 
         Only the strongest positions get gradients.
@@ -146,12 +152,16 @@ class ToxicityModel:
         total += change * change
         value -= rate * change / np.sqrt(total)
 
-    def calibrate(self, rows: list[tuple[str, float, int]]) -> None:
-        """Thresholds from ``(language, logit, label)``; a language without enough labels takes the common one."""
+    def parameters(self) -> list[np.ndarray]:
+        """Filters and output layer, which every text trains."""
+        return [*self.filters, self.out, np.array([self.bias])]
+
+    def calibrate(self, rows: list[tuple[str, float, int, int]]) -> None:
+        """Thresholds from ``(language, logit, label, texts)``; a language without enough labels takes the common one."""
         self.threshold = best_threshold([r[1:] for r in rows])
         for name in {r[0] for r in rows}:
             own = [r[1:] for r in rows if r[0] == name]
-            if sum(label for _, label in own) >= 20:
+            if sum(label * n for _, label, n in own) >= 20:
                 self.thresholds[name] = best_threshold(own)
 
     def score(self, texts: Texts) -> np.ndarray:
@@ -161,56 +171,100 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def best_threshold(rows: list[tuple[float, int]]) -> float:
-    """The logit that separates the labels with the best F1 score, midway to the next one below."""
+def best_threshold(rows: list[tuple[float, int, int]]) -> float:
+    """The logit that separates the labels with the best F1 score, midway to the next one below.
+
+    Rows are ``(logit, label, texts)``.
+    """
     rows = sorted(rows, reverse=True)
-    toxic = sum(label for _, label in rows)
-    best, at, hits = -1.0, 0.0, 0
-    for k, (logit, label) in enumerate(rows):
-        hits += label
+    toxic = sum(label * n for _, label, n in rows)
+    best, at, hits, above = -1.0, 0.0, 0, 0
+    for k, (logit, label, n) in enumerate(rows):
+        hits += label * n
+        above += n
         below = rows[k + 1][0] if k + 1 < len(rows) else logit - 1
-        f1 = 2 * hits / (k + 1 + toxic)
+        f1 = 2 * hits / (above + toxic)
         if toxic and below < logit and f1 > best:
             best, at = f1, (logit + below) / 2
     return at
 
 
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slots(batches: Iterator[pa.RecordBatch], languages) -> Iterator[pa.RecordBatch]:
+    """Word slots of every text, and the language of those that calibrate."""
     for batch in batches:
-        for texts in slices(batch.column(2)):
+        for texts in slices(batch.column(3)):
             slots, first = word_slots(texts)
-            yield pa.record_batch({
-                **{c: batch.column(c).slice(texts.first, len(texts)) for c in ("id", "toxic", "text")},
-                "slots": pa.array([slots[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)],
-                                  pa.binary())})
+            own = {c: batch.column(c).slice(texts.first, len(texts)) for c in ("id", "toxic", "kept")}
+            kept = np.flatnonzero(own["kept"].to_numpy(zero_copy_only=False))
+            names = np.full(len(texts), None, dtype=object)
+            for part in slices(batch.column(3).slice(texts.first, len(texts)).take(pa.array(kept))):
+                names[kept[part.first:part.first + len(part)]] = languages.value.predict(part)[0]
+            low = slots.astype(np.uint16)
+            yield pa.record_batch({**own, "lang": pa.array(names, pa.string()), "slots": pa.array(
+                [low[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())})
+
+
+def _unpacked(slots: bytes) -> np.ndarray:
+    return np.frombuffer(slots, np.uint16).reshape(-1, 3) + (np.arange(3, dtype=np.int32) << SLOT_BITS)
+
+
+def _fit_block(block: pa.Table, epochs: int) -> np.ndarray:
+    """What averaging needs of the model of one block.
+
+    That is each embedding times the texts that have its slot, these numbers of texts, the other
+    parameters and a one.
+    """
+    block = block.sort_by([("id", "ascending"), ("slots", "ascending")])
+    rows = [(_unpacked(s), label) for s, label in zip(block["slots"].to_pylist(), block["toxic"].to_pylist(), strict=True)]
+    model = ToxicityModel()
+    model.start(rows)
+    model.learn(rows, epochs)
+    seen = np.zeros(len(model.embedding))
+    for slots, _ in rows:
+        seen[np.unique(slots)] += 1
+    return np.concatenate([(model.embedding * seen[:, None]).ravel(), seen, *map(np.ravel, model.parameters()), [1]])
+
+
+def _logits(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [_unpacked(s) for s in batch.column(2).to_pylist()]
+        if texts:
+            logits = model.value.logits(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+            yield pa.record_batch({"lang": batch.column(0), "toxic": batch.column(1),
+                                   "step": np.rint(logits * LOGIT_STEPS).astype(np.int64)})
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, languages: LanguageModel,
-                         per_label: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit on about ``per_label`` texts of each label, from tables ``(id, text)`` and ``(id, toxic)``.
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, languages: LanguageModel) -> ToxicityModel:
+    """Fit on all labelled texts, from tables ``(doc_id, text)`` and ``(doc_id, toxic)``.
 
-    The sample is drawn from ids and labels alone, so no other text is moved. Every fourth text
-    is kept out of training and calibrates the thresholds.
+    Every fourth text is kept out of training and calibrates the thresholds.
     """
-    known = labels.join(documents.select("id"), "id", "left_semi")
-    sample = stored(even_sample(known, "toxic", per_label, "id"), "toxicity-sample")
-    chosen = stored(on_workers(documents.join(sample, "id").select("id", "toxic", "text")).mapInArrow(
-        _slots, "id long, toxic int, text string, slots binary").withColumn(
-        "kept", F.pmod(F.xxhash64("id"), F.lit(4)) == 0), "toxicity-texts")
-    train = [(np.frombuffer(r["slots"], np.int32).reshape(-1, 3), r["toxic"])
-             for r in chosen.where("not kept").select("id", "toxic", "slots").orderBy("id").toLocalIterator()]
+    context = documents.sparkSession.sparkContext
+    known = context.broadcast(languages)
+    marked = rows_of(documents, stored(labels, "toxicity-labels")).select(
+        F.col("doc_id").alias("id"), "toxic", (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("kept"), "text")
+    texts = stored(on_workers(marked).mapInArrow(
+        lambda b: _slots(b, known), "id long, toxic int, kept boolean, lang string, slots binary"),
+        "toxicity-texts", PRUNE_TEXTS)
+    dealt, blocks, found = deal(texts.where("not kept").select("id", "toxic", "slots"), "id", "toxic", "slots")
     model = ToxicityModel()
     model.languages = languages
-    if {label for _, label in train} == {0, 1}:
-        model.start(train)
-        model.learn(train)
-        rows = []
-        for r in chosen.where("kept").orderBy("id").toLocalIterator():
-            text = next(slices(pa.array([r["text"]])))
-            slots = np.frombuffer(r["slots"], np.int32).reshape(-1, 3)
-            logit = float(model.logits(slots, np.array([0, len(slots)]))[0])
-            rows.append((languages.predict(text)[0][0], logit, r["toxic"]))
-        model.calibrate(rows)
+    if found == [0, 1]:
+        epochs = max(FEWEST_PASSES, -(-PASSES // blocks))
+        rest = model.parameters()
+        n = len(model.embedding)
+        total = summed(on_workers(dealt), blocks, lambda block: _fit_block(block, epochs),
+                       n * (DIMENSIONS + 1) + sum(map(np.size, rest)) + 1)
+        seen = total[n * DIMENSIONS:n * (DIMENSIONS + 1), None]
+        learned = total[:n * DIMENSIONS].reshape(n, DIMENSIONS) / np.maximum(seen, 1)
+        model.embedding = np.where(seen > 0, learned, model.embedding).astype(np.float32)
+        *filters, out, bias = (part.reshape(p.shape).astype(np.float32) for p, part in zip(
+            rest, np.split(total[n * (DIMENSIONS + 1):-1] / total[-1], np.cumsum([*map(np.size, rest)])[:-1]), strict=True))
+        model.filters, model.out, model.bias = filters, out, float(bias[0])
+        trained = context.broadcast(model)
+        steps = on_workers(texts.where("kept").select("lang", "toxic", "slots")).mapInArrow(
+            lambda b: _logits(b, trained), "lang string, toxic int, step long").groupBy("lang", "toxic", "step").count()
+        model.calibrate([(r["lang"], r["step"] / LOGIT_STEPS, r["toxic"], r["count"]) for r in steps.collect()])
     return model
 
 
@@ -237,8 +291,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
                             F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     learnable = docs.where("not held_out")
     marks = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
-    texts = learnable.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+        F.col(id_col).cast("long").alias("doc_id"), F.col(label_col).cast("int").alias("toxic"))
+    texts = learnable.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     trained = train_toxicity_model(texts, marks, train_language_model(learnable, "doc_id", "text", "lang"))
     model = documents.sparkSession.sparkContext.broadcast(trained)
     return on_workers(docs.select("doc_id", "held_out", "text")).mapInArrow(

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -28,6 +29,8 @@ from quarry.llm import (
     toxicity,
     warc,
 )
+from quarry.llm.arrays import slices
+from quarry.llm.blocks import deal, summed
 from quarry.llm.components import components
 from quarry.llm.jaccard_join import similar_documents
 
@@ -277,6 +280,28 @@ def test_toxicity_is_learned(spark):
     assert found[1000]["predicted"] == found[1001]["predicted"] == 0
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    texts = spark.range(3600).selectExpr("id AS doc_id", "concat('word', id, ' and more') AS text", "'aa' AS lang")
+    languages = language.train_language_model(texts, "doc_id", "text", "lang")
+    assert np.exp(languages.idf.max() - 1) == pytest.approx(3601)
+    model = toxicity.train_toxicity_model(
+        texts, texts.selectExpr("doc_id", "CAST(doc_id % 12 = 0 AS int) AS toxic"), languages)
+    kept = {r[0] for r in texts.where("pmod(xxhash64(doc_id), 4) = 0").select("doc_id").collect()}
+    slots, _ = toxicity.word_slots(next(slices(pa.array([" ".join(f"word{i}" for i in range(3600) if i not in kept)]))))
+    assert (model.embedding[slots[:, 0]] != toxicity.ToxicityModel().embedding[slots[:, 0]]).any(1).all()
+
+
+def test_blocks_hold_every_row_and_enough_of_each_label(spark):
+    rows = spark.range(1000).selectExpr("id", "IF(id < 5, 'rare', 'common') AS label", "repeat('x', 100) AS data")
+    dealt, blocks, labels = deal(rows, "id", "label", "data", block_bytes=10_000, least_rows=20)
+    assert (blocks, labels) == (11, ["common", "rare"])
+    held = [(r["id"], r["label"], r["block"]) for r in dealt.collect()]
+    assert sorted(i for i, label, _ in held if label == "common") == list(range(5, 1000))
+    assert sorted((i, b) for i, label, b in held if label == "rare") == [(i, b) for i in range(5) for b in range(11)]
+    counted = summed(dealt, blocks, lambda block: np.array([len(block), 0, 0.5]), 3)
+    assert counted.tolist() == [995 + 55, 0, 5.5]
+
+
 @pytest.mark.parametrize("operator", [
     similar_documents, quality.quality, language.identify_languages, repeats.repeated_passages, repeats.remove_repeats,
     lambda d: token_counts.count_tokens(d, tokenizer("word_bpe_49k.json")),
