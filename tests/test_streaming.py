@@ -167,3 +167,21 @@ def test_storm_ingest_repeats_no_rows_when_a_written_batch_was_not_committed(spa
     table = jobs.storm_ingest_stream(spark, folder, STORM_SCHEMA, out, ckpt, max_files_per_trigger=2)
     assert Counter((r["reading_id"], r["station_id"]) for r in table.collect()) == Counter(
         (i, n) for n in range(1, 6) for i in (n, n, n + 100))
+
+
+def test_listing_settings_hold_from_the_start(spark):
+    folder, out, ckpt = (scratch_path(spark, p) for p in ("many", "mout", "mckpt"))
+    for k in range(50):
+        _write(folder, f"{k}/a.txt", ["x"])
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("many-folders", "one file in each of many folders")
+    try:
+        counts = jobs.word_count_stream(spark, folder, out, ckpt, conf={
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+        assert [tuple(r) for r in counts.collect()] == [("x", 50)]
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many-folders")
+                  for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # A listing job would have a task for each folder.
+    assert stages and all(s.numTasks < 50 for s in stages if s)
