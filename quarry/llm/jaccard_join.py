@@ -278,16 +278,17 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     ignored, whatever their names.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sketches = stored(on_workers(docs).mapInArrow(
-        lambda b: _sketches(b, percent),
-        "doc_id long, n_shingles long, code long, keys array<long>, enough boolean"), "sketches", SMALL_BATCHES)
+    # The keys take more room than all else here, so they are made again for the shuffle instead of being stored.
+    sketched = on_workers(docs).mapInArrow(
+        lambda b: _sketches(b, percent), "doc_id long, n_shingles long, code long, keys array<long>, enough boolean")
+    sketches = stored(sketched.drop("keys"), "sketches", SMALL_BATCHES)
     per_document = sketches.select("doc_id", "n_shingles", "code")
     classes = per_document.where("code is not null").groupBy("code").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
 
-    parts = sketches.where("keys is not null").select(F.explode("keys").alias("key"), "code")
+    parts = sketched.where("keys is not null").select(F.explode("keys").alias("key"), "code")
     shared = stored(parts.repartition("key").sortWithinPartitions("key", "code").mapInArrow(
-        lambda b: _shared_parts(b, percent), "x long, y long, key long"), "shared-parts")
+        lambda b: _shared_parts(b, percent), "x long, y long, key long"), "shared-parts", SMALL_BATCHES)
     common = shared.where("y is null").groupBy(F.col("x").alias("code")).agg(F.count("*").alias("common"))
     scarce = sketches.where("not enough").select("code").distinct()
     info = classes.join(common, "code", "left").select(

@@ -19,6 +19,7 @@ import tokenizers
 
 from quarry.llm import (
     embedding_dedup,
+    jaccard_join,
     language,
     merges,
     packing,
@@ -33,6 +34,7 @@ from quarry.llm.arrays import slices
 from quarry.llm.blocks import deal, summed
 from quarry.llm.components import components
 from quarry.llm.jaccard_join import similar_documents
+from quarry.llm.storage import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, code int, key string, family long"
 
@@ -227,6 +229,18 @@ def test_new_grams_stay_new_in_a_large_model():
     assert (scorer(grams[:1000].astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].ravel())[::5] == -1).all()
 
 
+def test_join_keys_go_to_the_shuffle_alone(spark, monkeypatch):
+    columns = {}
+
+    def noted(df, name, settings=None):
+        columns.setdefault(name, df.columns)
+        return stored(df, name, settings)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    jaccard_join.similar_documents(corpus(spark)[1])
+    assert columns["sketches"] == ["doc_id", "n_shingles", "code", "enough"]
+
+
 def test_repeated_passages_and_their_removal(spark):
     texts, docs = corpus(spark)
     rows = [r for r in repeats.repeated_passages(docs).collect() if r["doc_id"] in (10, 11)]
