@@ -6,7 +6,7 @@ import os
 from collections import Counter
 
 from quarry.plans.topics import parse_topic_lines
-from quarry.session import scratch_path
+from quarry.session import scratch_path, session_conf
 from quarry.streaming import jobs
 
 
@@ -185,3 +185,14 @@ def test_listing_settings_hold_from_the_start(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     # A listing job would have a task for each folder.
     assert stages and all(s.numTasks < 50 for s in stages if s)
+
+
+def test_state_is_kept_in_few_partitions(spark):
+    folder = scratch_path(spark, "state_in")
+    _write(folder, "a.txt", ["x y", "x"])
+    for conf, partitions in ((None, jobs.STATE_PARTITIONS), ({"spark.sql.shuffle.partitions": "3"}, 3)):
+        out, ckpt = scratch_path(spark, "state_out"), scratch_path(spark, "state_ckpt")
+        with session_conf(spark, {"spark.sql.shuffle.partitions": "60"}):
+            counts = jobs.word_count_stream(spark, folder, out, ckpt, conf=conf)
+            assert {r["word"]: r["n"] for r in counts.collect()} == {"x": 2, "y": 1}
+        assert len([p for p in os.listdir(f"{ckpt}/state/0") if p.isdigit()]) == partitions
