@@ -196,3 +196,16 @@ def test_state_is_kept_in_few_partitions(spark):
             counts = jobs.word_count_stream(spark, folder, out, ckpt, conf=conf)
             assert {r["word"]: r["n"] for r in counts.collect()} == {"x": 2, "y": 1}
         assert len([p for p in os.listdir(f"{ckpt}/state/0") if p.isdigit()]) == partitions
+
+
+def test_station_average_keeps_its_state_in_few_partitions(spark):
+    from quarry.plans.weather import STORM_SCHEMA
+
+    folder, out, ckpt = (scratch_path(spark, p) for p in ("avg_in", "avg_out", "avg_ckpt"))
+    # One reading made up for the test: only its number, station and temperature are filled.
+    filled = {"reading_id": "1", "station_id": "7", "temperature": "20"}
+    _write(folder, "a.csv", [",".join(filled.get(name, "") for name in STORM_SCHEMA.names)])
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "60"}):
+        rows = jobs.station_temperature_stream(spark, folder, STORM_SCHEMA, out, ckpt).collect()
+    assert [(r["station_id"], r["n_readings"]) for r in rows] == [(7, 1)]
+    assert len([p for p in os.listdir(f"{ckpt}/state/0") if p.isdigit()]) == jobs.STATE_PARTITIONS
