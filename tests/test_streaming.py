@@ -209,3 +209,17 @@ def test_station_average_keeps_its_state_in_few_partitions(spark):
         rows = jobs.station_temperature_stream(spark, folder, STORM_SCHEMA, out, ckpt).collect()
     assert [(r["station_id"], r["n_readings"]) for r in rows] == [(7, 1)]
     assert len([p for p in os.listdir(f"{ckpt}/state/0") if p.isdigit()]) == jobs.STATE_PARTITIONS
+
+
+def test_delivery_ingest_keeps_its_state_in_few_partitions(spark):
+    from quarry.plans.weather import DELIVERY_SCHEMA
+
+    folder, out, ckpt = (scratch_path(spark, p) for p in ("del_in", "del_out", "del_ckpt"))
+    # One reading made up for the test and delivered twice; the other fields are empty.
+    lines = [",".join({"reading_id": "1", "delivery_id": d}.get(name, "") for name in DELIVERY_SCHEMA.names)
+             for d in ("5", "6")]
+    _write(folder, "a.csv", lines)
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "60"}):
+        rows = jobs.delivery_ingest_stream(spark, folder, DELIVERY_SCHEMA, out, ckpt).collect()
+    assert [(r["reading_id"], r["delivery_id"]) for r in rows] == [(1, 5)]
+    assert len([p for p in os.listdir(f"{ckpt}/state/0") if p.isdigit()]) == jobs.STATE_PARTITIONS
