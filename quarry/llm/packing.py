@@ -10,92 +10,67 @@ of the rounded ones, and what is left, with all small pieces, goes by best fit i
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.merges import MergeTable
+from quarry.llm.byte_tokens import ByteTokenizer
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
 
-_SPACE = "\t-\r \x85\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: How byte-level vocabularies cut a text before merging.
-PRETOKEN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
-                         rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_SPACED = re.compile(r"\s ")
-_CHUNK = re.compile(r"(?<=\S)(?= )")
-CACHED_WORDS = 400_000
+#: The words of so many texts, and of texts with so many words, are encoded together.
+TEXTS = 256
+WORDS = 4_000_000
 GROUP_PIECES = 50_000
 SIZES = 64
 #: Share of the planned sequences that is built. Rounding up makes the plan a little too long.
 PLANNED = 0.7
 
 
-class ByteTokenizer:
-    """Token ids of texts as packed 32-bit integers; keeps the ids of the words it has met."""
+@lru_cache(1)
+def _tokenizer(tokenizer_json: str) -> ByteTokenizer:
+    return ByteTokenizer(tokenizer_json)
 
-    def __init__(self, tokenizer_json: str):
-        self.table = MergeTable(tokenizer_json)
-        self.known: dict[str, bytes] = {}       # by word, for a word after a space
-        self.special = re.compile("(" + "|".join(map(re.escape, self.table.special)) + ")")
 
-    def encode_all(self, chunks: list[str]) -> list[bytes]:
-        # A plain word is one piece, with or without the space before it.
-        found = [[c] if c.isascii() and c.removeprefix(" ").isalpha() else PRETOKEN.findall(c) for c in chunks]
-        ids, first = self.table.encode([p.encode() for pieces in found for p in pieces])
-        at = (4 * first[np.cumsum([0, *map(len, found)])]).tolist()
-        data = ids.astype("<u4").tobytes()
-        return [data[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-
-    def plain(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts without special tokens. Words are cut before spaces that follow other characters."""
-        split = [[c.removeprefix(" ") if k else c for k, c in enumerate(_CHUNK.split(t))] if _SPACED.search(t)
-                 else t.split(" ") for t in texts]
-        new = list(set().union(*(words[1:] for words in split)).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*(words[1:] for words in split)))
-        self.known.update(zip(new, self.encode_all([" " + w for w in new]), strict=True))
-        begins = self.encode_all([words[0] for words in split])
-        return [b"".join([begin, *map(self.known.__getitem__, words[1:])])
-                for begin, words in zip(begins, split, strict=True)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [self.special.split(t) if self.table.special and "<|" in t else [t] for t in texts]
-        plain = iter(self.plain([p for row in parts for p in row[::2]]))
-        return [b"".join([self.table.special[p].to_bytes(4, "little") if k % 2 else next(plain)
-                          for k, p in enumerate(row)]) for row in parts]
-
-
-_tokenizers: dict[int, ByteTokenizer] = {}
+def _encoded(tokenizer: ByteTokenizer, cut: list[tuple], end: bytes, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of documents, given as their ids, words and where each document's words begin."""
+    words = pa.chunked_array([words for _, words, _ in cut]).unify_dictionaries()
+    known = tokenizer.encode(words.chunk(0).dictionary)
+    for (doc_ids, _, first), chunk in zip(cut, words.chunks, strict=True):
+        found = known.take(chunk.indices)
+        at = np.frombuffer(found.buffers()[1], dtype=np.int64)[first].tolist()
+        data, rows = memoryview(found.buffers()[2] or b""), []
+        for k, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
+            ids = bytes(data[a:b]) + end
+            total = len(ids) // 4
+            cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
+            rows += [(k, n, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
+                     for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+        own, piece, start, length, crc = np.array(rows, dtype=np.int64).T
+        yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()).take(pa.array(own)),
+                               "piece": piece.astype(np.int32), "start": start, "length": length, "ids_crc32": crc})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], source, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    text = source.value
-    tokenizer = _tokenizers.get(hash(text)) or _tokenizers.setdefault(hash(text), ByteTokenizer(text))
-    end = end_id.to_bytes(4, "little")
+    tokenizer, end = _tokenizer(source.value), end_id.to_bytes(4, "little")
+    cut, n_words = [], 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            rows = []
-            for k, ids in enumerate(tokenizer.encode([t or "" for t in part.column(1).to_pylist()])):
-                ids += end
-                total = len(ids) // 4
-                cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                rows += [(k, n, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
-                         for n, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
-            own, piece, start, length, crc = np.array(rows, dtype=np.int64).T
-            yield pa.record_batch({"doc_id": part.column(0).take(pa.array(own)), "piece": piece.astype(np.int32),
-                                   "start": start, "length": length, "ids_crc32": crc})
-    # The worker process lives on between tasks and should not hold on to this memory.
-    tokenizer.known.clear()
+        for at in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(at, TEXTS)
+            words, first = tokenizer.cut(part.column(1))
+            cut.append((part.column(0).to_pylist(), words, first))
+            n_words += len(words)
+            if n_words >= WORDS:
+                yield from _encoded(tokenizer, cut, end, capacity)
+                cut, n_words = [], 0
+    if cut:
+        yield from _encoded(tokenizer, cut, end, capacity)
 
 
 def best_configuration(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:

@@ -10,6 +10,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import sentencepiece
 import tokenizers
 
 from quarry.llm import (
+    byte_tokens,
     embedding_dedup,
     jaccard_join,
     language,
@@ -141,6 +143,30 @@ def test_very_long_words_merge_like_the_library(name):
     assert len(table.encode(["".join(rng.choices("abcdefgh", k=1_000_000)).encode()])[0]) < 1_000_000
 
 
+def test_byte_tokens_equal_the_library():
+    rng = random.Random(5)
+    parts = ["'", "s", "t", "re", "ve", "ll", "m", "d", "l", "v", "e", " ", " ", "\n", "\t", "\u3000", "\xa0", "1", "\u0663", "\u00e9",
+             "\u65e5", "\U0001f600", "<|endoftext|>", "<|", "endoftext|>", "!", "-", "\x1c", "\x85", "S"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    library = tokenizers.Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = byte_tokens.ByteTokenizer(file.read())
+    words_, first = encoder.cut(pa.array(["before", *texts, None, "after"]).slice(1, len(texts) + 1))
+    ids = encoder.encode(words_.dictionary).take(words_.indices).to_pylist()
+    for k, found in enumerate(library.encode_batch([*texts, ""], add_special_tokens=False)):
+        assert np.frombuffer(b"".join(ids[first[k]:first[k + 1]]), dtype="<u4").tolist() == found.ids
+
+
+def test_packing_merges_each_word_once(monkeypatch):
+    merged, encode = [], merges.MergeTable.encode
+    monkeypatch.setattr(merges.MergeTable, "encode", lambda table, words: merged.extend(words) or encode(table, words))
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        source = SimpleNamespace(value=file.read())
+    batch = pa.record_batch({"doc_id": [*range(600)], "text": ["so it is. it is, so is it! (it) so"] * 600})
+    assert sum(b.num_rows for b in packing._pieces(iter([batch, batch]), source, 2, 1024)) == 1200
+    assert len(merged) == len(set(merged)) == 10
+
+
 def test_packing_round_trip(spark):
     texts, docs = corpus(spark)
     library = tokenizers.Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
