@@ -39,6 +39,7 @@ from quarry.llm.arrays import Texts, gram_hashes, mix, slices
 from quarry.llm.components import components
 from quarry.llm.storage import PRUNE_TEXTS, SMALL_BATCHES, on_workers, rows_of, stored
 from quarry.llm.tiles import find
+from quarry.llm.workers import releasing
 
 WORDS = 5
 PERCENT = 80
@@ -95,6 +96,7 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray,
     return np.concatenate(keys), enough
 
 
+@releasing
 def _sketches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     seen = set()
     for batch in batches:
@@ -118,6 +120,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
                 "keys": pa.array(keys, pa.list_(pa.int64())), "enough": pa.array(enough, pa.bool_())})
 
 
+@releasing
 def _shared_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of classes from rows sorted by key; for common parts ``(class, null, key)`` instead."""
     room = np.log(100 / percent) / _LOG_STEP + 1
@@ -156,6 +159,7 @@ def _shared_parts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
         yield from pairs(held_key, held_code)
 
 
+@releasing
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(1)):
@@ -165,6 +169,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "family": batch.column(2).slice(texts.first, len(texts))})
 
 
+@releasing
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(1)):

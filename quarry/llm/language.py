@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.llm.arrays import LOWER, Texts, mix, slices
 from quarry.llm.blocks import deal, summed
 from quarry.llm.storage import on_workers
+from quarry.llm.workers import releasing
 
 UNKNOWN = "und"
 GRAMS = (1, 2, 3)
@@ -156,6 +157,7 @@ def train_language_model(labelled: DataFrame, id_col: str, text_col: str, lang_c
     return LanguageModel(languages, idf, weights.reshape(slots, -1) / models / idf[:, None], float(np.exp(heat / models)))
 
 
+@releasing
 def _predicted(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(2)):

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.byte_tokens import ByteTokenizer
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
+from quarry.llm.workers import releasing
 
 #: The words of so many texts, and of texts with so many words, are encoded together.
 TEXTS = 256
@@ -57,6 +58,7 @@ def _encoded(tokenizer: ByteTokenizer, cut: list[tuple], end: bytes, capacity: i
                                "piece": piece.astype(np.int32), "start": start, "length": length, "ids_crc32": crc})
 
 
+@releasing
 def _pieces(batches: Iterator[pa.RecordBatch], source, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
     tokenizer, end = _tokenizer(source.value), end_id.to_bytes(4, "little")
     cut, n_words = [], 0

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from quarry.llm.arrays import IS_WORD, Texts, gram_hashes, mix, slices
 from quarry.llm.bits import empty_table, holds, with_bits
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
+from quarry.llm.workers import releasing
 
 ORDER = 5
 #: Quartile distances beyond the quartiles up to which a perplexity is usual.
@@ -82,6 +83,7 @@ def copy_keys(texts: Texts, codes: np.ndarray) -> np.ndarray:
     return keys
 
 
+@releasing
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(1)):
@@ -126,6 +128,7 @@ def _added_up(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[n
     return gram[first], np.add.reduceat(n[order], first), np.maximum.reduceat(most[order], first)
 
 
+@releasing
 def _counts(batches: Iterator[pa.RecordBatch], copied=None) -> Iterator[pa.RecordBatch]:
     """The task's own counts of all 5-grams, merged whenever many have gathered.
 
@@ -290,6 +293,7 @@ def statistics(texts: Texts) -> dict[str, np.ndarray]:
         "n_repeat_words": np.bincount(owner[repeated], minlength=n)}
 
 
+@releasing
 def _scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     scorer = Scorer(model.value)
     for batch in batches:

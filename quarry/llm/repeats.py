@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.llm.arrays import Texts, gram_hashes, slices
 from quarry.llm.bits import empty_table, holds, with_bits
 from quarry.llm.storage import SMALL_BATCHES, on_workers, stored
+from quarry.llm.workers import releasing
 
 PASSAGE_WORDS = 50
 SUFFIX_WORDS = 31
@@ -61,6 +62,7 @@ def _grams(texts: Texts, n: int):
     return hashes, owner[n - 1:] == owner[:len(hashes)], owner, starts, ends, first
 
 
+@releasing
 def _suffixes(batches: Iterator[pa.RecordBatch], passage: int, suffix: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch.column(1)):
@@ -71,6 +73,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int, suffix: int) -> I
                 "doc_id": batch.column(0).take(pa.array(owner[at] + texts.first))})
 
 
+@releasing
 def _passages(batches: Iterator[pa.RecordBatch], passage: int, suffix: int, matched) -> Iterator[pa.RecordBatch]:
     """Every passage of the full length that holds the beginning of a suffix whose bit ``matched`` has set."""
     reach = passage - suffix
@@ -94,6 +97,7 @@ def _passages(batches: Iterator[pa.RecordBatch], passage: int, suffix: int, matc
                 "start": (starts[at] - begin).astype(np.int64), "end": (ends[at + passage - 1] - begin).astype(np.int64)})
 
 
+@releasing
 def _spans(batches: Iterator[pa.RecordBatch], passage: int) -> Iterator[pa.RecordBatch]:
     """Join overlapping passages of a document that are all originals or all repeats."""
     for batch in batches:
@@ -144,6 +148,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
                                       "original boolean, original_doc_id long")
 
 
+@releasing
 def _cut(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, left = [], []

@@ -31,6 +31,7 @@ from quarry.llm import (
     token_counts,
     toxicity,
     warc,
+    workers,
 )
 from quarry.llm.arrays import slices
 from quarry.llm.blocks import deal, summed
@@ -157,6 +158,22 @@ def test_byte_tokens_equal_the_library():
         assert np.frombuffer(b"".join(ids[first[k]:first[k + 1]]), dtype="<u4").tolist() == found.ids
 
 
+def test_ended_tasks_give_their_memory_back():
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    kept = []
+
+    @workers.releasing
+    def task(batches):
+        blocks = [np.ones(8_000) for _ in range(3_000)]
+        kept.append(blocks[-1])     # keeps the C library from giving back the end of its heap unasked
+        yield resident()
+
+    assert next(found := task([])) - (list(found), resident())[1] > 120
+
+
 def test_packing_merges_each_word_once(monkeypatch):
     merged, encode = [], merges.MergeTable.encode
     monkeypatch.setattr(merges.MergeTable, "encode", lambda table, words: merged.extend(words) or encode(table, words))
