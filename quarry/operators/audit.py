table_load_audit: count equal rows together, so that each table is read once

Symptom: The audit read every table three times, and shuffled row hashes twice and large tables in full besides.
Evidence: The plan had three scans a table. Spark pruned a column from one of two otherwise equal aggregations, so it could not reuse the shuffle, and the join with repeated hashes sorted all rows of large tables.
Fix: Rows are grouped by all their columns and counted. Rows, distinct rows and missing values all come from these counts, without hashes or a join.
Effect: at 1 GB of input CPU 652 -> 434 s, shuffle 3.53 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.13 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 370 -> 235 MB; at 6 GB of input CPU 2193 -> 1407 s, shuffle 22.00 -> 13.57 GB, spill 0.00 -> 0.00 GB, read 20.21 -> 6.75 GB, longest task 40 -> 13 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 713 -> 456 s, shuffle 3.52 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 1.13 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 370 -> 235 MB.

@@ -17,26 +17,19 @@ def _comparable(df: DataFrame) -> DataFrame:
 
 def _table_counts(name: str, df: DataFrame) -> DataFrame:
     df = _comparable(df).toDF(*[f"c{i}" for i in range(len(df.columns))])
-    missing: list[Column] = [F.col(c).isNull() for c in df.columns]
-    nulls = reduce(Column.__add__, [m.cast("long") for m in missing])
-    keyed = df.withColumn("key", F.xxhash64(*df.columns, *missing))
-    groups = keyed.select("key", nulls.alias("nulls")).groupBy("key").agg(
-        F.count("*").alias("rows"), F.sum("nulls").alias("nulls"))
-    # A hash that occurs once belongs to a row of its own. Only the others are compared in full.
-    repeated = groups.where(F.col("rows") > 1).select("key")
-    different = keyed.join(repeated, "key", "left_semi").groupBy(*df.columns).agg(F.lit(1).alias("one"))
+    nulls = reduce(Column.__add__, [F.col(c).isNull().cast("long") for c in df.columns])
+    different = df.groupBy(*df.columns).agg(F.count("*").alias("rows"))
     none = F.lit(0).cast("long")
-    counts = groups.select("rows", F.when(F.col("rows") == 1, 1).otherwise(0).cast("long").alias("distinct"), "nulls").union(
-        different.select(none, F.col("one").cast("long"), none))
-    return counts.agg(*[F.coalesce(F.sum(c), none).alias(f"n_{c}") for c in ("rows", "distinct", "nulls")]).select(
-        F.lit(name).alias("table_name"), "n_rows", F.col("n_distinct").alias("n_distinct_rows"), "n_nulls")
+    return different.agg(F.coalesce(F.sum("rows"), none).alias("n_rows"), F.count("*").alias("n_distinct_rows"),
+                         F.coalesce(F.sum(F.col("rows") * nulls), none).alias("n_nulls")).select(
+        F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows", "n_nulls")
 
 
 def load_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: all rows, rows left without exact repeats, and NULL values over all columns.
 
     Rows repeat when they are equal in every column, NULLs being equal to each other; text is compared as it
-    stands. An empty table has a row of zeros. What is shuffled is one hash per row, and in full only the rows whose
-    hash occurs more than once, so that the counts are exact.
+    stands. An empty table has a row of zeros. Each table is read once: equal rows are counted together, and all three
+    figures come from these counts.
     """
     return reduce(DataFrame.union, [_table_counts(name, df) for name, df in tables.items()])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from quarry.plans import retail, text, weather
+from quarry.plans import audit, retail, text, weather
 
 
 def plan(df) -> str:
@@ -61,3 +61,7 @@ def test_hot_key_aggregates_combine_before_the_shuffle(spark, sf001):
 
 def test_top_word_per_file_uses_no_window(spark, sf001):
     assert "Window" not in plan(text.top_word_per_file(spark, sf001))
+
+
+def test_load_audit_reads_each_table_once(spark, sf001):
+    assert plan(audit.table_load_audit(spark, sf001)).count("FileScan") == len(audit.TABLES)

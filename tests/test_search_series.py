@@ -60,6 +60,13 @@ def test_audit_counts_exact_repeats(spark):
     assert found == {"odd": (7, 5, 2 + 2 + 2 + 2 + 4 + 4), "empty": (0, 0, 0)}
 
 
+def test_audit_takes_equal_numbers_as_repeats(spark):
+    nan = float("nan")
+    table = spark.createDataFrame([(0.0, [nan]), (-0.0, [nan]), (nan, [-0.0]), (nan, [0.0]), (nan, None), (None, [None])],
+                                  "a double, b array<double>")
+    assert [tuple(r) for r in load_audit({"numbers": table}).collect()] == [("numbers", 6, 4, 2)]
+
+
 def test_names_one_edit_apart_equal_a_full_comparison(spark):
     rng = random.Random(2)
     names = sorted({"".join(rng.choices("ab é", k=rng.randrange(6))) for _ in range(150)} | {"aaaa", "aaaaa", "日本", "日木", ""})
