@@ -35,15 +35,23 @@ def deal(rows: DataFrame, id_col: str, label: str, data: str, block_bytes: int =
     return dealt, blocks, sorted(r[label] for r in sizes)
 
 
-def summed(dealt: DataFrame, blocks: int, fit: Callable[[pa.Table], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the vectors of length ``size`` that ``fit`` makes of the blocks."""
+def summed(dealt: DataFrame, blocks: int, fit: Callable[[pa.Table], np.ndarray], size: int, width: int = 1) -> np.ndarray:
+    """The sum of the vectors of length ``size`` that ``fit`` makes of the blocks.
+
+    ``width`` values that lie side by side, and are mostly zero together or not at all, are sent as one row.
+    """
+    columns = [f"v{k}" for k in range(width)]
+
     def parts(block: pa.Table) -> pa.Table:
-        values = np.rint(fit(block) * UNIT).astype(np.int64)
-        at = np.flatnonzero(values)
-        return pa.table({"at": at.astype(np.int32), "value": values[at]})
-
-    sums = (dealt.repartition(blocks, "block").groupBy("block").applyInArrow(parts, "at int, value long")
-            .groupBy("at").agg(F.sum("value").alias("value")).toArrow())
-    total = np.zeros(size)
-    total[sums["at"].to_numpy()] = sums["value"].to_numpy() / UNIT
-    return total
+        values = np.zeros((-(-size // width), width), dtype=np.int64)
+        values.ravel()[:size] = np.rint(fit(block) * UNIT)
+        at = np.flatnonzero(values.any(axis=1))
+        return pa.table([at.astype(np.int32), *values[at].T], ["at", *columns])
+
+    sums = (dealt.repartition(blocks, "block").groupBy("block")
+            .applyInArrow(parts, ", ".join(["at int", *(f"{c} long" for c in columns)]))
+            .groupBy("at").agg(*(F.sum(c).alias(c) for c in columns)).toArrow())
+    total = np.zeros((-(-size // width), width))
+    for k, column in enumerate(columns):
+        total[sums["at"].to_numpy(), k] = sums[column].to_numpy() / UNIT
+    return total.ravel()[:size]

@@ -211,8 +211,8 @@ def _unpacked(slots: bytes) -> np.ndarray:
 def _fit_block(block: pa.Table, epochs: int) -> np.ndarray:
     """What averaging needs of the model of one block.
 
-    That is each embedding times the texts that have its slot, these numbers of texts, the other
-    parameters and a one.
+    That is each embedding times the texts that have its slot, followed by their number, then the
+    other parameters and a one.
     """
     block = block.sort_by([("id", "ascending"), ("slots", "ascending")])
     rows = [(_unpacked(s), label) for s, label in zip(block["slots"].to_pylist(), block["toxic"].to_pylist(), strict=True)]
@@ -222,7 +222,8 @@ def _fit_block(block: pa.Table, epochs: int) -> np.ndarray:
     seen = np.zeros(len(model.embedding))
     for slots, _ in rows:
         seen[np.unique(slots)] += 1
-    return np.concatenate([(model.embedding * seen[:, None]).ravel(), seen, *map(np.ravel, model.parameters()), [1]])
+    weighed = np.column_stack([model.embedding * seen[:, None], seen])
+    return np.concatenate([weighed.ravel(), *map(np.ravel, model.parameters()), [1]])
 
 
 def _logits(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -254,9 +255,9 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, languages: Lan
         rest = model.parameters()
         n = len(model.embedding)
         total = summed(on_workers(dealt), blocks, lambda block: _fit_block(block, epochs),
-                       n * (DIMENSIONS + 1) + sum(map(np.size, rest)) + 1)
-        seen = total[n * DIMENSIONS:n * (DIMENSIONS + 1), None]
-        learned = total[:n * DIMENSIONS].reshape(n, DIMENSIONS) / np.maximum(seen, 1)
+                       n * (DIMENSIONS + 1) + sum(map(np.size, rest)) + 1, width=DIMENSIONS + 1)
+        weighed, seen = np.split(total[:n * (DIMENSIONS + 1)].reshape(n, -1), [DIMENSIONS], axis=1)
+        learned = weighed / np.maximum(seen, 1)
         model.embedding = np.where(seen > 0, learned, model.embedding).astype(np.float32)
         *filters, out, bias = (part.reshape(p.shape).astype(np.float32) for p, part in zip(
             rest, np.split(total[n * (DIMENSIONS + 1):-1] / total[-1], np.cumsum([*map(np.size, rest)])[:-1]), strict=True))

@@ -355,8 +355,9 @@ def test_blocks_hold_every_row_and_enough_of_each_label(spark):
     held = [(r["id"], r["label"], r["block"]) for r in dealt.collect()]
     assert sorted(i for i, label, _ in held if label == "common") == list(range(5, 1000))
     assert sorted((i, b) for i, label, b in held if label == "rare") == [(i, b) for i in range(5) for b in range(11)]
-    counted = summed(dealt, blocks, lambda block: np.array([len(block), 0, 0.5]), 3)
-    assert counted.tolist() == [995 + 55, 0, 5.5]
+    for width in (1, 2):
+        counted = summed(dealt, blocks, lambda block: np.array([len(block), 0, 0.5]), 3, width)
+        assert counted.tolist() == [995 + 55, 0, 5.5]
 
 
 @pytest.mark.parametrize("operator", [
