@@ -265,7 +265,9 @@ def spanning_links(sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
         "doc_id", F.when(inside, F.col("outer") + F.pmod(code, F.col("inner"))).otherwise(
             F.pmod(code, F.col("outer"))).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("outer") - 1 + F.when(inside, 0).otherwise(F.col("inner")))).alias("other"))
-    return links.union(verified(sets.join(rest, "doc_id").select(
+    # Sets of families that are done are dropped before the others are shuffled.
+    left = sets.join(apart.select("family"), "family", "left_semi")
+    return links.union(verified(left.join(rest, "doc_id").select(
         "doc_id", "shingles", "family", "block", F.least("block", "other").alias("a"),
         F.greatest("block", "other").alias("b"))))
 

@@ -18,8 +18,9 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from quarry.llm import embedding_dedup, language, piece_codec, quality, repeats, toxicity, warc
+from quarry.llm import embedding_dedup, jaccard_join, language, piece_codec, quality, repeats, toxicity, warc
 from quarry.llm.arrays import slices
+from quarry.llm.components import components
 from quarry.llm.jaccard_join import rarest_shared, similar_documents
 from quarry.session import session_conf
 
@@ -75,6 +76,24 @@ def test_repeated_passages_equal_a_loop_over_all_windows(spark):
     assert sorted((r["doc_id"], r["original"], r["start_byte"], r["end_byte"], r["n_words"]) for r in found) == sorted(want)
 
 
+def test_sets_of_finished_families_are_not_shuffled_again(spark, monkeypatch):
+    plans, stored = [], jaccard_join.stored
+
+    def noted(df, name, *settings):
+        if name == "links":
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stored(df, name, *settings)
+
+    monkeypatch.setattr(jaccard_join, "stored", noted)
+    ones, others = (np.arange(k, k + 50, dtype=np.uint64).tobytes() for k in (0, 1000))
+    rows = [(i, ones if i % 3 else others, 1) for i in range(30)] + [(i, ones, 2) for i in (50, 51)]
+    sets = stored(spark.createDataFrame(rows, "doc_id long, shingles binary, family long"), "sets")
+    links = jaccard_join.spanning_links(sets, 80, block_rows=8)
+    found = {(r["node"], r["component_id"]) for r in components(links).collect()}
+    assert found == {(i, 1 if i % 3 else 0) for i in range(30)} | {(50, 50), (51, 50)}
+    assert len(plans) == 3 and "LeftSemi" in plans[-1]
+
+
 @pytest.mark.parametrize("block_rows", [512, 7])
 def test_similar_documents_equal_a_comparison_of_all_pairs(spark, block_rows):
     rng = random.Random(2)
